@@ -109,8 +109,14 @@ def with_local_time(df: DataFrame) -> DataFrame:
 
 
 def with_tides(df: DataFrame, station_tides: DataFrame) -> DataFrame:
-    """Left-join the spot's hourly tide rows (level, rate, phase) on the hour."""
-    t = station_tides.select(
+    """Left-join the spot's hourly tide row (level, rate, phase) on the hour.
+
+    Where two station windows overlap, the station that opened last gives
+    the hour's tide, so the conditions keep one row per spot and hour.
+    """
+    from .tides import one_row_per_spot_hour
+
+    t = one_row_per_spot_hour(station_tides).select(
         "spot_id", "observation_time", "water_level_m", "tide_rate_m_per_hour", "tide_phase"
     )
     return df.join(t, ["spot_id", "observation_time"], "left")

@@ -110,11 +110,14 @@ def with_swell_scores(df: DataFrame) -> DataFrame:
     )
 
 
-def with_tide_scores(df: DataFrame) -> DataFrame:
-    """Turning points, as-of bounds, tide position and tide index."""
+def with_tide_scores(df: DataFrame, turns: DataFrame) -> DataFrame:
+    """As-of turning bounds, tide position and tide index.
+
+    ``turns`` comes from :func:`tides.turning_points` over the spot's station
+    rows at its aligned hours.
+    """
     p = curves.threshold_columns()
-    flagged = tides.with_turning_flags(df)
-    bounded = tides.with_tide_bounds(flagged).drop("is_turning_point")
+    bounded = tides.with_tide_bounds(df, turns)
     return bounded.withColumn(
         "tide_position",
         curves.tide_position(

@@ -64,7 +64,8 @@ def station_tide_hours(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     is ignored.  The rate is this level minus the previous row's level for
     the same spot and station when that row is exactly one hour earlier.
     The registry is small; the planner broadcasts it when its measured size
-    allows and falls back to a shuffled join otherwise.
+    allows and falls back to a shuffled join otherwise.  The station window's
+    ``valid_from`` is kept so overlapping stations can be ranked.
     """
     st = stations.select(
         F.col("tide_station_id").alias("_sid"), "spot_id", "valid_from", "valid_to"
@@ -76,7 +77,9 @@ def station_tide_hours(hourly: DataFrame, stations: DataFrame) -> DataFrame:
         & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("h.observation_time")))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("h.observation_time"))),
         "inner",
-    ).select("spot_id", "h.tide_station_id", "h.observation_time", "h.water_level_m")
+    ).select(
+        "spot_id", "h.tide_station_id", "h.observation_time", "h.water_level_m", "valid_from"
+    )
     w = Window.partitionBy("spot_id", "tide_station_id").orderBy("observation_time")
     prev_time = F.lag("observation_time").over(w)
     prev_level = F.lag("water_level_m").over(w)
@@ -97,46 +100,42 @@ def _trend(rate: Column, level: Column) -> Column:
     )
 
 
-def with_turning_flags(hours: DataFrame) -> DataFrame:
-    """Flag turning points in place on a spot's hourly rows.
+def turning_points(tide_rows: DataFrame) -> DataFrame:
+    """Turning points of each spot's tide series.
 
+    ``tide_rows`` are station rows (spot, station, time, level, rate), for
+    instance those of :func:`station_tide_hours` at the spot's aligned hours.
     Trending rows have ``|rate| > 0.01``; a trending row is a turning point
     when the next trending row of the spot, in time order across station
-    changes and gaps, has the opposite sign.  Adds ``is_turning_point``.
+    changes and gaps, has the opposite sign.  One row per spot and time.
     """
     trend = _trend(F.col("tide_rate_m_per_hour"), F.col("water_level_m"))
-    later_first = (
-        Window.partitionBy("spot_id")
-        .orderBy(F.col("observation_time").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    trending = tide_rows.select(
+        "spot_id", "tide_station_id", "observation_time", "water_level_m", trend.alias("_trend")
+    ).where(F.col("_trend").isNotNull())
+    w = Window.partitionBy("spot_id").orderBy("observation_time", "tide_station_id")
+    turns = trending.withColumn("_next", F.lead("_trend").over(w)).where(
+        F.col("_trend") * F.col("_next") == -1
     )
-    with_trend = hours.withColumn("_trend", trend)
-    next_trend = F.last("_trend", ignorenulls=True).over(later_first)
-    return with_trend.withColumn(
-        "is_turning_point",
-        F.coalesce(F.col("_trend") * next_trend == -1, F.lit(False)),
-    ).drop("_trend")
-
-
-def turning_points(flagged: DataFrame) -> DataFrame:
-    """Rows flagged by :func:`with_turning_flags` as (spot, time, level)."""
-    return flagged.where("is_turning_point").select(
-        "spot_id",
-        F.col("observation_time").alias("turning_time"),
-        F.col("water_level_m").alias("turning_level"),
+    return turns.groupBy("spot_id", F.col("observation_time").alias("turning_time")).agg(
+        F.min_by("water_level_m", "tide_station_id").alias("turning_level")
     )
 
 
-def with_tide_bounds(flagged: DataFrame) -> DataFrame:
+def with_tide_bounds(hours: DataFrame, turns: DataFrame) -> DataFrame:
     """Latest turning point at or before each hour and earliest strictly after.
 
-    Adds ``prev_turning_time``, ``prev_turning_level``, ``next_turning_time``
-    and ``next_turning_level``; NULL where no such point exists.
+    ``turns`` (spot, turning_time, turning_level) is a subset of the hours, so
+    it is attached by key and the bounds are running windows over the hours
+    themselves.  Adds ``prev_turning_time``, ``prev_turning_level``,
+    ``next_turning_time`` and ``next_turning_level``; NULL where no such point
+    exists.
     """
-    turn = F.when(
-        F.col("is_turning_point"),
-        F.struct(
-            F.col("observation_time").alias("t"), F.col("water_level_m").alias("level")
+    t = turns.select(
+        "spot_id",
+        F.col("turning_time").alias("observation_time"),
+        F.struct(F.col("turning_time").alias("t"), F.col("turning_level").alias("level")).alias(
+            "_turn"
         ),
     )
     micros = F.unix_micros(F.col("observation_time"))
@@ -151,7 +150,7 @@ def with_tide_bounds(flagged: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
-        flagged.withColumn("_turn", turn)
+        hours.join(t, ["spot_id", "observation_time"], "left")
         .withColumn("_prev", F.last("_turn", ignorenulls=True).over(upto_now))
         .withColumn("_next", F.last("_turn", ignorenulls=True).over(strictly_later))
         .withColumn("prev_turning_time", F.col("_prev.t"))
@@ -160,3 +159,15 @@ def with_tide_bounds(flagged: DataFrame) -> DataFrame:
         .withColumn("next_turning_level", F.col("_next.level"))
         .drop("_turn", "_prev", "_next")
     )
+
+
+def one_row_per_spot_hour(station_rows: DataFrame) -> DataFrame:
+    """One tide row per spot and hour where station windows overlap.
+
+    The station whose window opened last wins (it is the one taking over),
+    ties to the smaller station id.
+    """
+    w = Window.partitionBy("spot_id", "observation_time").orderBy(
+        F.col("valid_from").desc_nulls_last(), "tide_station_id"
+    )
+    return station_rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

@@ -48,10 +48,16 @@ def as_of_instant(as_of: str | dt.date) -> F.Column:
 class SurfModel:
     """Lazy DataFrames of the surf model over one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: str | dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: str | dt.date = DEFAULT_AS_OF,
+        raw: RawTables | None = None,
+    ):
         use_utc(spark)
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw if raw is not None else RawTables(spark, data_dir)
         self.as_of = as_of
 
     # -- inputs -------------------------------------------------------------
@@ -86,6 +92,16 @@ class SurfModel:
         df = cond.align_feeds(self.geometry, self.weather, self.marine)
         return cond.with_local_time(cond.with_swell_alignment(cond.with_wind_relation(df)))
 
+    @cached_property
+    def aligned_tide_rows(self) -> DataFrame:
+        """Station tide rows at the spot's aligned hours, every station kept."""
+        keys = self.aligned.select("spot_id", "observation_time")
+        return self.station_tides.join(keys, ["spot_id", "observation_time"], "left_semi")
+
+    @cached_property
+    def turning_points(self) -> DataFrame:
+        return tides.turning_points(self.aligned_tide_rows)
+
     @cached_property
     def conditions_with_geometry(self) -> DataFrame:
         return cond.surf_conditions(
@@ -117,7 +133,7 @@ class SurfModel:
         df = scoring.with_direction_scores(self.parametrised)
         df = scoring.with_wind_scores(df)
         df = scoring.with_swell_scores(df)
-        df = scoring.with_tide_scores(df)
+        df = scoring.with_tide_scores(df, self.turning_points)
         df = scoring.with_surf_index(df)
         df = scoring.with_last_reliable_tide(df)
         return df.select(*SCORED_HOUR_COLUMNS)

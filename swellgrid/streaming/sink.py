@@ -1,0 +1,64 @@
+"""A keyed table maintained by a streaming query, one version per micro-batch.
+
+Each micro-batch merges its rows into the latest committed version and
+writes the result as a new version folder; a row appended to the commit log
+then makes that version current.  A micro-batch replayed after a failure
+finds its id in the commit log and is skipped, so restarts never duplicate
+rows, and no file is ever deleted or rewritten in place.  Merges choose per
+key by an explicit ordering column, so the final table does not depend on
+arrival order.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+class VersionedTable:
+    """A table at ``root`` made of committed version folders."""
+
+    def __init__(self, spark: SparkSession, root: str, ddl: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ddl = ddl
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("batch_id BIGINT, path STRING").parquet(
+                f"{self.root}/{COMMITS}"
+            )
+        except Exception:
+            return None
+
+    def committed(self, batch_id: int) -> bool:
+        c = self._commits()
+        return c is not None and c.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def current(self) -> DataFrame:
+        """The latest committed version, or an empty table."""
+        c = self._commits()
+        latest = c.orderBy(F.col("batch_id").desc()).limit(1).collect() if c is not None else []
+        if not latest:
+            return self.spark.createDataFrame([], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(latest[0]["path"])
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as the version of ``batch_id`` and record it."""
+        path = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], "batch_id BIGINT, path STRING").write.mode(
+            "append"
+        ).parquet(f"{self.root}/{COMMITS}")
+
+
+def run_available(stream_writer, checkpoint: str) -> None:
+    """Run a ``DataStreamWriter`` over all available input, then stop."""
+    q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
