@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 Knot = tuple[Column | float, float]
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _c(v: Column | float) -> Column:
@@ -44,7 +46,7 @@ def knot_curve(
     with an explicit first branch ``(condition, value)``.  ``above`` is the
     score beyond the last knot.  NULL input gives NULL.
     """
-    expr = F.when(x.isNull(), NULL_DOUBLE)
+    expr = F.when(x.isNull(), _null())
     if head is not None:
         expr = expr.when(head[0], head[1])
     elif below is not None:
@@ -88,7 +90,7 @@ def _peaked(x: Column, low: Column, low_score: float, knots: Sequence[Knot], tai
     """
     head = (x < low, F.try_divide(F.lit(low_score) * F.greatest(F.lit(0.0), x), low))
     curve = knot_curve(x, [(low, low_score), *knots], above=tail, head=head)
-    return F.when(x.isNull(), NULL_DOUBLE).otherwise(clamp_upper_first(curve))
+    return F.when(x.isNull(), _null()).otherwise(clamp_upper_first(curve))
 
 
 def swell_height_index(height: Column, p: dict[str, Column]) -> Column:
@@ -154,7 +156,7 @@ def tide_index(position: Column, p: dict[str, Column]) -> Column:
             expr = F.when(position <= F.lit(x1), seg) if expr is None else expr.when(position <= F.lit(x1), seg)
         else:
             expr = expr.otherwise(seg)
-    return F.when(any_null, NULL_DOUBLE).otherwise(clamp_lower_first(expr))
+    return F.when(any_null, _null()).otherwise(clamp_lower_first(expr))
 
 
 def tide_position(level: Column, prev_level: Column, next_level: Column) -> Column:
@@ -165,7 +167,7 @@ def tide_position(level: Column, prev_level: Column, next_level: Column) -> Colu
     lo = F.least(prev_level, next_level)
     hi = F.greatest(prev_level, next_level)
     bad = level.isNull() | prev_level.isNull() | next_level.isNull() | (hi <= lo)
-    return F.when(bad, NULL_DOUBLE).otherwise(
+    return F.when(bad, _null()).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(level - lo, hi - lo)))
     )
 
@@ -183,7 +185,7 @@ def wind_index(direction_score: Column, speed_score: Column) -> Column:
         .otherwise(base)
     )
     return F.when(
-        direction_score.isNull() | speed_score.isNull(), NULL_DOUBLE
+        direction_score.isNull() | speed_score.isNull(), _null()
     ).otherwise(clamp_upper_first(blended))
 
 
@@ -196,7 +198,7 @@ def swell_index(height_score: Column, period_score: Column, direction_score: Col
 def surf_index(swell: Column, wind: Column, tide: Column) -> Column:
     """0.60 swell + 0.25 wind + 0.15 tide in [0, 100]; NULL if any part is NULL."""
     blend = swell * F.lit(0.60) + wind * F.lit(0.25) + tide * F.lit(0.15)
-    return F.when(swell.isNull() | wind.isNull() | tide.isNull(), NULL_DOUBLE).otherwise(
+    return F.when(swell.isNull() | wind.isNull() | tide.isNull(), _null()).otherwise(
         clamp_lower_first(blend)
     )
 
