@@ -31,30 +31,19 @@ def parse_wall_time_as_utc(text: Column) -> Column:
     return F.try_to_timestamp(F.nullif(wall, F.lit("")))
 
 
+ISO_INSTANT_PATTERNS = [
+    "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX][XX][X]",
+    "yyyy-MM-dd HH:mm[:ss][.SSSSSS][XXX][XX][X]",
+]
+
+
 def parse_instant(text: Column) -> Column:
     """ISO text with 'Z', an offset or none (UTC) converted to a UTC instant.
 
-    Offsets may be written with or without seconds and colons; unparseable
-    text gives NULL.
+    Seconds and fractions are optional; offsets may be written +HH:MM, +HHMM
+    or +HH.  Unparseable text gives NULL.
     """
-    m = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-    day = F.regexp_extract(text, m, 1)
-    hm = F.regexp_extract(text, m, 2)
-    sec = F.regexp_extract(text, m, 3)
-    zone = F.regexp_extract(text, m, 5)
-    wall = F.concat(day, F.lit(" "), hm, F.when(sec == "", F.lit(":00")).otherwise(sec))
-    offset = (
-        F.when((zone == "") | (F.upper(zone) == "Z"), F.lit("+00:00"))
-        .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
-    )
-    ntz = F.try_to_timestamp(F.nullif(wall, F.lit(" :00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-    matched = F.length(day) > 0
-    return F.when(
-        matched,
-        F.convert_timezone(offset, F.lit("UTC"), ntz.cast("timestamp_ntz")).cast("timestamp"),
-    )
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in ISO_INSTANT_PATTERNS])
 
 
 def hour_start(instant: Column) -> Column:

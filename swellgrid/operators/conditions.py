@@ -84,13 +84,11 @@ def with_wind_relation(df: DataFrame) -> DataFrame:
     """Offshore bearing, the wind's angle to it and the wind class."""
     offshore = angles.offshore_bearing(F.col("break_orientation_deg"))
     rel = angles.circular_distance(F.col("wind_direction_deg"), F.col("offshore_wind_direction_deg"))
-    return (
-        df.withColumn("offshore_wind_direction_deg", offshore)
-        .withColumn("wind_relative_angle_deg", rel)
-        .withColumn(
-            "wind_condition",
-            angles.wind_condition(F.col("wind_direction_deg"), F.col("wind_relative_angle_deg")),
-        )
+    with_offshore = df.withColumn("offshore_wind_direction_deg", offshore)
+    with_rel = with_offshore.withColumn("wind_relative_angle_deg", rel)
+    return with_rel.withColumn(
+        "wind_condition",
+        angles.wind_condition(F.col("wind_direction_deg"), F.col("wind_relative_angle_deg")),
     )
 
 
@@ -130,23 +128,27 @@ def with_daylight(df: DataFrame, daylight: DataFrame) -> DataFrame:
         "first_light", "sunrise", "sunset", "last_light",
     )
     out = df.join(d, ["spot_id", "local_date"], "left")
-    for c in ["first_light", "sunrise", "sunset", "last_light"]:
-        out = out.withColumn(f"{c}_local", local_wall_time(F.col(c), F.col("timezone")))
-    return out
+    return out.withColumns(
+        {
+            f"{c}_local": local_wall_time(F.col(c), F.col("timezone"))
+            for c in ["first_light", "sunrise", "sunset", "last_light"]
+        }
+    )
 
 
 def with_light_flags(df: DataFrame) -> DataFrame:
     """Daylight (sunrise to sunset) and surfable light (first to last light),
     inclusive, on wall time; unknown is false."""
     t = F.col("local_observation_time")
-    return df.withColumn(
-        "is_daylight",
-        F.coalesce((t >= F.col("sunrise_local")) & (t <= F.col("sunset_local")), F.lit(False)),
-    ).withColumn(
-        "is_surfable_light",
-        F.coalesce(
-            (t >= F.col("first_light_local")) & (t <= F.col("last_light_local")), F.lit(False)
-        ),
+    return df.withColumns(
+        {
+            "is_daylight": F.coalesce(
+                (t >= F.col("sunrise_local")) & (t <= F.col("sunset_local")), F.lit(False)
+            ),
+            "is_surfable_light": F.coalesce(
+                (t >= F.col("first_light_local")) & (t <= F.col("last_light_local")), F.lit(False)
+            ),
+        }
     )
 
 

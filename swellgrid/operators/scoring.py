@@ -59,54 +59,51 @@ def attach_parameters(conditions: DataFrame, thresholds: DataFrame, profiles: Da
 
 def with_direction_scores(df: DataFrame) -> DataFrame:
     swell_dir, wind_dir = F.col("swell_direction_deg"), F.col("wind_direction_deg")
-    return (
-        df.withColumn(
-            "preferred_swell_direction_score",
-            angles.preferred_direction_score(swell_dir, F.col("swell_geometry")),
-        )
-        .withColumn(
-            "preferred_wind_direction_score",
-            angles.preferred_direction_score(wind_dir, F.col("wind_geometry")),
-        )
-        .withColumn(
-            "wind_direction_index",
-            angles.direction_index(
+    preferred = df.withColumns(
+        {
+            "preferred_swell_direction_score": angles.preferred_direction_score(
+                swell_dir, F.col("swell_geometry")
+            ),
+            "preferred_wind_direction_score": angles.preferred_direction_score(
+                wind_dir, F.col("wind_geometry")
+            ),
+        }
+    )
+    return preferred.withColumns(
+        {
+            "wind_direction_index": angles.direction_index(
                 wind_dir, F.col("preferred_wind_direction_score"), WIND_DIRECTION_DEFAULT
             ),
-        )
-        .withColumn(
-            "calculated_swell_direction_index",
-            angles.direction_index(
+            "calculated_swell_direction_index": angles.direction_index(
                 swell_dir, F.col("preferred_swell_direction_score"), SWELL_DIRECTION_DEFAULT
             ),
-        )
+        }
     )
 
 
 def with_wind_scores(df: DataFrame) -> DataFrame:
     p = curves.threshold_columns()
     d, s = F.col("wind_direction_index"), F.col("wind_speed_index")
-    return (
-        df.withColumn("wind_speed_index", curves.wind_speed_index(F.col("wind_speed_kmh"), p))
-        .withColumn("wind_base", F.when(d.isNotNull() & s.isNotNull(), curves.wind_base(d, s)))
-        .withColumn("wind_index", curves.wind_index(d, s))
-    )
+    speed = df.withColumn("wind_speed_index", curves.wind_speed_index(F.col("wind_speed_kmh"), p))
+    return speed.withColumns({"wind_base": curves.wind_base(d, s), "wind_index": curves.wind_index(d, s)})
 
 
 def with_swell_scores(df: DataFrame) -> DataFrame:
     p = curves.threshold_columns()
-    return (
-        df.withColumn("swell_height_index", curves.swell_height_index(F.col("swell_height_m"), p))
-        .withColumn("swell_period_index", curves.swell_period_index(F.col("swell_period_s"), p))
-        .withColumn("size_index", curves.size_index(F.col("wave_height_m"), p))
-        .withColumn(
-            "swell_index",
-            curves.swell_index(
-                F.col("swell_height_index"),
-                F.col("swell_period_index"),
-                F.col("calculated_swell_direction_index"),
-            ),
-        )
+    parts = df.withColumns(
+        {
+            "swell_height_index": curves.swell_height_index(F.col("swell_height_m"), p),
+            "swell_period_index": curves.swell_period_index(F.col("swell_period_s"), p),
+            "size_index": curves.size_index(F.col("wave_height_m"), p),
+        }
+    )
+    return parts.withColumn(
+        "swell_index",
+        curves.swell_index(
+            F.col("swell_height_index"),
+            F.col("swell_period_index"),
+            F.col("calculated_swell_direction_index"),
+        ),
     )
 
 
@@ -118,12 +115,12 @@ def with_tide_scores(df: DataFrame, turns: DataFrame) -> DataFrame:
     """
     p = curves.threshold_columns()
     bounded = tides.with_tide_bounds(df, turns)
-    return bounded.withColumn(
-        "tide_position",
-        curves.tide_position(
-            F.col("water_level_m"), F.col("prev_turning_level"), F.col("next_turning_level")
-        ),
-    ).withColumn("tide_index", curves.tide_index(F.col("tide_position"), p))
+    position = curves.tide_position(
+        F.col("water_level_m"), F.col("prev_turning_level"), F.col("next_turning_level")
+    )
+    return bounded.withColumn("tide_position", position).withColumn(
+        "tide_index", curves.tide_index(F.col("tide_position"), p)
+    )
 
 
 def with_surf_index(df: DataFrame) -> DataFrame:

@@ -85,11 +85,8 @@ def station_tide_hours(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     prev_level = F.lag("water_level_m").over(w)
     one_hour_earlier = prev_time == F.col("observation_time") - F.expr("INTERVAL 1 HOUR")
     rate = F.when(one_hour_earlier, F.col("water_level_m") - prev_level)
-    return (
-        joined.repartition("spot_id")
-        .withColumn("tide_rate_m_per_hour", rate)
-        .withColumn("tide_phase", tide_phase(F.col("tide_rate_m_per_hour")))
-    )
+    rated = joined.repartition("spot_id").withColumn("tide_rate_m_per_hour", rate)
+    return rated.withColumn("tide_phase", tide_phase(F.col("tide_rate_m_per_hour")))
 
 
 def _trend(rate: Column, level: Column) -> Column:
@@ -149,16 +146,20 @@ def with_tide_bounds(hours: DataFrame, turns: DataFrame) -> DataFrame:
         .orderBy(-micros)
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        hours.join(t, ["spot_id", "observation_time"], "left")
-        .withColumn("_prev", F.last("_turn", ignorenulls=True).over(upto_now))
-        .withColumn("_next", F.last("_turn", ignorenulls=True).over(strictly_later))
-        .withColumn("prev_turning_time", F.col("_prev.t"))
-        .withColumn("prev_turning_level", F.col("_prev.level"))
-        .withColumn("next_turning_time", F.col("_next.t"))
-        .withColumn("next_turning_level", F.col("_next.level"))
-        .drop("_turn", "_prev", "_next")
+    bounded = hours.join(t, ["spot_id", "observation_time"], "left").withColumns(
+        {
+            "_prev": F.last("_turn", ignorenulls=True).over(upto_now),
+            "_next": F.last("_turn", ignorenulls=True).over(strictly_later),
+        }
     )
+    return bounded.withColumns(
+        {
+            "prev_turning_time": F.col("_prev.t"),
+            "prev_turning_level": F.col("_prev.level"),
+            "next_turning_time": F.col("_next.t"),
+            "next_turning_level": F.col("_next.level"),
+        }
+    ).drop("_turn", "_prev", "_next")
 
 
 def one_row_per_spot_hour(station_rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as q
-from ..session import use_utc
+from ..session import prepare_session
 from ..sources import buoys
 from ..sources.tables import RawTables
 from .registry import load_buoys
@@ -63,7 +63,7 @@ ACCEPTED_VALUES = {
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
-    use_utc(spark)
+    prepare_session(spark)
     return RawTables(spark, data_dir)
 
 

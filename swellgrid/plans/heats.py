@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge
-from ..session import use_utc
+from ..session import prepare_session
 from ..sources import buoys
 from ..sources import heat_pages as hp
 from ..sources.tables import RawTables
@@ -24,7 +24,7 @@ HEAT_KEY = ["event_id", "heat_number", "surfer_id"]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
-    use_utc(spark)
+    prepare_session(spark)
     return RawTables(spark, data_dir)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import use_utc
+from ..session import prepare_session
 from ..sources.tables import RawTables
 from .surf import DEFAULT_AS_OF, SurfModel
 
@@ -55,7 +55,7 @@ def spot_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_preference_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spot's direction windows, one row per window, unchanged."""
-    use_utc(spark)
+    prepare_session(spark)
     spots = RawTables(spark, data_dir).surf_spots
     return spots.select("spot_id", F.inline("direction_windows")).select(
         "spot_id", "direction_type", "direction_min_deg", "direction_max_deg",

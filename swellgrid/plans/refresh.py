@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_output_dir, use_utc
+from ..session import new_output_dir, prepare_session
 from ..sources.tables import RawTables
 from . import checks, heats, ingest, registry
 from .surf import DEFAULT_AS_OF, SurfModel, complete_days, daily_mart, hourly_mart
@@ -27,7 +27,7 @@ def _write(df: DataFrame, path: str) -> str:
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole daily job over one data folder; returns the run summary."""
-    use_utc(spark)
+    prepare_session(spark)
     run = new_output_dir(spark, "daily_refresh")
     raw = RawTables(spark, data_dir)
     written: dict[str, str] = {}

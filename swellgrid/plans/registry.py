@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge, stations
-from ..session import use_utc
+from ..session import prepare_session
 from ..sources import buoys, payloads, staging
 from ..sources.tables import RawTables
 from .publish import publish
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
-    use_utc(spark)
+    prepare_session(spark)
     return RawTables(spark, data_dir)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.timefns import local_midnight
 from ..operators import conditions as cond
 from ..operators import scoring, tides
-from ..session import use_utc
+from ..session import prepare_session
 from ..sources import staging
 from ..sources.tables import RawTables
 
@@ -55,7 +55,7 @@ class SurfModel:
         as_of: str | dt.date = DEFAULT_AS_OF,
         raw: RawTables | None = None,
     ):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.raw = raw if raw is not None else RawTables(spark, data_dir)
         self.as_of = as_of

@@ -7,13 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC.
-
-    Raw timestamps are UTC instants; local wall times are always derived
-    explicitly from each spot's IANA zone, never from the session zone.
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    * The session zone is UTC.  Raw timestamps are UTC instants; local wall
+      times are always derived explicitly from each spot's IANA zone.
+    * Joins may reuse a partitioning on a subset of their keys.  The hourly
+      model hash-partitions every feed on ``spot_id`` once; joins on
+      ``(spot_id, observation_time)`` and the per-spot windows then run on
+      that partitioning without another shuffle.
+    * Constraint propagation is off.  Payload plans carry one parsed struct
+      with dozens of array fields, and inferring constraints over every
+      derived column grows the optimizer's work far beyond the plan's; it
+      only adds inferred filters, so results do not change.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

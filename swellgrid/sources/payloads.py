@@ -83,11 +83,13 @@ PROVIDERS = list(PAYLOAD_SCHEMAS)
 PROVENANCE = ["provider", "item_key", "landing_file", "fetched_at"]
 
 
-def _all(conds: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+def _all_true(flags: list[Column]) -> Column:
+    """True when every flag is true, as one array expression.
+
+    A single ``forall`` keeps the planner's constraint inference small,
+    where a chain of dozens of ``AND`` terms would make it grow very large.
+    """
+    return F.forall(F.array(*flags), lambda f: f)
 
 
 def _rule(provider: str, j: Column) -> tuple[Column, Column, Column]:
@@ -96,16 +98,16 @@ def _rule(provider: str, j: Column) -> tuple[Column, Column, Column]:
         time = j["hourly"]["time"]
         arrays = [j["hourly"][v] for v in PROVIDER_ARRAYS[provider]]
         n = F.size(time)
+        sizes = F.array(*[F.size(a) for a in arrays])
         if provider in ("weather", "marine"):
-            present = time.isNotNull()
-            lengths = _all([a.isNull() | (F.size(a) == n) for a in arrays])
-            return present, lengths, n.cast("long")
+            present_sizes = F.array(*[F.coalesce(F.size(a), n) for a in arrays])
+            lengths = F.forall(present_sizes, lambda k: k == n)
+            return time.isNotNull(), lengths, n.cast("long")
+        present = time.isNotNull() & _all_true([a.isNotNull() for a in arrays])
         if provider == "forecast":
-            present = _all([time.isNotNull()] + [a.isNotNull() for a in arrays])
-            lengths = _all([F.size(a) == n for a in arrays])
+            lengths = F.forall(sizes, lambda k: k == n)
             return present, lengths, (n * F.lit(len(HORIZONS))).cast("long")
-        present = _all([time.isNotNull()] + [a.isNotNull() for a in arrays])
-        shortest = F.least(n, *[F.size(a) for a in arrays])
+        shortest = F.least(n, F.array_min(sizes))
         return present, F.lit(True), shortest.cast("long")
     if provider == "daylight":
         return j["days"].isNotNull(), F.lit(True), F.size(j["days"]).cast("long")
@@ -116,11 +118,37 @@ def _rule(provider: str, j: Column) -> tuple[Column, Column, Column]:
     raise ValueError(f"unknown provider {provider!r}")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread payload rows over all cores before parsing.
+
+    Parsing costs far more per byte than moving the text, and landed files
+    are few and large, so a round-robin repartition keeps every core busy.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def parse_once(rows: DataFrame, schema: str) -> DataFrame:
+    """Parse each payload exactly once into ``j`` plus a JSON-validity flag.
+
+    The parsed struct is produced by a generator over a one-element array.
+    Later projections read its fields many times (every array of the
+    schema), and the optimizer may not inline the parser into each of them
+    across a generator, so each payload text is parsed once, not once per
+    field.
+    """
+    parsed = F.struct(
+        F.from_json(F.col("payload"), schema).alias("j"),
+        F.try_parse_json("payload").isNotNull().alias("_valid"),
+    )
+    return rows.select(*PROVENANCE, F.explode(F.array(parsed)).alias("_p")).select(
+        *PROVENANCE, F.col("_p.j").alias("j"), F.col("_p._valid").alias("_valid")
+    )
+
+
 def validate(batch: DataFrame, provider: str) -> DataFrame:
     """Payload rows of one provider with ``j`` (parsed), ``reason`` and ``rows_submitted``."""
-    rows = batch.where(F.col("provider") == provider)
-    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMAS[provider])
-    parsed = rows.select(*PROVENANCE, j.alias("j"), F.try_parse_json("payload").isNotNull().alias("_valid"))
+    rows = spread(batch.where(F.col("provider") == provider))
+    parsed = parse_once(rows, PAYLOAD_SCHEMAS[provider])
     present, lengths, n = _rule(provider, F.col("j"))
     reason = (
         F.when(~F.col("_valid"), F.lit("invalid_json"))
@@ -155,6 +183,24 @@ def _spot_key() -> Column:
     return F.col("item_key").try_cast("bigint").alias("spot_id")
 
 
+def _filled(arr: Column, n: Column, element: str) -> Column:
+    """An absent array as an array of ``n`` NULLs, so zipping keeps every row."""
+    return F.coalesce(arr, F.array_repeat(F.lit(None).cast(element), n))
+
+
+def _zipped(hourly: Column, names: list[str], n: Column, ints: tuple[str, ...] = ()) -> Column:
+    """Array of per-position structs ``(time, <names>...)``, cut to ``n`` positions.
+
+    Zipping before exploding keeps each output row to its own elements,
+    instead of carrying every parsed array through the generator.
+    """
+    arrays = [F.slice(hourly["time"], 1, n).alias("time")] + [
+        F.slice(_filled(hourly[v], n, "int" if v in ints else "double"), 1, n).alias(v)
+        for v in names
+    ]
+    return F.arrays_zip(*arrays)
+
+
 def decode_hourly(batch: DataFrame, provider: str) -> DecodedBatch:
     """Weather or marine payloads -> one row per spot and hour.
 
@@ -162,18 +208,20 @@ def decode_hourly(batch: DataFrame, provider: str) -> DecodedBatch:
     variable gives NULLs; coordinates and elevation come from the payload.
     """
     good, bad = _split(validate(batch, provider))
+    names = PROVIDER_ARRAYS[provider]
     h = F.col("j.hourly")
+    zipped = _zipped(h, names, F.size(h["time"]), ("weather_code",))
     exploded = good.select(
-        *PROVENANCE, "j", F.posexplode(F.col("j.hourly.time")).alias("_pos", "_time")
-    )
-    rows = exploded.select(
-        _spot_key(),
-        parse_wall_time_as_utc(F.col("_time")).alias("observation_time"),
+        *PROVENANCE,
         F.col("j.latitude").alias("latitude"),
         F.col("j.longitude").alias("longitude"),
         F.col("j.elevation").alias("elevation"),
-        *[F.get(h[v], F.col("_pos")).alias(v) for v in PROVIDER_ARRAYS[provider]],
-        *PROVENANCE,
+        F.inline(zipped),
+    )
+    rows = exploded.select(
+        _spot_key(),
+        parse_wall_time_as_utc(F.col("time")).alias("observation_time"),
+        "latitude", "longitude", "elevation", *names, *PROVENANCE,
     )
     return DecodedBatch(rows, bad)
 
@@ -185,25 +233,26 @@ def decode_forecast(batch: DataFrame) -> DecodedBatch:
     """
     good, bad = _split(validate(batch, "forecast"))
     h = F.col("j.hourly")
-    exploded = good.select(
-        *PROVENANCE, "j", F.posexplode(F.col("j.hourly.time")).alias("_pos", "_time")
+    zipped = _zipped(h, FORECAST_ARRAYS, F.size(h["time"]))
+    per_hour = good.select(
+        *PROVENANCE,
+        F.col("j.latitude").alias("latitude"),
+        F.col("j.longitude").alias("longitude"),
+        F.inline(zipped),
     )
     horizon_rows = F.array(
         *[
             F.struct(
                 F.lit(k).alias("forecast_horizon_days"),
-                *[F.get(h[f"{v}_previous_day{k}"], F.col("_pos")).alias(v) for v in FORECAST_VARIABLES],
+                *[F.col(f"{v}_previous_day{k}").alias(v) for v in FORECAST_VARIABLES],
             )
             for k in HORIZONS
         ]
     )
-    rows = exploded.select(
+    rows = per_hour.select(
         _spot_key(),
-        parse_instant(F.col("_time")).alias("observation_time"),
-        F.col("j.latitude").alias("latitude"),
-        F.col("j.longitude").alias("longitude"),
-        F.inline(horizon_rows),
-        *PROVENANCE,
+        parse_instant(F.col("time")).alias("observation_time"),
+        "latitude", "longitude", F.inline(horizon_rows), *PROVENANCE,
     ).select(
         "spot_id", "observation_time", "forecast_horizon_days", "latitude", "longitude",
         *FORECAST_VARIABLES, *PROVENANCE,
@@ -277,16 +326,12 @@ def decode_archive(batch: DataFrame, provider: str) -> DecodedBatch:
     good, bad = _split(validate(batch, provider))
     names = PROVIDER_ARRAYS[provider]
     h = F.col("j.hourly")
-    shortest = F.least(F.size(h["time"]), *[F.size(h[v]) for v in names])
-    exploded = good.select(
-        *PROVENANCE, "j",
-        F.posexplode(F.slice(F.col("j.hourly.time"), 1, shortest)).alias("_pos", "_time"),
-    )
+    shortest = F.least(F.size(h["time"]), F.array_min(F.array(*[F.size(h[v]) for v in names])))
+    exploded = good.select(*PROVENANCE, F.inline(_zipped(h, names, shortest)))
     rows = exploded.select(
         _spot_key(),
-        parse_wall_time_as_utc(F.col("_time")).alias("observation_time"),
-        *[F.get(h[v], F.col("_pos")).alias(v) for v in names],
-        *PROVENANCE,
+        parse_wall_time_as_utc(F.col("time")).alias("observation_time"),
+        *names, *PROVENANCE,
     )
     return DecodedBatch(rows, bad)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge
-from ..session import new_output_dir, use_utc
+from ..session import new_output_dir, prepare_session
 from ..sources import buoys
 from ..sources.schemas import BUOY_READINGS
 from ..sources.tables import RawTables, read_stream
@@ -52,7 +52,7 @@ def merge_buoy_batch(
 
 def buoy_stream_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the buoy export into the wide buoy table; return the final table."""
-    use_utc(spark)
+    prepare_session(spark)
     raw = RawTables(spark, data_dir)
     out = out_dir or new_output_dir(spark, "buoy_stream")
     rows = VersionedTable(spark, f"{out}/rows", ROWS_STATE)

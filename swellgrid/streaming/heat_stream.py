@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import merge
 from ..plans.heats import HEAT_KEY, HEAT_RESULTS, extract_heat_results
-from ..session import new_output_dir, use_utc
+from ..session import new_output_dir, prepare_session
 from ..sources.schemas import HEAT_PAGES
 from ..sources.tables import RawTables, read_stream
 from .sink import VersionedTable, run_available
@@ -34,7 +34,7 @@ def merge_heat_batch(table: VersionedTable, batch: DataFrame, batch_id: int, spo
 
 def heat_results_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the results pages into the heat results table; return the final table."""
-    use_utc(spark)
+    prepare_session(spark)
     out = out_dir or new_output_dir(spark, "heat_stream")
     table = VersionedTable(spark, f"{out}/table", STATE)
     spots = RawTables(spark, data_dir).surf_spots

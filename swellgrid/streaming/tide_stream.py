@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefns import hour_start
 from ..operators import merge
-from ..session import new_output_dir, use_utc
+from ..session import new_output_dir, prepare_session
 from ..sources.schemas import TIDE_SAMPLES
 from ..sources.tables import read_stream
 from .sink import VersionedTable, run_available
@@ -50,7 +50,7 @@ def tide_samples_stream_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
     """Stream the tide samples into the hourly tide table; return the final table."""
-    use_utc(spark)
+    prepare_session(spark)
     out = out_dir or new_output_dir(spark, "tide_stream")
     table = VersionedTable(spark, f"{out}/table", STATE)
     source = (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import merge
-from ..session import new_output_dir, use_utc
+from ..session import new_output_dir, prepare_session
 from ..sources import payloads
 from ..sources.schemas import FEED_PAYLOADS, WEATHER_HOURLY
 from ..sources.tables import RawTables, read_stream
@@ -57,7 +57,7 @@ def weather_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     holds the checkpoint, the table versions and the quarantine; re-running
     with the same ``out_dir`` resumes from the checkpoint.
     """
-    use_utc(spark)
+    prepare_session(spark)
     out = out_dir or new_output_dir(spark, "weather_stream")
     table = VersionedTable(spark, f"{out}/table", STATE)
     if not table.committed(-1):
