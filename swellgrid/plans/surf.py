@@ -138,6 +138,18 @@ class SurfModel:
         df = scoring.with_last_reliable_tide(df)
         return df.select(*SCORED_HOUR_COLUMNS)
 
+    @cached_property
+    def scored_hours_written(self) -> DataFrame:
+        """Scored hours written once as a table in the session's checkpoint folder.
+
+        The gate and the published table both read every scored hour; writing
+        them once computes the model a single time and cuts the lineage, so a
+        lost executor re-reads the written files instead of the raw feeds.
+        """
+        from .publish import publish
+
+        return publish(self.spark, self.scored_hours, "scored_hours")
+
     # -- gate and marts -----------------------------------------------------
     @cached_property
     def expected_hours(self) -> DataFrame:
@@ -145,11 +157,11 @@ class SurfModel:
 
     @cached_property
     def complete_days(self) -> DataFrame:
-        return complete_days(self.expected_hours, self.scored_hours, self.as_of)
+        return complete_days(self.expected_hours, self.scored_hours_written, self.as_of)
 
     @cached_property
     def hourly_mart(self) -> DataFrame:
-        return hourly_mart(self.scored_hours, self.complete_days)
+        return hourly_mart(self.scored_hours_written, self.complete_days)
 
     @cached_property
     def daily_mart(self) -> DataFrame:
