@@ -7,11 +7,10 @@ that samples every few seconds therefore ships at most one row per hour per
 input partition.  Everything after the reduction is hourly and bounded by
 calendar time per spot.
 
-The as-of bounds are computed in place with running windows instead of an
-inequality join: turning points are a subset of the hourly rows, so the
+The as-of bounds are computed in place with one running window instead of
+an inequality join: turning points are a subset of the hourly rows, so the
 latest turning point at or before an hour is a running ``last`` in time
-order, and the earliest strictly after it is the same in reverse order with
-a range frame that stops one microsecond before the current time.
+order, and the earliest strictly after it is that turn's successor.
 """
 
 from __future__ import annotations
@@ -122,44 +121,47 @@ def turning_points(tide_rows: DataFrame) -> DataFrame:
 def with_tide_bounds(hours: DataFrame, turns: DataFrame) -> DataFrame:
     """Latest turning point at or before each hour and earliest strictly after.
 
-    ``turns`` (spot, turning_time, turning_level) is a subset of the hours, so
-    it is attached by key and the bounds are running windows over the hours
-    themselves.  Adds ``prev_turning_time``, ``prev_turning_level``,
-    ``next_turning_time`` and ``next_turning_level``; NULL where no such point
-    exists.
+    Each turning point first gets its successor (a ``lead`` over the small
+    turning-point table).  The turns are a subset of the hours, so they are
+    attached by key, and one running ``last`` in ascending time gives every
+    hour its previous turn together with that turn's successor, which is the
+    earliest turn after the hour.  Hours before a spot's first turn take the
+    first turn as their next bound.  Adds ``prev_turning_time``,
+    ``prev_turning_level``, ``next_turning_time`` and ``next_turning_level``;
+    NULL where no such point exists.
     """
-    t = turns.select(
+    by_time = Window.partitionBy("spot_id").orderBy("turning_time")
+    linked = turns.select(
         "spot_id",
         F.col("turning_time").alias("observation_time"),
-        F.struct(F.col("turning_time").alias("t"), F.col("turning_level").alias("level")).alias(
-            "_turn"
-        ),
+        F.struct(
+            F.col("turning_time").alias("t"),
+            F.col("turning_level").alias("level"),
+            F.lead("turning_time").over(by_time).alias("next_t"),
+            F.lead("turning_level").over(by_time).alias("next_level"),
+        ).alias("_turn"),
     )
-    micros = F.unix_micros(F.col("observation_time"))
-    upto_now = (
-        Window.partitionBy("spot_id")
-        .orderBy(micros)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    strictly_later = (
-        Window.partitionBy("spot_id")
-        .orderBy(-micros)
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    bounded = hours.join(t, ["spot_id", "observation_time"], "left").withColumns(
+    order = F.unix_micros(F.col("observation_time"))
+    spot = Window.partitionBy("spot_id").orderBy(order)
+    upto_now = spot.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_spot = spot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounded = hours.join(linked, ["spot_id", "observation_time"], "left").withColumns(
         {
             "_prev": F.last("_turn", ignorenulls=True).over(upto_now),
-            "_next": F.last("_turn", ignorenulls=True).over(strictly_later),
+            "_first": F.first("_turn", ignorenulls=True).over(whole_spot),
         }
     )
+    before_first = F.col("_prev").isNull()
     return bounded.withColumns(
         {
             "prev_turning_time": F.col("_prev.t"),
             "prev_turning_level": F.col("_prev.level"),
-            "next_turning_time": F.col("_next.t"),
-            "next_turning_level": F.col("_next.level"),
+            "next_turning_time": F.when(before_first, F.col("_first.t")).otherwise(F.col("_prev.next_t")),
+            "next_turning_level": F.when(before_first, F.col("_first.level")).otherwise(
+                F.col("_prev.next_level")
+            ),
         }
-    ).drop("_turn", "_prev", "_next")
+    ).drop("_turn", "_prev", "_first")
 
 
 def one_row_per_spot_hour(station_rows: DataFrame) -> DataFrame:

@@ -85,6 +85,18 @@ class SurfModel:
     def station_tides(self) -> DataFrame:
         return tides.station_tide_hours(self.hourly_tides, self.raw.tide_stations)
 
+    @cached_property
+    def station_tides_written(self) -> DataFrame:
+        """Hourly station tides written once for the two model branches.
+
+        The conditions take one tide row per hour and the turning points take
+        every station row; written once, the raw samples (the largest table)
+        are scanned and reduced a single time for both.
+        """
+        from .publish import publish
+
+        return publish(self.spark, self.station_tides, "station_tide_hours")
+
     # -- conditions ---------------------------------------------------------
     @cached_property
     def aligned(self) -> DataFrame:
@@ -96,7 +108,7 @@ class SurfModel:
     def aligned_tide_rows(self) -> DataFrame:
         """Station tide rows at the spot's aligned hours, every station kept."""
         keys = self.aligned.select("spot_id", "observation_time")
-        return self.station_tides.join(keys, ["spot_id", "observation_time"], "left_semi")
+        return self.station_tides_written.join(keys, ["spot_id", "observation_time"], "left_semi")
 
     @cached_property
     def turning_points(self) -> DataFrame:
@@ -105,7 +117,7 @@ class SurfModel:
     @cached_property
     def conditions_with_geometry(self) -> DataFrame:
         return cond.surf_conditions(
-            self.geometry, self.weather, self.marine, self.station_tides,
+            self.geometry, self.weather, self.marine, self.station_tides_written,
             self.raw.daylight_days, keep_geometry=True,
         )
 
