@@ -116,6 +116,8 @@ class SurfModel:
 
     @cached_property
     def conditions_with_geometry(self) -> DataFrame:
+        """Conditions plus window geometry, on the written station tides that
+        the turning points also read."""
         return cond.surf_conditions(
             self.geometry, self.weather, self.marine, self.station_tides_written,
             self.raw.daylight_days, keep_geometry=True,
@@ -123,7 +125,10 @@ class SurfModel:
 
     @cached_property
     def conditions(self) -> DataFrame:
-        return self.conditions_with_geometry.select(*cond.CONDITION_COLUMNS)
+        """The conditions model on its own, in one plan with no written step."""
+        return cond.surf_conditions(
+            self.geometry, self.weather, self.marine, self.station_tides, self.raw.daylight_days
+        )
 
     # -- scoring ------------------------------------------------------------
     def directions_scored(self, df: DataFrame) -> DataFrame:
