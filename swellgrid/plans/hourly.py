@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import angles
 from ..operators import conditions as cond
 from ..operators import scoring
 from .surf import SurfModel
@@ -182,9 +181,3 @@ def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bround(F.col("wind_index"), 0).cast("long").cast("string"), F.lit("No data")
         ).alias("wind_index_label"),
     )
-
-
-def swell_window_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centres of every spot's swell windows (helper view for inspection)."""
-    m = SurfModel(spark, data_dir)
-    return m.profiles.select("spot_id", angles.swell_window_centres(F.col("direction_windows")).alias("centres"))
