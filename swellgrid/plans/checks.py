@@ -197,44 +197,102 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report_of(SurfModel(spark, data_dir))
 
 
-def quality_report_of(m: SurfModel) -> DataFrame:
-    """The rule set evaluated over the tables of ``m``; every rule is reported."""
-    spark = m.spark
-    raw = m.raw
-    rules: list[str] = []
-    counted: list[DataFrame] = []
-
-    nn = not_null_checks(raw)
-    rules += [f"not_null:{t}.{c}" for t, (cols, _k) in NOT_NULL_RULES.items() for c in cols]
-    counted.append(nn.select(F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name").alias("rule")))
+def row_rule_counts(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
+    """Violation counts of several row rules of one table in a single pass.
+
+    ``rules`` maps a rule name to the condition a violating row meets; the
+    table is scanned once and every rule is a ``count_if`` of that scan.
+    """
+    names = list(rules)
+    counts = df.agg(*[F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"_r{i}") for i, n in enumerate(names)])
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("rule"), F.col(f"_r{i}").cast("long").alias("violations"))
+                    for i, n in enumerate(names)
+                ]
+            )
+        )
+    )
 
-    un = unique_checks(raw)
-    rules += [f"unique:{t}.{c}" for t, c in UNIQUE_RULES]
-    counted.append(un.select(F.concat(F.lit("unique:"), "table_name", F.lit("."), "column_name").alias("rule")))
 
-    gr = grain_checks(raw)
-    rules += [f"grain:{t}" for t in GRAIN_RULES]
-    counted.append(gr.select(F.concat(F.lit("grain:"), "table_name").alias("rule")))
+def _outside(value: F.Column, ok: F.Column) -> F.Column:
+    return value.isNotNull() & ~ok
 
-    rel = relationship_checks(raw)
-    rules += [f"relationships:{c}.{col}" for c, col, _p, _pc in RELATIONSHIP_RULES]
-    counted.append(rel.select(F.concat(F.lit("relationships:"), "table_name", F.lit("."), "column_name").alias("rule")))
 
-    acc = accepted_value_checks(raw, m.station_tides)
-    rules += [f"accepted:{f}" for f in ACCEPTED_VALUES]
-    counted.append(acc.select(F.concat(F.lit("accepted:"), "field").alias("rule")))
+def _angle_ok(c: F.Column) -> F.Column:
+    return (c >= 0) & (c <= 360)
 
-    rng = range_checks(raw, buoys.buoy_pivot(load_buoys(raw).rows))
-    rules += [f"range:{r}" for r in RANGE_RULES]
-    counted.append(rng.select(F.concat(F.lit("range:"), "rule").alias("rule")))
 
-    rules += ["one_active_station", "station_overlap", "valid_period"]
-    counted.append(q.one_active_violations(raw.tide_stations).select(F.lit("one_active_station").alias("rule")))
-    counted.append(q.overlapping_windows(raw.tide_stations).select(F.lit("station_overlap").alias("rule")))
-    counted.append(q.invalid_periods(raw.tide_stations).select(F.lit("valid_period").alias("rule")))
+def quality_report_of(m: SurfModel) -> DataFrame:
+    """The rule set evaluated over the tables of ``m``; every rule is reported.
 
+    Row rules (not-null and ranges) of a table share one scan of it; key
+    rules (unique, grain, relationships) group by their keys.  A failing rule
+    never stops the others: each is a count in one result.
+    """
+    spark = m.spark
+    raw = m.raw
+    parts: list[DataFrame] = []
+
+    row_rules: dict[str, dict[str, F.Column]] = {}
+    for t, (cols, _key) in NOT_NULL_RULES.items():
+        row_rules.setdefault(t, {}).update({f"not_null:{t}.{c}": F.col(c).isNull() for c in cols})
+    mh = {
+        "range:marine_hourly.wave_direction": _outside(F.col("wave_direction"), _angle_ok(F.col("wave_direction"))),
+        "range:marine_hourly.swell_wave_direction": _outside(F.col("swell_wave_direction"), _angle_ok(F.col("swell_wave_direction"))),
+        "range:marine_hourly.wave_height": _outside(F.col("wave_height"), F.col("wave_height") >= 0),
+        "range:marine_hourly.swell_wave_height": _outside(F.col("swell_wave_height"), F.col("swell_wave_height") >= 0),
+        "range:marine_hourly.wave_period": _outside(F.col("wave_period"), F.col("wave_period") > 0),
+        "range:marine_hourly.swell_wave_period": _outside(F.col("swell_wave_period"), F.col("swell_wave_period") > 0),
+    }
+    row_rules["marine_hourly"].update(mh)
+    row_rules["weather_hourly"]["range:weather_hourly.wind_direction_10m"] = _outside(
+        F.col("wind_direction_10m"), _angle_ok(F.col("wind_direction_10m"))
+    )
+    for t, rules in row_rules.items():
+        parts.append(row_rule_counts(getattr(raw, t), rules))
+    orientation = F.col("break_profile.break_orientation_deg")
+    parts.append(row_rule_counts(raw.surf_spots, {
+        "range:surf_spots.break_orientation_deg": _outside(orientation, _angle_ok(orientation))
+    }))
+    pivot = buoys.buoy_pivot(load_buoys(raw).rows)
+    parts.append(row_rule_counts(pivot, {
+        "range:buoy_pivot.significant_wave_height_m": _outside(
+            F.col("significant_wave_height_m"), F.col("significant_wave_height_m") >= 0),
+        "range:buoy_pivot.mean_wave_direction_deg": _outside(
+            F.col("mean_wave_direction_deg"), _angle_ok(F.col("mean_wave_direction_deg"))),
+        "range:buoy_pivot.peak_wave_period_s": _outside(
+            F.col("peak_wave_period_s"), F.col("peak_wave_period_s") > 0),
+    }))
+
+    def counted(violations: DataFrame, rule: F.Column) -> DataFrame:
+        return violations.groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("violations"))
+
+    parts.append(counted(unique_checks(raw), F.concat(F.lit("unique:"), "table_name", F.lit("."), "column_name")))
+    parts.append(counted(grain_checks(raw), F.concat(F.lit("grain:"), "table_name")))
+    parts.append(counted(relationship_checks(raw), F.concat(F.lit("relationships:"), "table_name", F.lit("."), "column_name")))
+    parts.append(counted(accepted_value_checks(raw, m.station_tides), F.concat(F.lit("accepted:"), "field")))
+    parts.append(counted(q.one_active_violations(raw.tide_stations), F.lit("one_active_station")))
+    parts.append(counted(q.overlapping_windows(raw.tide_stations), F.lit("station_overlap")))
+    parts.append(counted(q.invalid_periods(raw.tide_stations), F.lit("valid_period")))
+
+    rules = (
+        [f"not_null:{t}.{c}" for t, (cols, _k) in NOT_NULL_RULES.items() for c in cols]
+        + [f"unique:{t}.{c}" for t, c in UNIQUE_RULES]
+        + [f"grain:{t}" for t in GRAIN_RULES]
+        + [f"relationships:{c}.{col}" for c, col, _p, _pc in RELATIONSHIP_RULES]
+        + [f"accepted:{f}" for f in ACCEPTED_VALUES]
+        + [f"range:{r}" for r in RANGE_RULES]
+        + ["one_active_station", "station_overlap", "valid_period"]
+    )
     rule_table = spark.createDataFrame([(r,) for r in rules], "rule STRING")
-    report = q.count_by_rule(q.union_all(counted), F.col("rule"), rule_table)
+    counts = q.union_all([p.select("rule", F.col("violations").cast("long")) for p in parts])
+    totals = counts.groupBy("rule").agg(F.sum("violations").alias("violations"))
+    report = rule_table.join(totals, "rule", "left").select(
+        "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
+    )
     return report.withColumn("passed", F.col("violations") == 0)
 
 
