@@ -67,3 +67,21 @@ def test_key_checks(spark):
     assert sorted(rel) == [("2", 1), ("3", 1)]
     nn = q.not_null_violations(df, "t", ["k"], df["id"]).collect()
     assert sorted(r["row_key"] for r in nn) == ["2", "3"]
+
+
+def test_report_counts_equal_listed_violations(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from swellgrid.plans import checks
+
+    report = {r["rule"]: r["violations"] for r in checks.quality_report(spark, sf001).collect()}
+    raw = checks._raw(spark, sf001)
+    listed = {}
+    nn = checks.not_null_checks(raw)
+    rule = F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name")
+    listed.update({r[0]: r[1] for r in nn.groupBy(rule).count().collect()})
+    rng = checks.range_checks(raw, checks.buoys.buoy_pivot(checks.load_buoys(raw).rows))
+    listed.update({r[0]: r[1] for r in rng.groupBy(F.concat(F.lit("range:"), "rule")).count().collect()})
+    assert all(report[k] == v for k, v in listed.items())
+    assert all(v == 0 for k, v in report.items() if k.startswith(("not_null:", "range:")) and k not in listed)
+    assert len(report) == 48 and all(r is not None for r in report.values())
