@@ -145,9 +145,14 @@ def parse_once(rows: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def validate(batch: DataFrame, provider: str) -> DataFrame:
-    """Payload rows of one provider with ``j`` (parsed), ``reason`` and ``rows_submitted``."""
-    rows = spread(batch.where(F.col("provider") == provider))
+def validate(batch: DataFrame, provider: str, spread_rows: bool = True) -> DataFrame:
+    """Payload rows of one provider with ``j`` (parsed), ``reason`` and ``rows_submitted``.
+
+    ``spread_rows`` spreads the provider's payloads over all cores first; a
+    caller that already runs one branch per provider can skip it.
+    """
+    rows = batch.where(F.col("provider") == provider)
+    rows = spread(rows) if spread_rows else rows
     parsed = parse_once(rows, PAYLOAD_SCHEMAS[provider])
     present, lengths, n = _rule(provider, F.col("j"))
     reason = (
