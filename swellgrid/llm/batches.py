@@ -34,3 +34,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
 def with_columns(batch: pa.RecordBatch, keep: list[str], **new: pa.Array) -> pa.RecordBatch:
     """The kept columns of a batch, followed by new ones."""
     return pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *new.values()], names=[*keep, *new])
+
+
+def unused(columns: Iterable[str], name: str) -> str:
+    """``name``, with as many underscores in front as keep it apart from the columns."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.publish import publish
-from .batches import read_table
+from .batches import read_table, unused
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -67,6 +67,14 @@ def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containm
     return hits.select(*keep, "item_id", share.alias("containment")).where(F.col("containment") >= containment).distinct()
 
 
+def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """The documents that contain no item, with all their columns."""
+    key = unused(docs.columns, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    found = contained_items(keyed.select(key, "text"), items, [key], containment).select(key).distinct()
+    return keyed.join(publish(docs.sparkSession, found, "contaminated"), key, "left_anti").select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))

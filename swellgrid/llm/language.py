@@ -136,8 +136,9 @@ def fit_sample(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS)
     return train(grams, [r.lang for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str], min_confidence: float = 0.5) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected`` to the kept columns of every row.
+def identify(docs: DataFrame, model: LanguageModel, keep: list[str], min_confidence: float = 0.5,
+             names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """Add the language, its probability and whether it is rejected to the kept columns of every row.
 
     Null texts and texts without a letter are ``und`` with score 0.  A row is
     rejected if its calibrated probability is below ``min_confidence``: the
@@ -148,13 +149,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], min_confide
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [shared.value.predict(text) for text in batch.column("text").to_pylist()]
-            yield with_columns(
-                batch, keep, lang_pred=pa.array([x for x, _ in found], pa.string()),
-                score=pa.array([p for _, p in found], pa.float64()),
-                rejected=pa.array([p < min_confidence for _, p in found], pa.bool_()),
-            )
+            new = (pa.array([x for x, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64()),
+                   pa.array([p < min_confidence for _, p in found], pa.bool_()))
+            yield with_columns(batch, keep, **dict(zip(names, new)))
 
-    schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")).schema
+    schema = docs.select(*keep, *(F.lit(x).alias(name) for x, name in zip(("", 0.0, False), names))).schema
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(predict, schema)
 
 

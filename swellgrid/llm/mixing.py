@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.publish import publish
-from .batches import read_table
+from .batches import read_table, unused
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -138,6 +138,15 @@ def mix(docs: DataFrame, keep: Sequence[str] = ("doc_id",), weights: Sequence[in
     return rows.select(*keep, "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
+def with_copies(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
+    """The documents that the mix takes, with ``copies``; repeated rows are taken alike."""
+    key, copies = unused(docs.columns, "row_key"), unused(docs.columns, "copies")
+    keyed = docs.withColumn(key, F.xxhash64(*docs.columns))
+    taken = mix(keyed.select(F.col(key).alias("row_key"), "source", "text"), ["row_key"], weights)
+    taken = publish(docs.sparkSession, taken.where("copies > 0").groupBy(F.col("row_key").alias(key)).agg(F.max("copies").alias(copies)), "mix-copies")
+    return keyed.join(taken, key).select(*docs.columns, copies)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document, and its source's target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
