@@ -1,11 +1,10 @@
 """Similarity join on word n-grams: all documents whose Jaccard similarity reaches a threshold.
 
-MinHash signatures are cut into bands, and only band hashes are shuffled;
-texts that share one are compared on their full n-gram sets.  Equal sets are
-one text from the start.  Groups of similar texts are never written out as
-pairs: a first pass compares each text with one leader a band and joins what
-is similar into groups, a second compares texts of different groups that share
-a band, and links inside a group are counted tile by tile.
+MinHash signatures are cut into bands, and only band hashes are shuffled.
+Equal sets are one text from the start.  Texts of about the same size that
+share bands, directly or through others, are candidates of each other and are
+compared on their full n-gram sets.  That is done tile by tile, so no group is
+ever written out as pairs or held by one task.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ SIMILARITY = 0.8
 #: Share of pairs right at the threshold that the bands must bring together.
 RECALL = 0.9999
 MOST_HASHES = 128
+_FILTER_BITS = 1 << 26
 
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = 0x9E3779B97F4A7C15
@@ -100,11 +100,6 @@ def band_hashes(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / max(1, len(a) + len(b) - shared)
-
-
 def _sketches(docs: DataFrame, keep: list[str], bands: int, rows: int) -> DataFrame:
     """For each row: a key of its text, a key of its n-gram set (null if empty), the set's size and band hashes."""
 
@@ -125,41 +120,40 @@ def _sketches(docs: DataFrame, keep: list[str], bands: int, rows: int) -> DataFr
     return source.mapInArrow(sketch, schema)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c) for c in ("grams_a", "grams_b"))
-            good = [jaccard(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) >= similarity for x, y in zip(a, b)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("grams").alias(f"grams_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "grams_a", "grams_b").mapInArrow(verify, "a long, b long")
+def _compare_tile(similarity: float):
+    """Compare the texts of one tile.
 
+    Gives each text the number of linked documents (``links``), and the pairs
+    (``key``, ``other``) that connect what is linked.
+    """
 
-def _count_tile(similarity: float):
-    """Weigh the similar partners of every text within one tile of a group."""
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in rows["grams"]]
-        sizes, weights, block = np.array([len(x) for x in sets]), rows["copies"].to_numpy(), rows["block"].to_numpy()
-        same = rows["low"].iloc[0] == rows["high"].iloc[0]
+        keys, copies, block, upper = (rows[c].to_numpy() for c in ("key", "copies", "block", "upper"))
+        sizes = np.array([len(x) for x in sets])
+        one_block = rows["low"].iloc[0] == rows["high"].iloc[0]
         _, number = np.unique(np.concatenate(sets), return_inverse=True)
         ends = np.cumsum(sizes)
         starts, flags = ends - sizes, np.zeros(number.max() + 1, np.int32)
-        links = np.zeros(len(rows), np.int64)
+        links, group, joined = np.zeros(len(rows), np.int64), np.arange(len(rows)), []
         for i in range(len(rows)):
             own = number[starts[i]: ends[i]]
             flags[own] = 1
             shared = np.add.reduceat(flags[number], starts)
             flags[own] = 0
             linked = shared >= similarity * (sizes + sizes[i] - shared) - 1e-9
-            linked &= (np.arange(len(rows)) != i) if same else (block != block[i])
-            links[i] = weights[linked].sum()
-        return pd.DataFrame({"key": rows["key"], "links": links})
+            linked &= ~(upper & upper[i]) & (np.arange(len(rows)) != i if one_block else block != block[i])
+            links[i] = copies[linked].sum()
+            for other in np.unique(group[linked]):
+                if other != group[i]:
+                    joined.append((keys[i], keys[other]))
+                    group[group == other] = group[i]
+        return pd.DataFrame({
+            "key": [*keys, *(a for a, _ in joined)], "links": [*links, *(0 for _ in joined)],
+            "other": pd.array([*(pd.NA for _ in keys), *(b for _, b in joined)], "Int64"),
+        })
 
-    return count
+    return compare
 
 
 def similar_documents(docs: DataFrame, keep: list[str], similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -178,64 +172,66 @@ def similar_documents(docs: DataFrame, keep: list[str], similarity: float = SIMI
         F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first("bands").alias("bands")), "ngram-texts")
 
     banded = texts.select("key", "n", F.explode("bands").alias("band"))
-    leaders = publish(spark, banded.groupBy("band").agg(F.min(F.struct("key", "n")).alias("leader"), F.count("*").alias("members"))
-                      .where("members > 1").select("band", F.col("leader.key").alias("leader"), F.col("leader.n").alias("leader_n")), "ngram-leaders")
-    met = publish(spark, banded.join(leaders, "band"), "ngram-meetings")
-
-    wanted = met.select("key").distinct().join(texts.select("key", "text_key"), "key").select("key", F.col("text_key").alias("wanted"))
-    sets = publish(spark, _gram_sets(docs.select("text").join(publish(spark, wanted, "ngram-wanted"), F.xxhash64("text") == F.col("wanted"))), "ngram-sets")
-
-    close = lambda a, b: F.least(a, b) >= F.greatest(a, b) * similarity - 1e-9
-    stars = met.where((F.col("key") != F.col("leader")) & close(F.col("n"), F.col("leader_n"))).select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-    stars = publish(spark, _similar(stars, sets, similarity), "ngram-links")
-    groups = publish(spark, connected_components(stars), "ngram-groups")
-
-    grouped = publish(spark, met.select("band", "key", "n").join(groups, F.col("key") == F.col("node"), "left")
-                      .select("band", "key", "n", F.coalesce("root", "key").alias("root")), "ngram-grouped")
-    mixed = publish(spark, grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band"), "ngram-mixed")
-    open_ = publish(spark, grouped.join(mixed, "band"), "ngram-open")
-    across = open_.alias("x").join(open_.alias("y"), "band").where(
-        (F.col("x.key") < F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & close(F.col("x.n"), F.col("y.n"))
-    ).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    across = publish(spark, _similar(across, sets, similarity), "ngram-links")
-
-    links = _links_within(groups, texts, sets, similarity).unionByName(_links_of(across, texts)).groupBy("key").agg(F.sum("links").alias("links"))
-    classes = connected_components(stars.unionByName(across)) if across.take(1) else groups
+    shared = publish(spark, banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"), "ngram-shared-bands")
+    # Similar texts are in the same class of sizes or in adjacent ones: each text
+    # is compared in its own class and, as an upper one, in the class below.
+    size_class = F.floor(F.log("n") / math.log(1.0001 / similarity))
+    met = publish(spark, banded.join(shared, "band").select(
+        "band", "key", F.posexplode(F.array(size_class, size_class - 1)).alias("upper", "size_class")
+    ).withColumn("node", F.xxhash64("key", "size_class")), "ngram-meetings")
+    leaders = publish(spark, met.groupBy("band", "size_class").agg(F.min("node").alias("b"), F.count("*").alias("members")).where("members > 1").drop("members"), "ngram-leaders")
+    groups = connected_components(met.join(leaders, ["band", "size_class"]).select(F.col("node").alias("a"), "b"))
+    members = publish(spark, met.select("node", "key", (F.col("upper") == 1).alias("upper")).distinct().join(groups, "node"), "ngram-members")
+
+    sets = publish(spark, _gram_sets(docs, members.select("key").distinct().join(texts, "key").select("key", "copies", "text_key")), "ngram-sets")
+    compared = publish(spark, _tiles(members).join(sets, "key").groupBy("root", "low", "high")
+                       .applyInPandas(_compare_tile(similarity), "key long, links long, other long"), "ngram-compared")
+    classes = connected_components(compared.where("other is not null").select(F.col("key").alias("a"), F.col("other").alias("b")))
+    links = compared.groupBy("key").agg(F.sum("links").alias("links"))
     facts = publish(spark, texts.select("key", "copies").join(links, "key", "left").join(classes, F.col("key") == F.col("node"), "left").select(
         "key", F.coalesce("root", "key").alias("class_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "ngram-facts")
     return sketches.select(*keep, "text_key", "key").join(facts, "key", "left").select(*keep, "text_key", "class_key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def _gram_sets(texts: DataFrame) -> DataFrame:
-    """Full n-gram sets of the texts that share a band with another, one row a key."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            yield with_columns(batch, ["key"], grams=pa.array([ngrams(x).tobytes() for x in batch.column("text").to_pylist()], pa.binary()))
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal the members of each group into blocks, and every two blocks into a tile.
 
-    return texts.groupBy("key").agg(F.first("text").alias("text")).mapInArrow(build, "key long, grams binary")
+    Blocks grow with the square root of a group, so neither tiles nor their
+    number get out of hand.  Groups without two texts are left out.
+    """
+    sizes = publish(members.sparkSession, members.groupBy("root").agg(F.count("*").alias("members")).where("members > 1"), "ngram-group-sizes")
+    blocks = F.ceil(F.col("members") / F.greatest(F.lit(128.0), 3 * F.sqrt("members")))
+    placed = members.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return placed.withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "key", "root", "upper", "block", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
 
 
-def _links_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Linked documents of both ends of each pair."""
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.join(texts.select(F.col("key").alias("b"), "copies"), "b").groupBy(F.col("a").alias("key")).agg(F.sum("copies").alias("links"))
+def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Full n-gram sets of the wanted texts, one row a key.
 
+    A bitmap of fixed size tells most other documents apart before their texts
+    are shuffled; the join then keeps the wanted ones alone.
+    """
+    wanted = publish(docs.sparkSession, wanted, "ngram-wanted")
+    bit = F.pmod("text_key", F.lit(_FILTER_BITS)) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bitmap = np.zeros((_FILTER_BITS // 32768, 4096), np.uint8)
+    for r in parts:
+        bitmap[r.part - 1] = np.frombuffer(r.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("text_key").to_numpy() % _FILTER_BITS
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
 
-def _links_within(groups: DataFrame, texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Linked documents inside the groups, counted over tiles of two blocks of members.
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield with_columns(batch, ["key", "copies"], grams=pa.array([ngrams(x).tobytes() for x in batch.column("text").to_pylist()], pa.binary()))
 
-    Blocks grow with the square root of a group, so neither tiles nor their
-    number get out of hand.
-    """
-    spark = groups.sparkSession
-    sizes = publish(spark, groups.groupBy("root").agg(F.count("*").alias("members")), "ngram-group-sizes")
-    blocks = F.ceil(F.col("members") / F.greatest(F.lit(64.0), 1.5 * F.sqrt("members")))
-    placed = groups.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        F.col("node").alias("key"), "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    filled = tiled.join(texts.select("key", "copies"), "key").join(sets, "key")
-    return filled.groupBy("root", "low", "high").applyInPandas(_count_tile(similarity), "key long, links long").groupBy("key").agg(F.sum("links").alias("links"))
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(likely, "text_key long, text string")
+    single = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    return single.join(wanted, "text_key").select("key", "copies", "text").mapInArrow(build, "key long, copies long, grams binary")
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
