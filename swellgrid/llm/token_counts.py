@@ -23,7 +23,7 @@ from .batches import read_table, slices, with_columns
 
 #: Rows whose pieces fill the first tier, and the number of pieces it holds.
 #: They change the speed only: a piece that is missing there is encoded.
-WARM_ROWS = 512
+WARM_ROWS = 256
 FREQUENT_PIECES = 32_768
 #: Pieces that a worker remembers before it starts again from the first tier.
 CACHE_PIECES = 400_000
@@ -115,20 +115,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 512, te
 
 
 def _frequent(texts: DataFrame, spec: str) -> dict[bytes, int]:
-    """Token counts of the commonest pieces in a few rows, counted in one task."""
-    column = texts.columns[0]
-
-    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen = _load(spec)[0], Counter()
-        for batch in slices(batches, column):
-            for value in batch.column(column).to_pylist():
-                seen.update(_PIECES.findall((value or "").encode("latin-1", "ignore")))
-        lengths = PieceLengths(tokenizer, {})
-        top = [piece for piece, _ in seen.most_common(FREQUENT_PIECES)]
-        yield pa.RecordBatch.from_pydict({"piece": pa.array(top, pa.binary()), "n": pa.array([lengths[p] for p in top], pa.int32())})
-
-    rows = texts.limit(WARM_ROWS).mapInArrow(commonest, "piece binary, n int").collect()
-    return {bytes(r.piece): r.n for r in rows}
+    """Token counts of the commonest pieces in the first few rows that Spark finds."""
+    tokenizer, seen = _load(spec)[0], Counter()
+    for (text,) in texts.take(WARM_ROWS):
+        seen.update(_PIECES.findall((text or "").encode("latin-1", "ignore")))
+    lengths = PieceLengths(tokenizer, {})
+    return {piece: lengths[piece] for piece, _ in seen.most_common(FREQUENT_PIECES)}
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
