@@ -13,15 +13,18 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import cycle, product
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.publish import publish
 from .batches import read_table, unused
+from .key_bitmap import key_bitmap, may_hold
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -139,12 +142,37 @@ def mix(docs: DataFrame, keep: Sequence[str] = ("doc_id",), weights: Sequence[in
 
 
 def with_copies(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
-    """The documents that the mix takes, with ``copies``; repeated rows are taken alike."""
+    """The documents that the mix takes, with ``copies``; repeated rows are taken alike.
+
+    One bitmap for each number of copies holds the rows that have it.  A row
+    found in a single one has that number, so only rows that collide with
+    others are shuffled and looked up by a join.
+    """
+    spark = docs.sparkSession
     key, copies = unused(docs.columns, "row_key"), unused(docs.columns, "copies")
     keyed = docs.withColumn(key, F.xxhash64(*docs.columns))
-    taken = mix(keyed.select(F.col(key).alias("row_key"), "source", "text"), ["row_key"], weights)
-    taken = publish(docs.sparkSession, taken.where("copies > 0").groupBy(F.col("row_key").alias(key)).agg(F.max("copies").alias(copies)), "mix-copies")
-    return keyed.join(taken, key).select(*docs.columns, copies)
+    mixed = mix(keyed.select(F.col(key).alias("row_key"), "source", "text"), ["row_key"], weights)
+    owed = publish(spark, mixed.groupBy(F.col("row_key").alias(key)).agg(F.max("copies").alias(copies)), "mix-copies")
+    numbers = [r[0] for r in owed.select(copies).distinct().collect()]
+    shared = spark.sparkContext.broadcast([(n, key_bitmap(owed.where(F.col(copies) == n), key)) for n in sorted(numbers)])
+
+    def look_up(clear: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(key).to_numpy()
+                found, number = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+                for n, bitmap in shared.value:
+                    held = may_hold(bitmap, keys)
+                    found += held
+                    number[held] = n
+                wanted = (found == 1) & (number > 0) if clear else found > 1
+                yield batch.append_column(copies, pa.array(number)).filter(pa.array(wanted))
+        return run
+
+    schema = keyed.withColumn(copies, F.lit(0).cast("long")).schema
+    clear, unclear = (keyed.mapInArrow(look_up(x), schema) for x in (True, False))
+    joined = unclear.drop(copies).join(owed.where(F.col(copies) > 0), key)
+    return clear.select(*docs.columns, copies).unionByName(joined.select(*docs.columns, copies))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

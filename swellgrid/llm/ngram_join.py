@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from ..plans.publish import publish
 from .batches import read_table, slices, unused, with_columns
 from .components import connected_components
+from .key_bitmap import key_bitmap, may_hold
 
 NGRAM = 5
 SIMILARITY = 0.8
 #: Share of pairs right at the threshold that the bands must bring together.
 RECALL = 0.9999
 MOST_HASHES = 128
-_FILTER_BITS = 1 << 26
 
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = 0x9E3779B97F4A7C15
@@ -213,17 +213,11 @@ def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     are shuffled; the join then keeps the wanted ones alone.
     """
     wanted = publish(docs.sparkSession, wanted, "ngram-wanted")
-    bit = F.pmod("text_key", F.lit(_FILTER_BITS)) + 1
-    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bitmap = np.zeros((_FILTER_BITS // 32768, 4096), np.uint8)
-    for r in parts:
-        bitmap[r.part - 1] = np.frombuffer(r.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(wanted, "text_key"))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("text_key").to_numpy() % _FILTER_BITS
-            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7)) & 1 == 1))
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column("text_key").to_numpy())))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
