@@ -21,13 +21,18 @@ def local_midnight(day: Column, zone: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), day.cast("timestamp_ntz")).cast("timestamp")
 
 
+def _to_micros(text: Column) -> Column:
+    """ISO text with at most six digits of a second's fraction, all that a timestamp holds."""
+    return F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
+
+
 def parse_wall_time_as_utc(text: Column) -> Column:
     """ISO text read as a UTC wall time; any offset or 'Z' is discarded.
 
     '2026-11-08T05:00+02:00' gives 2026-11-08 05:00 UTC.  Unparseable text
     gives NULL.
     """
-    wall = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)", 1)
+    wall = F.regexp_extract(_to_micros(text), r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)", 1)
     return F.try_to_timestamp(F.nullif(wall, F.lit("")))
 
 
@@ -43,7 +48,7 @@ def parse_instant(text: Column) -> Column:
     Seconds and fractions are optional; offsets may be written +HH:MM, +HHMM
     or +HH.  Unparseable text gives NULL.
     """
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in ISO_INSTANT_PATTERNS])
+    return F.coalesce(*[F.try_to_timestamp(_to_micros(text), F.lit(p)) for p in ISO_INSTANT_PATTERNS])
 
 
 def hour_start(instant: Column) -> Column:

@@ -114,5 +114,6 @@ def replace_station(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame,
             new_cols.append(F.col(c).cast(t).alias(c))
         else:
             new_cols.append(F.lit(None).cast(t).alias(c))
-    opened = accepted.select(*new_cols)
+    # A spot with several active rows closes them all and opens one.
+    opened = accepted.drop("_old_id").dropDuplicates(["spot_id", "tide_station_id", "change_time"]).select(*new_cols)
     return updated.unionByName(opened), rejected

@@ -172,9 +172,20 @@ RANGE_RULES = [
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marine, weather, spot and buoy values outside their physical ranges."""
-    raw = _raw(spark, data_dir)
-    return range_checks(raw, buoys.buoy_pivot(load_buoys(raw).rows))
+    """Marine, weather, spot, buoy and tide score values outside their possible ranges."""
+    m = SurfModel(spark, data_dir)
+    ranges = range_checks(m.raw, buoys.buoy_pivot(load_buoys(m.raw).rows))
+    return ranges.unionByName(tide_score_checks(m.scored_hours))
+
+
+def tide_score_checks(scored: DataFrame) -> DataFrame:
+    """Tide positions outside [0, 1] and tide indexes outside [0, 100]."""
+    key = F.concat_ws("|", "spot_id", F.col("observation_time").cast("string"))
+    ranges = F.array(*(
+        F.struct(F.lit(f"tide_position_index.{c}").alias("rule"), F.col(c).alias("value"), F.lit(top).alias("top"))
+        for c, top in (("tide_position", 1.0), ("tide_index", 100.0))
+    ))
+    return scored.select(key.alias("row_key"), F.inline(ranges)).where(~F.col("value").between(0, F.col("top"))).select("rule", "row_key", "value")
 
 
 def check_one_active_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,3 +336,23 @@ def check_daily_counts(
         "good_hours", "fair_hours", "poor_hours", "surf_index_min", "surf_index_avg",
         "surf_index_max",
     )
+
+
+def published_day_faults(published: DataFrame, expected: DataFrame) -> DataFrame:
+    """Lit hours that a published day lacks, and published hours without surfable light.
+
+    ``published`` has ``spot_id``, ``local_date``, ``observation_time`` and
+    ``is_surfable_light``; a day with any row there is published.
+    """
+    hours = published.select("spot_id", "observation_time").distinct()
+    days = published.select("spot_id", "local_date").distinct()
+    missing = expected.join(days, ["spot_id", "local_date"], "left_semi").join(hours, ["spot_id", "observation_time"], "left_anti")
+    unlit = published.where(~F.col("is_surfable_light"))
+    columns = ["spot_id", "local_date", "observation_time"]
+    return missing.select(*columns, F.lit("missing").alias("problem")).unionByName(unlit.select(*columns, F.lit("unlit").alias("problem")).distinct())
+
+
+def check_complete_days(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Faults of the published days: expected hours that are missing, and hours outside surfable light."""
+    m = SurfModel(spark, data_dir, as_of)
+    return published_day_faults(m.hourly_mart, m.expected_hours)

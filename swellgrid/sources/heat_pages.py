@@ -174,6 +174,11 @@ def round_links(pages: DataFrame) -> DataFrame:
     return pages.select("event_id", "fetched_at", "html").mapInPandas(_links_of, LINK_SCHEMA)
 
 
+def stripped(text: F.Column) -> F.Column:
+    """Text without white space at its ends, line breaks and no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def parse_scores(blocks: DataFrame) -> DataFrame:
     """Typed scores: heat score, wave count and the two counted waves.
 
@@ -186,12 +191,12 @@ def parse_scores(blocks: DataFrame) -> DataFrame:
     digits = F.regexp_extract(F.coalesce(F.col("waves_text"), F.lit("")), r"(\d+)", 1)
     return blocks.select(
         "*",
-        F.trim(F.col("surfer_name")).alias("_name"),
-        F.trim(F.col("score_text")).try_cast("double").alias("heat_score"),
+        stripped(F.col("surfer_name")).alias("_name"),
+        stripped(F.col("score_text")).try_cast("double").alias("heat_score"),
         F.nullif(digits, F.lit("")).try_cast("int").alias("waves_count"),
-        F.when(two, F.trim(F.get(parts, 0)).try_cast("double")).alias("best_wave_1"),
-        F.when(two, F.trim(F.get(parts, 1)).try_cast("double")).alias("best_wave_2"),
-        F.trim(F.col("heat_number")).try_cast("int").alias("heat_number_int"),
+        F.when(two, stripped(F.get(parts, 0)).try_cast("double")).alias("best_wave_1"),
+        F.when(two, stripped(F.get(parts, 1)).try_cast("double")).alias("best_wave_2"),
+        stripped(F.col("heat_number")).try_cast("int").alias("heat_number_int"),
     ).where(F.col("_name").isNotNull() & (F.length("_name") > 0))
 
 
@@ -217,7 +222,7 @@ def round_entries(links: DataFrame) -> DataFrame:
     )
     return zipped.select(
         "event_id", "fetched_at", "link_position", "idx",
-        F.trim(F.col("r.id")).alias("round_id"),
+        stripped(F.col("r.id")).alias("round_id"),
         F.col("r.name").alias("round_name"),
-        F.trim(F.col("r.number")).try_cast("int").alias("round_number"),
+        stripped(F.col("r.number")).try_cast("int").alias("round_number"),
     ).where(F.col("round_id").isNotNull())

@@ -118,6 +118,26 @@ def _rule(provider: str, j: Column) -> tuple[Column, Column, Column]:
     raise ValueError(f"unknown provider {provider!r}")
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, of any size.
+
+    The text is put in the place of a value, once in an object and once in an
+    array inside it.  No text that ends its own value early, or goes on after
+    it, fits both.  The parser skips the value, so none of it is copied.
+    """
+    options = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def parses(before: str, after: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "_skipped INT, _corrupt STRING", options)["_corrupt"].isNull()
+
+    return text.isNotNull() & parses('{"value":', "}") & parses('{"value":[', "]}")
+
+
+def has_root(text: Column, provider: Column) -> Column:
+    """Whether the outermost value is what the provider sends: an array for catalogs, else an object."""
+    return F.when(provider == "station_catalog", text.rlike(r"^\s*\[")).otherwise(text.rlike(r"^\s*\{"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Spread payload rows over all cores before parsing.
 
@@ -138,10 +158,11 @@ def parse_once(rows: DataFrame, schema: str) -> DataFrame:
     """
     parsed = F.struct(
         F.from_json(F.col("payload"), schema).alias("j"),
-        F.try_parse_json("payload").isNotNull().alias("_valid"),
+        is_json(F.col("payload")).alias("_valid"),
+        has_root(F.col("payload"), F.col("provider")).alias("_rooted"),
     )
     return rows.select(*PROVENANCE, F.explode(F.array(parsed)).alias("_p")).select(
-        *PROVENANCE, F.col("_p.j").alias("j"), F.col("_p._valid").alias("_valid")
+        *PROVENANCE, F.col("_p.j").alias("j"), F.col("_p._valid").alias("_valid"), F.col("_p._rooted").alias("_rooted")
     )
 
 
@@ -157,7 +178,7 @@ def validate(batch: DataFrame, provider: str, spread_rows: bool = True) -> DataF
     present, lengths, n = _rule(provider, F.col("j"))
     reason = (
         F.when(~F.col("_valid"), F.lit("invalid_json"))
-        .when(~F.coalesce(present, F.lit(False)), F.lit("missing_field"))
+        .when(~(F.col("_rooted") & F.coalesce(present, F.lit(False))), F.lit("missing_field"))
         .when(~F.coalesce(lengths, F.lit(False)), F.lit("length_mismatch"))
     )
     return (
@@ -166,7 +187,7 @@ def validate(batch: DataFrame, provider: str, spread_rows: bool = True) -> DataF
             "rows_submitted",
             F.when(F.col("reason").isNull(), F.coalesce(n, F.lit(0)).cast("long")).otherwise(F.lit(0).cast("long")),
         )
-        .drop("_valid")
+        .drop("_valid", "_rooted")
     )
 
 

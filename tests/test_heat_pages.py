@@ -7,6 +7,8 @@ without a name.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from swellgrid.plans.heats import extract_heat_results, round_lookup_of
 from swellgrid.sources import heat_pages as hp
 
@@ -76,3 +78,8 @@ def test_unknown_spot_fails_the_event(spark):
     load = extract_heat_results(_pages(spark, "Nowhere"), _spots(spark))
     assert load.results.count() == 0
     assert [r["event_id"] for r in load.unknown_events.collect()] == ["e1"]
+
+
+def test_names_lose_all_white_space_around_them(spark):
+    df = spark.createDataFrame([("\n  Ana Made-Up\u00a0\n",), ("\n\t",)], "x STRING")
+    assert [r[0] for r in df.select(hp.stripped(F.col("x"))).collect()] == ["Ana Made-Up", ""]

@@ -77,3 +77,12 @@ def test_add_validity_columns_is_rerunnable(spark):
     assert once.first()["is_active"] is True and once.first()["valid_from"] is None
     twice = merge.add_validity_columns(once)
     assert twice.columns == once.columns and twice.collect() == once.collect()
+
+
+def test_a_spot_with_two_active_stations_gets_one_new_one(spark):
+    registry = spark.createDataFrame([("a", 1, True, None, None), ("b", 1, True, None, None)],
+                                     "tide_station_id STRING, spot_id LONG, is_active BOOLEAN, valid_from TIMESTAMP, valid_to TIMESTAMP")
+    changes = spark.createDataFrame([(1, "c")], "spot_id LONG, tide_station_id STRING").selectExpr("*", "TIMESTAMP '2026-11-10 12:00:00' AS change_time")
+    updated, rejected = merge.replace_station(registry, changes)
+    assert sorted((r.tide_station_id, r.is_active) for r in updated.collect()) == [("a", False), ("b", False), ("c", True)]
+    assert rejected.count() == 0

@@ -6,7 +6,11 @@ The payload texts below are made up for the tests.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from swellgrid.plans import ingest
 from swellgrid.plans.ingest import load_failure_report_of
+from swellgrid.session import prepare_session
 from swellgrid.sources import payloads
 
 SCHEMA = "landing_file STRING, provider STRING, item_key STRING, fetched_at TIMESTAMP, payload STRING"
@@ -82,3 +86,38 @@ def test_daylight_without_days_fails_and_failure_report(spark):
     report = {(r["item_key"]): (r["status"], r["rows_submitted"], r["reason"]) for r in load_failure_report_of(batch).collect()}
     # Only the latest payload of item 1 counts.
     assert report == {"1": ("ok", 1, None), "2": ("failed", 0, "missing_field")}
+
+
+def test_json_must_be_one_value(spark):
+    good = ['{"a": [1, {"b": null}]}', " [] ", '"x"', '{"a": "]}"}']
+    bad = ['{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1', '{"a": 1}, "k": 2', "1, 2", "1]", "1]} x", "1} x", "", None, "{'a': 1}"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "i INT, x STRING")
+    got = {r[0] for r in df.where(payloads.is_json(F.col("x"))).select("i").collect()}
+    assert got == set(range(len(good)))
+
+
+def test_a_very_large_payload_is_read(spark):
+    text = F.concat(F.lit('{"latitude": 1.0, "note": ['), F.array_join(F.array_repeat(F.lit('"' + "x" * 999 + '"'), 170_000), ","), F.lit("]}"))
+    df = spark.range(1).select(text.alias("x"))
+    assert df.select(payloads.is_json(F.col("x")), F.length("x") > 170_000_000).first() == (True, True)
+
+
+def test_a_catalog_must_be_an_array(spark):
+    station = json.dumps({"id": "s/1", "name": "made up"})
+    batch = _batch(spark, [("c/1.json", "station_catalog", "1", T, station), ("c/2.json", "station_catalog", "2", T, f"[{station}]")])
+    report = {r["item_key"]: (r["status"], r["rows_submitted"]) for r in load_failure_report_of(batch).collect()}
+    assert report == {"1": ("failed", 0), "2": ("ok", 1)}
+
+
+def test_written_load_lists_items_with_unreadable_rows(spark):
+    prepare_session(spark)
+    batch = _batch(spark, [
+        ("w/1.json", "weather", "1", T, _weather(["2026-11-08T00:00:00.123456789", "soon"], temperature_2m=[10.0, 11.0])),
+        ("w/2.json", "weather", "two", T, _weather(["2026-11-08T00:00"], temperature_2m=[10.0])),
+        ("w/3.json", "weather", "3", T, "{"),
+    ])
+    decoded = payloads.decode_hourly(batch, "weather")
+    target = decoded.rows.limit(0).withColumn("ingested_at", F.col("fetched_at")).drop(*payloads.PROVENANCE)
+    written = ingest.write_load(spark, ingest._merge_latest(target, decoded, ["spot_id", "observation_time"]), "test-weather")
+    assert [(r["spot_id"], r["observation_time"]) for r in written.table.collect()] == [(1, dt.datetime(2026, 11, 8, 0, 0, 0, 123456))]
+    assert {(r["item_key"], r["reason"]) for r in written.quarantine.collect()} == {("1", "unreadable_key"), ("two", "unreadable_key"), ("3", "invalid_json")}
