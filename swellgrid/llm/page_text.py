@@ -230,7 +230,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
             texts = [None if page is None else render(parse(page)) for page in batch.column(html).to_pylist()]
             yield with_columns(batch, keep, text=pa.array(texts, pa.string()))
 
-    return pages.select(*keep, html).mapInArrow(extract, pages.select(*keep, F.lit("").alias("text")).schema)
+    return pages.select(*keep, html).mapInArrow(extract, pages.select(*keep, F.lit(None).cast("string").alias("text")).schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
