@@ -94,9 +94,15 @@ def refresh_registry(raw: RawTables) -> tuple[DataFrame, DataFrame]:
 
 
 def refresh_station_registry(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """The whole registry after assigning stations to spots without an active one."""
-    registry, _failed = refresh_registry(_raw(spark, data_dir))
-    return publish(spark, registry, "tide_stations") if write else registry
+    """The whole registry after assigning stations to spots without an active one.
+
+    Spots without a licensed candidate are written beside it.
+    """
+    registry, failed = refresh_registry(_raw(spark, data_dir))
+    if not write:
+        return registry
+    publish(spark, failed, "tide_stations-failed")
+    return publish(spark, registry, "tide_stations")
 
 
 def replace_retired_station(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,9 +134,16 @@ def ingest_buoy_export(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
     write: bool = True,
 ) -> DataFrame:
-    """Configured, windowed and deduplicated buoy rows with their spot."""
-    rows = load_buoys(_raw(spark, data_dir), start, end).rows
-    return publish(spark, rows, "buoy_rows") if write else rows
+    """Configured, windowed and deduplicated buoy rows with their spot.
+
+    Readings with unreadable times and platforms of unknown spots are written beside them.
+    """
+    load = load_buoys(_raw(spark, data_dir), start, end)
+    if not write:
+        return load.rows
+    publish(spark, load.quarantine, "buoy_rows-quarantine")
+    publish(spark, load.unknown_platforms, "buoy_rows-unknown-platforms")
+    return publish(spark, load.rows, "buoy_rows")
 
 
 def buoy_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,19 @@ class BuoyLoad:
     unknown_platforms: DataFrame
 
 
+def configured_readings(readings: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Readings of the codes that a platform is configured for, typed, with the spot and the file order.
+
+    ``platforms`` has the resolved ``spot_id``.  A time that can't be parsed
+    is NULL beside its text; NaN values become NULL.
+    """
+    ordered = readings if "_row" in readings.columns else with_file_order(readings)
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return ordered.join(platforms.select("platform_id", "spot_id", "variables"), "platform_id").where(
+        F.array_contains("variables", F.col("variable"))
+    ).withColumns({"observation_time": parse_instant(F.col("time")), "value": value}).select(*BUOY_ROW_COLUMNS, "time", "_file", "_row")
+
+
 def ingest_buoy_export(
     readings: DataFrame,
     platforms: DataFrame,
@@ -78,7 +91,6 @@ def ingest_buoy_export(
     start: str | None = None,
     end: str | None = None,
     target: DataFrame | None = None,
-    keep_order: bool = False,
 ) -> BuoyLoad:
     """Configured, windowed, deduplicated and typed buoy rows.
 
@@ -86,18 +98,12 @@ def ingest_buoy_export(
     quarantine.  A platform whose spot name matches no spot fails as a
     whole.  NaN values become NULL.  One row per (platform, time, code):
     the later export row in file order wins, and the winners are upserted
-    into ``target`` (empty by default).  With ``keep_order`` the batch
-    winners are returned with their ``_order`` key instead, for merging
-    across stream micro-batches.
+    into ``target`` (empty by default).
     """
     plat = resolve_names(platforms.withColumnRenamed("spot_name", "name"), spots)
     unknown = plat.where(~F.col("matched")).select("platform_id", F.col("name").alias("spot_name"))
     known = plat.where(F.col("matched")).select("platform_id", "spot_id", "variables")
-    with_order = readings if "_row" in readings.columns else with_file_order(readings)
-    typed = with_order.withColumn("observation_time", parse_instant(F.col("time")))
-    configured = typed.join(known, "platform_id", "inner").where(
-        F.array_contains(F.col("variables"), F.col("variable"))
-    )
+    configured = configured_readings(readings, known)
     quarantine = configured.where(F.col("observation_time").isNull()).select(
         "platform_id", "time", "variable", F.lit("unparseable_time").alias("reason")
     )
@@ -106,15 +112,9 @@ def ingest_buoy_export(
         kept = kept.where(F.col("observation_time") >= F.lit(start).cast("timestamp"))
     if end is not None:
         kept = kept.where(F.col("observation_time") < F.lit(end).cast("timestamp"))
-    batch = kept.withColumn(
-        "value", F.when(F.isnan(F.col("value")), F.lit(None).cast("double")).otherwise(F.col("value"))
-    ).select(*BUOY_ROW_COLUMNS, "_file", "_row")
+    batch = kept.select(*BUOY_ROW_COLUMNS, "_file", "_row")
     key = ["platform_id", "observation_time", "variable"]
     order = F.struct("_file", "_row")
-    if keep_order:
-        ordered = batch.withColumn("_order", order).drop("_file", "_row")
-        rows = merge.pick_per_key(ordered, key, F.col("_order"))
-        return BuoyLoad(rows.select(*BUOY_ROW_COLUMNS, "_order"), quarantine, unknown)
     if target is None:
         target = merge.empty_like(readings.sparkSession, BUOY_ROWS)
     rows = merge.upsert_latest(target, batch, key, order)

@@ -1,9 +1,9 @@
-"""Buoy export rows as a stream, maintaining the wide buoy table.
+"""Buoy export rows as a stream, read as the wide buoy table.
 
-Each micro-batch is filtered, typed and deduplicated like the batch load
-and upserted into the long buoy rows (later export row wins, by file and
-row position).  Only the pivot groups the batch touched are recomputed
-from the long rows, so a late reading updates its group in place.
+The stream filters and types readings and appends them, with their place in
+the export, to a table of files.  The table is deduplicated and pivoted when it
+is read, so late readings, corrected positions and the order of arrival make
+no difference, and nothing written is ever rewritten.
 """
 
 from __future__ import annotations
@@ -14,55 +14,24 @@ from pyspark.sql import functions as F
 from ..operators import merge
 from ..session import new_output_dir, prepare_session
 from ..sources import buoys
-from ..sources.schemas import BUOY_READINGS
 from ..sources.tables import RawTables, read_stream
-from .sink import VersionedTable, run_available
+from .sink import run_available
 
 ROW_KEY = ["platform_id", "observation_time", "variable"]
-ROWS_STATE = buoys.BUOY_ROWS + ", _order STRUCT<_file: STRING, _row: BIGINT>"
-PIVOT_STATE = (
-    "spot_id BIGINT, platform_id STRING, observation_time TIMESTAMP, latitude DOUBLE, "
-    "longitude DOUBLE, "
-    + ", ".join(f"{c} DOUBLE" for c in buoys.PIVOT_CODES.values())
-    + ", variable_count BIGINT"
-)
-
-
-def merge_buoy_batch(
-    rows: VersionedTable, pivot: VersionedTable, batch: DataFrame, batch_id: int,
-    platforms: DataFrame, spots: DataFrame, quarantine: str,
-) -> None:
-    if pivot.committed(batch_id):
-        return
-    load = buoys.ingest_buoy_export(batch, platforms, spots, keep_order=True)
-    load.quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-    current = rows.current()
-    cols = current.columns
-    if not rows.committed(batch_id):
-        merged = merge.pick_per_key(
-            current.unionByName(load.rows.select(*cols)), ROW_KEY, F.col("_order")
-        )
-        rows.commit(merged.select(*cols), batch_id)
-    all_rows = rows.current().drop("_order")
-    touched = load.rows.select(*buoys.PIVOT_KEYS).distinct()
-    fresh = buoys.buoy_pivot(all_rows.join(touched, buoys.PIVOT_KEYS, "left_semi"))
-    kept = pivot.current().join(touched, buoys.PIVOT_KEYS, "left_anti")
-    pivot.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id)
 
 
 def buoy_stream_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the buoy export into the wide buoy table; return the final table."""
+    """Stream the buoy export into a table of readings; return its wide form.
+
+    Called again with the same ``out_dir``, it takes up only new files.
+    Readings whose time can't be parsed stay in the table with a NULL time.
+    """
     prepare_session(spark)
     raw = RawTables(spark, data_dir)
     out = out_dir or new_output_dir(spark, "buoy_stream")
-    rows = VersionedTable(spark, f"{out}/rows", ROWS_STATE)
-    pivot = VersionedTable(spark, f"{out}/pivot", PIVOT_STATE)
-    source = (
-        buoys.with_file_order(read_stream(spark, data_dir, "buoy_readings", 1))
-    )
-    platforms, spots = raw.buoy_platforms, raw.surf_spots
-    writer = source.writeStream.foreachBatch(
-        lambda df, bid: merge_buoy_batch(rows, pivot, df, bid, platforms, spots, f"{out}/quarantine")
-    )
-    run_available(writer, f"{out}/checkpoint")
-    return pivot.current()
+    platforms = buoys.resolve_names(raw.buoy_platforms.withColumnRenamed("spot_name", "name"), raw.surf_spots).where("matched")
+    source = buoys.with_file_order(read_stream(spark, data_dir, "buoy_readings", 1))
+    readings = buoys.configured_readings(source, platforms)
+    run_available(readings.writeStream.format("parquet").option("path", f"{out}/readings"), f"{out}/checkpoint")
+    written = spark.read.schema(readings.schema).parquet(f"{out}/readings").where("observation_time IS NOT NULL")
+    return buoys.buoy_pivot(merge.pick_per_key(written, ROW_KEY, F.struct("_file", "_row")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ class VersionedTable:
             return self.spark.read.schema("batch_id BIGINT, path STRING").parquet(
                 f"{self.root}/{COMMITS}"
             )
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self, batch_id: int) -> bool:

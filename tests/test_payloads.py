@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swellgrid.plans import ingest
 from swellgrid.plans.ingest import load_failure_report_of
-from swellgrid.session import prepare_session
+from swellgrid.session import new_output_dir, prepare_session
 from swellgrid.sources import payloads
 
 SCHEMA = "landing_file STRING, provider STRING, item_key STRING, fetched_at TIMESTAMP, payload STRING"
@@ -97,9 +97,12 @@ def test_json_must_be_one_value(spark):
 
 
 def test_a_very_large_payload_is_read(spark):
-    text = F.concat(F.lit('{"latitude": 1.0, "note": ['), F.array_join(F.array_repeat(F.lit('"' + "x" * 999 + '"'), 170_000), ","), F.lit("]}"))
-    df = spark.range(1).select(text.alias("x"))
-    assert df.select(payloads.is_json(F.col("x")), F.length("x") > 170_000_000).first() == (True, True)
+    part = F.repeat(F.when(F.col("id") == 0, F.lit('"' + "x" * 997 + '", ')), 135_000)
+    text = spark.range(1).select(F.concat(F.lit('{"note": ['), part, F.lit('""]}')).alias("x"))
+    folder = new_output_dir(spark, "test-large")
+    text.write.parquet(folder)
+    written = spark.read.parquet(folder)
+    assert written.where(F.octet_length("x") > 134_000_000).select(payloads.is_json(F.col("x"))).first()[0]
 
 
 def test_a_catalog_must_be_an_array(spark):

@@ -2,8 +2,12 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from swellgrid.operators import tides
-from swellgrid.sources.tables import read_raw
+from swellgrid.plans import registry
+from swellgrid.sources.tables import read_raw, table_path
+from swellgrid.streaming.buoy_stream import buoy_stream_pivot
 from swellgrid.streaming.tide_stream import tide_samples_stream_hourly
 
 
@@ -21,3 +25,20 @@ def test_tide_stream_equals_batch_and_restarts(spark, sf0001):
     assert sorted(first.select(cols).collect()) == sorted(want.collect())
     again = tide_samples_stream_hourly(spark, landing, out_dir=out)
     assert sorted(again.select(cols).collect()) == sorted(want.collect())
+
+
+def test_buoy_stream_equals_batch_with_moved_and_missing_positions(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("buoy_platforms", "surf_spots"):
+        read_raw(spark, odd_dir, name).write.parquet(table_path(landing, name))
+    readings = read_raw(spark, odd_dir, "buoy_readings")
+    path = table_path(landing, "buoy_readings")
+    readings.repartition(3, "time").write.parquet(path)
+    out = f"{landing}/out"
+    first = buoy_stream_pivot(spark, landing, out)
+    assert sorted(map(str, first.collect())) == sorted(map(str, registry.buoy_pivot(spark, landing).collect()))
+    # A later export moves some readings.
+    readings.where("latitude IS NOT NULL").limit(50).withColumn("latitude", F.col("latitude") + 1).coalesce(1).write.mode("append").parquet(path)
+    again = buoy_stream_pivot(spark, landing, out)
+    assert sorted(map(str, again.collect())) == sorted(map(str, registry.buoy_pivot(spark, landing).collect()))
+    assert again.where("latitude IS NULL").count() > 0
