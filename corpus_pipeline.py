@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swellgrid.llm import decontamination, language, mixing, ngram_join, personal_data
-from swellgrid.llm.batches import read_table, unused
+from swellgrid.llm.batches import keep_batches_small, read_table, unused
 from swellgrid.plans.publish import publish
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: no letters, or a prediction likelier wrong than right."""
+    keep_batches_small(spark)
     model = language.fit_sample(docs, ~language.held_out())
     names = tuple(unused(docs.columns, name) for name in ("lang_pred", "score", "rejected"))
     return language.identify(docs, model, docs.columns, names=names).where(~F.col(names[-1])).select(*docs.columns)

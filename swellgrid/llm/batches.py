@@ -15,7 +15,14 @@ from ..sources.tables import table_path
 SLICE_BYTES = 8 << 20
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Let Arrow batches hold a few MB of text, so that Python workers fit beside an executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of the data folder."""
+    keep_batches_small(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
