@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions import angles, curves
 from ..sources.schemas import THRESHOLD_COLUMNS
-from . import tides
 
 # Parameters published with every scored hour, in order.
 PARAMETER_COLUMNS = [
@@ -43,6 +42,12 @@ SCORE_COLUMNS = [
     "last_reliable_tide_observation_time",
 ]
 
+# Columns that depend on a spot's tides at other hours.
+TIDE_HISTORY_COLUMNS = [
+    "prev_turning_time", "prev_turning_level", "next_turning_time", "next_turning_level",
+    "last_reliable_tide_observation_time",
+]
+
 WIND_DIRECTION_DEFAULT = 40.0
 SWELL_DIRECTION_DEFAULT = 0.0
 
@@ -107,18 +112,13 @@ def with_swell_scores(df: DataFrame) -> DataFrame:
     )
 
 
-def with_tide_scores(df: DataFrame, turns: DataFrame) -> DataFrame:
-    """As-of turning bounds, tide position and tide index.
-
-    ``turns`` comes from :func:`tides.turning_points` over the spot's station
-    rows at its aligned hours.
-    """
+def with_tide_scores(df: DataFrame) -> DataFrame:
+    """Tide position and tide index of hours that carry their turning bounds."""
     p = curves.threshold_columns()
-    bounded = tides.with_tide_bounds(df, turns)
     position = curves.tide_position(
         F.col("water_level_m"), F.col("prev_turning_level"), F.col("next_turning_level")
     )
-    return bounded.withColumn("tide_position", position).withColumn(
+    return df.withColumn("tide_position", position).withColumn(
         "tide_index", curves.tide_index(F.col("tide_position"), p)
     )
 
@@ -130,6 +130,11 @@ def with_surf_index(df: DataFrame) -> DataFrame:
     )
 
 
+def with_scores(df: DataFrame) -> DataFrame:
+    """All scores of hours that carry parameters, geometry and turning bounds."""
+    return with_surf_index(with_tide_scores(with_swell_scores(with_wind_scores(with_direction_scores(df)))))
+
+
 def with_last_reliable_tide(df: DataFrame) -> DataFrame:
     """Latest hour of the spot, over all history, whose tide index is known."""
     from pyspark.sql import Window

@@ -58,7 +58,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     )
 
     model = SurfModel(spark, data_dir, as_of, raw=merged)
-    written["scored_hours"] = _write(model.scored_hours, f"{run}/scored_hours.parquet")
+    written["scored_hours"] = _write(model.week_scored_hours, f"{run}/scored_hours.parquet")
     scored = spark.read.parquet(written["scored_hours"])
     hourly = hourly_mart(scored, complete_days(model.expected_hours, scored, as_of))
     written["fct_surf_hourly"] = _write(hourly, f"{run}/fct_surf_hourly.parquet")

@@ -37,6 +37,8 @@ REQUIRED_SCORES = [
     "size_index", "swell_index", "tide_position", "tide_index", "surf_index",
 ]
 
+HOUR_KEY = ["spot_id", "observation_time"]
+
 SCORED_HOUR_COLUMNS = cond.CONDITION_COLUMNS + scoring.PARAMETER_COLUMNS + scoring.SCORE_COLUMNS
 
 
@@ -45,6 +47,13 @@ def as_of_instant(as_of: str | dt.date) -> F.Column:
     return F.lit(str(as_of)).cast("date").cast("timestamp")
 
 
+def in_publish_week(df: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Rows of the seven days from ``as_of``."""
+    start = as_of_instant(as_of)
+    time = F.col("observation_time")
+    return df.where((time >= start) & (time < start + F.expr("INTERVAL 7 DAYS")))
+
+
 class SurfModel:
     """Lazy DataFrames of the surf model over one data folder."""
 
@@ -142,30 +151,48 @@ class SurfModel:
 
     @cached_property
     def scored_hours(self) -> DataFrame:
-        """Every conditions hour of a spot with parameters, with all scores.
+        """Every conditions hour of a spot with parameters, with all scores."""
+        df = tides.with_tide_bounds(self.parametrised, self.turning_points)
+        return scoring.with_last_reliable_tide(scoring.with_scores(df)).select(*SCORED_HOUR_COLUMNS)
+
+    @cached_property
+    def week_tide_history(self) -> DataFrame:
+        """What the hours of the publish week take from the tides of all history.
 
-        Turning points and the last reliable tide hour see the whole history;
-        no publish filter has been applied yet.
+        Turning points before and after an hour, and the spot's last hour with
+        a tide score, may lie outside the week.  Only times, levels and tide
+        scores are read for them; one row per spot and hour.
         """
-        df = scoring.with_direction_scores(self.parametrised)
-        df = scoring.with_wind_scores(df)
-        df = scoring.with_swell_scores(df)
-        df = scoring.with_tide_scores(df, self.turning_points)
-        df = scoring.with_surf_index(df)
-        df = scoring.with_last_reliable_tide(df)
-        return df.select(*SCORED_HOUR_COLUMNS)
+        hours = cond.with_tides(self.aligned.select(*HOUR_KEY), self.station_tides_written)
+        hours = scoring.attach_parameters(hours, self.raw.spot_thresholds, self.profiles)
+        hours = scoring.with_tide_scores(tides.with_tide_bounds(hours, self.turning_points))
+        week = in_publish_week(scoring.with_last_reliable_tide(hours), self.as_of)
+        return week.select(*HOUR_KEY, *scoring.TIDE_HISTORY_COLUMNS).distinct()
+
+    @cached_property
+    def week_scored_hours(self) -> DataFrame:
+        """The rows of :attr:`scored_hours` in the publish week; only these are scored."""
+        weather, marine, station_tides = (
+            in_publish_week(df, self.as_of) for df in (self.weather, self.marine, self.station_tides_written)
+        )
+        df = cond.surf_conditions(
+            self.geometry, weather, marine, station_tides, self.raw.daylight_days, keep_geometry=True
+        )
+        df = scoring.attach_parameters(df, self.raw.spot_thresholds, self.profiles)
+        df = df.join(self.week_tide_history, HOUR_KEY, "left")
+        return scoring.with_scores(df).select(*SCORED_HOUR_COLUMNS)
 
     @cached_property
-    def scored_hours_written(self) -> DataFrame:
-        """Scored hours written once as a table in the session's checkpoint folder.
+    def week_scored_hours_written(self) -> DataFrame:
+        """The week's scored hours written once in the session's checkpoint folder.
 
-        The gate and the published table both read every scored hour; writing
-        them once computes the model a single time and cuts the lineage, so a
-        lost executor re-reads the written files instead of the raw feeds.
+        The gate and the published table both read them; writing them once
+        computes the model a single time and cuts the lineage, so a lost
+        executor re-reads the written files instead of the raw feeds.
         """
         from .publish import publish
 
-        return publish(self.spark, self.scored_hours, "scored_hours")
+        return publish(self.spark, self.week_scored_hours, "scored_hours")
 
     # -- gate and marts -----------------------------------------------------
     @cached_property
@@ -174,11 +201,11 @@ class SurfModel:
 
     @cached_property
     def complete_days(self) -> DataFrame:
-        return complete_days(self.expected_hours, self.scored_hours_written, self.as_of)
+        return complete_days(self.expected_hours, self.week_scored_hours_written, self.as_of)
 
     @cached_property
     def hourly_mart(self) -> DataFrame:
-        return hourly_mart(self.scored_hours_written, self.complete_days)
+        return hourly_mart(self.week_scored_hours_written, self.complete_days)
 
     @cached_property
     def daily_mart(self) -> DataFrame:
