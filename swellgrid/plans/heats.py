@@ -28,12 +28,12 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
 
-def round_lookup_of(pages: DataFrame) -> DataFrame:
+def round_lookup_of(parsed: DataFrame) -> DataFrame:
     """Round id -> name and number per event; the last contribution wins.
 
     Pages are taken in fetch order and links in page order.
     """
-    entries = hp.round_entries(hp.round_links(pages))
+    entries = hp.round_entries(hp.round_links(parsed))
     return merge.pick_per_key(
         entries.select(
             "event_id", "round_id", "round_name", "round_number",
@@ -47,13 +47,13 @@ def round_lookup_of(pages: DataFrame) -> DataFrame:
 
 def round_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's round ids with their names and numbers."""
-    return round_lookup_of(hp.distinct_pages(_raw(spark, data_dir).heat_pages))
+    return round_lookup_of(hp.distinct_pages(hp.parsed_pages(_raw(spark, data_dir).heat_pages)))
 
 
 def parse_heat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers parsed from every named athlete block of every page."""
-    pages = hp.distinct_pages(_raw(spark, data_dir).heat_pages)
-    return hp.parse_scores(hp.athlete_blocks(pages)).select(
+    parsed = hp.distinct_pages(hp.parsed_pages(_raw(spark, data_dir).heat_pages))
+    return hp.parse_scores(hp.athlete_blocks(parsed)).select(
         "event_id", "fetched_at", F.col("heat_number_int").alias("heat_number"), "position",
         "surfer_id", "heat_score", "waves_count", "best_wave_1", "best_wave_2",
     )
@@ -65,76 +65,61 @@ class HeatLoad:
     unknown_events: DataFrame
 
 
-def extract_heat_results(
-    pages: DataFrame, spots: DataFrame, target: DataFrame | None = None, keep_order: bool = False
-) -> HeatLoad:
-    """Heat results of the pages, merged into ``target`` by event, heat and surfer.
+def extract_heat_results(parsed: DataFrame, spots: DataFrame) -> HeatLoad:
+    """Heat results of parsed pages by event, heat and surfer.
 
     The round name is looked up from the page's own round links.  Events
     whose spot name matches no spot fail whole and are reported.  Per key,
     the latest fetched page wins, then the later position in the page.
-    With ``keep_order`` the winners keep their ``_order`` key and no target
-    is merged, for merging across stream micro-batches.
+    ``parsed`` is used more than once, so it should be a written table.
     """
-    pages = hp.distinct_pages(pages)
-    resolved = buoys.resolve_names(
-        pages.select("event_id", "fetched_at", F.col("spot_name").alias("name")), spots
-    )
-    unknown = resolved.where(~F.col("matched")).select("event_id", F.col("name").alias("spot_name")).distinct()
-    known_pages = pages.join(
-        resolved.where("matched").select("event_id", "fetched_at", "spot_id"),
-        ["event_id", "fetched_at"],
-        "inner",
-    )
-    blocks = hp.parse_scores(hp.athlete_blocks(known_pages))
+    parsed = hp.distinct_pages(parsed)
+    names = parsed.select("event_id", F.col("spot_name").alias("name")).distinct()
+    resolved = buoys.resolve_names(names, spots)
+    unknown = resolved.where(~F.col("matched")).select("event_id", F.col("name").alias("spot_name"))
+    known = resolved.where("matched").select("event_id", F.col("name").alias("spot_name"), "spot_id")
+    blocks = hp.parse_scores(hp.athlete_blocks(parsed)).join(known, ["event_id", "spot_name"], "inner")
     page_rounds = merge.pick_per_key(
-        hp.round_entries(hp.round_links(known_pages)).select(
+        hp.round_entries(hp.round_links(parsed)).select(
             "event_id", "fetched_at", "round_id", "round_name",
             F.struct("link_position", "idx").alias("_order"),
         ),
         ["event_id", "fetched_at", "round_id"],
         F.col("_order"),
     ).select("event_id", "fetched_at", "round_id", "round_name")
-    meta = known_pages.select("event_id", "fetched_at", "event_name", "tour", "spot_id")
-    rows = (
-        blocks.join(page_rounds, ["event_id", "fetched_at", "round_id"], "left")
-        .join(meta, ["event_id", "fetched_at"], "inner")
-        .select(
-            "event_id",
-            F.col("heat_number_int").alias("heat_number"),
-            "surfer_id",
-            "event_name",
-            F.lit(None).cast("date").alias("event_date"),
-            "spot_id",
-            "tour",
-            F.col("round_name").alias("round"),
-            F.col("_name").alias("surfer_name"),
-            "surfer_country",
-            "heat_score",
-            "waves_count",
-            "best_wave_1",
-            "best_wave_2",
-            F.struct("fetched_at", "position").alias("_order"),
-        )
+    rows = blocks.join(page_rounds, ["event_id", "fetched_at", "round_id"], "left").select(
+        "event_id",
+        F.col("heat_number_int").alias("heat_number"),
+        "surfer_id",
+        "event_name",
+        F.lit(None).cast("date").alias("event_date"),
+        "spot_id",
+        "tour",
+        F.col("round_name").alias("round"),
+        F.col("_name").alias("surfer_name"),
+        "surfer_country",
+        "heat_score",
+        "waves_count",
+        "best_wave_1",
+        "best_wave_2",
+        F.struct("fetched_at", "position").alias("_order"),
     )
-    if keep_order:
-        winners = merge.pick_per_key(rows, HEAT_KEY, F.col("_order"))
-        return HeatLoad(winners.select(*HEAT_RESULT_COLUMNS, "_order"), unknown)
-    if target is None:
-        target = merge.empty_like(pages.sparkSession, HEAT_RESULTS)
-    results = merge.upsert_latest(target, rows, HEAT_KEY, F.col("_order"))
-    return HeatLoad(results, unknown)
+    return HeatLoad(merge.pick_per_key(rows, HEAT_KEY, F.col("_order")).select(*HEAT_RESULT_COLUMNS), unknown)
 
 
-HEAT_RESULTS = (
-    "event_id STRING, heat_number INT, surfer_id STRING, event_name STRING, event_date DATE, "
-    "spot_id BIGINT, tour STRING, round STRING, surfer_name STRING, surfer_country STRING, "
-    "heat_score DOUBLE, waves_count INT, best_wave_1 DOUBLE, best_wave_2 DOUBLE"
-)
+def load_heats(raw: RawTables) -> HeatLoad:
+    """Heat results and unknown events of all pages; each page is parsed once and written."""
+    parsed = publish(raw.spark, hp.parsed_pages(raw.heat_pages), "heat_pages-parsed")
+    return extract_heat_results(parsed, raw.surf_spots)
 
 
 def ingest_heat_results(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """Heat results extracted from results pages, latest page per key."""
-    raw = _raw(spark, data_dir)
-    results = extract_heat_results(raw.heat_pages, raw.surf_spots).results
-    return publish(spark, results, "heat_results") if write else results
+    """Heat results extracted from results pages, latest page per key.
+
+    Events of unknown spots are written beside them.
+    """
+    load = load_heats(_raw(spark, data_dir))
+    if not write:
+        return load.results
+    publish(spark, load.unknown_events, "heat_results-unknown-events")
+    return publish(spark, load.results, "heat_results")

@@ -53,7 +53,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     )
     written["buoy_rows"] = _write(registry.load_buoys(merged).rows, f"{run}/buoy_rows.parquet")
     written["heat_results"] = _write(
-        heats.extract_heat_results(merged.heat_pages, merged.surf_spots).results,
+        heats.load_heats(merged).results,
         f"{run}/heat_results.parquet",
     )
 

@@ -48,13 +48,17 @@ VOID_TAGS = {
     "track", "wbr",
 }
 
-BLOCK_SCHEMA = (
-    "event_id STRING, fetched_at TIMESTAMP, position INT, round_id STRING, heat_number STRING, "
-    "surfer_id STRING, surfer_name STRING, surfer_country STRING, score_text STRING, "
-    "waves_text STRING, counted_text STRING"
+BLOCK = (
+    "STRUCT<round_id: STRING, heat_number: STRING, surfer_id: STRING, surfer_name: STRING, "
+    "surfer_country: STRING, score_text: STRING, waves_text: STRING, counted_text: STRING>"
 )
 
-LINK_SCHEMA = "event_id STRING, fetched_at TIMESTAMP, link_position INT, gtm STRING"
+PAGE_COLUMNS = ["event_id", "fetched_at", "event_name", "tour", "spot_name"]
+
+PARSED_PAGE = (
+    "event_id STRING, fetched_at TIMESTAMP, event_name STRING, tour STRING, spot_name STRING, "
+    f"blocks ARRAY<{BLOCK}>, links ARRAY<STRING>"
+)
 
 
 class ResultsPageParser(HTMLParser):
@@ -141,37 +145,32 @@ def _parse(html: str) -> ResultsPageParser:
     return p
 
 
-def _blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
-        for event_id, fetched_at, html in zip(pdf["event_id"], pdf["fetched_at"], pdf["html"]):
-            for i, b in enumerate(_parse(html).blocks):
-                rows.append({"event_id": event_id, "fetched_at": fetched_at, "position": i, **b})
-        yield pd.DataFrame(rows, columns=[f.split()[0] for f in BLOCK_SCHEMA.split(", ")])
+        pages = [_parse(html) for html in pdf.pop("html")]
+        yield pdf.assign(blocks=[p.blocks for p in pages], links=[p.links for p in pages])
 
 
-def _links_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for event_id, fetched_at, html in zip(pdf["event_id"], pdf["fetched_at"], pdf["html"]):
-            for i, g in enumerate(_parse(html).links):
-                rows.append({"event_id": event_id, "fetched_at": fetched_at, "link_position": i, "gtm": g})
-        yield pd.DataFrame(rows, columns=["event_id", "fetched_at", "link_position", "gtm"])
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Every page with its athlete blocks and round links, each in page order."""
+    return pages.select(*PAGE_COLUMNS, "html").mapInPandas(_parse_batches, PARSED_PAGE)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
+def distinct_pages(parsed: DataFrame) -> DataFrame:
     """One row per fetched page; rows equal in event and fetch time are copies."""
-    return pages.dropDuplicates(["event_id", "fetched_at"])
+    return parsed.dropDuplicates(["event_id", "fetched_at"])
 
 
-def athlete_blocks(pages: DataFrame) -> DataFrame:
-    """Raw texts of every athlete block of every page, in page order."""
-    return pages.select("event_id", "fetched_at", "html").mapInPandas(_blocks_of, BLOCK_SCHEMA)
+def athlete_blocks(parsed: DataFrame) -> DataFrame:
+    """Raw texts of every athlete block with its page's columns."""
+    return parsed.select(*PAGE_COLUMNS, F.posexplode("blocks").alias("position", "b")).select(
+        *PAGE_COLUMNS, "position", "b.*"
+    )
 
 
-def round_links(pages: DataFrame) -> DataFrame:
-    """Round-lookup attributes of every page, in page order."""
-    return pages.select("event_id", "fetched_at", "html").mapInPandas(_links_of, LINK_SCHEMA)
+def round_links(parsed: DataFrame) -> DataFrame:
+    """Round-lookup attributes of every page."""
+    return parsed.select("event_id", "fetched_at", F.posexplode("links").alias("link_position", "gtm"))
 
 
 def stripped(text: F.Column) -> F.Column:

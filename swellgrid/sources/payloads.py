@@ -138,15 +138,6 @@ def has_root(text: Column, provider: Column) -> Column:
     return F.when(provider == "station_catalog", text.rlike(r"^\s*\[")).otherwise(text.rlike(r"^\s*\{"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread payload rows over all cores before parsing.
-
-    Parsing costs far more per byte than moving the text, and landed files
-    are few and large, so a round-robin repartition keeps every core busy.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def parse_once(rows: DataFrame, schema: str) -> DataFrame:
     """Parse each payload exactly once into ``j`` plus a JSON-validity flag.
 
@@ -166,14 +157,9 @@ def parse_once(rows: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def validate(batch: DataFrame, provider: str, spread_rows: bool = True) -> DataFrame:
-    """Payload rows of one provider with ``j`` (parsed), ``reason`` and ``rows_submitted``.
-
-    ``spread_rows`` spreads the provider's payloads over all cores first; a
-    caller that already runs one branch per provider can skip it.
-    """
+def validate(batch: DataFrame, provider: str) -> DataFrame:
+    """Payload rows of one provider with ``j`` (parsed), ``reason`` and ``rows_submitted``."""
     rows = batch.where(F.col("provider") == provider)
-    rows = spread(rows) if spread_rows else rows
     parsed = parse_once(rows, PAYLOAD_SCHEMAS[provider])
     present, lengths, n = _rule(provider, F.col("j"))
     reason = (
@@ -193,16 +179,30 @@ def validate(batch: DataFrame, provider: str, spread_rows: bool = True) -> DataF
 
 @dataclass
 class DecodedBatch:
-    """Decoded rows of the good items plus the quarantined items."""
+    """Decoded rows and failed items in one table, so that one pass can write both.
+
+    A failed item has one row with its ``reason`` and no values.
+    """
+
+    table: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.table.where(F.col("reason").isNull()).drop("reason")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.table.where(F.col("reason").isNotNull()).select(*PROVENANCE, "reason")
+
 
-    rows: DataFrame
-    quarantine: DataFrame
+def _items(batch: DataFrame, provider: str) -> DataFrame:
+    """Validated items that give rows: failed ones, and good ones that are not empty."""
+    return validate(batch, provider).where(F.col("reason").isNotNull() | (F.col("rows_submitted") > 0))
 
 
-def _split(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    good = validated.where(F.col("reason").isNull())
-    bad = validated.where(F.col("reason").isNotNull()).select(*PROVENANCE, "reason")
-    return good, bad
+def _if_good(values: Column) -> Column:
+    """An item's values; none if it failed, so that unnesting gives it one empty row."""
+    return F.when(F.col("reason").isNull(), values)
 
 
 def _spot_key() -> Column:
@@ -233,23 +233,23 @@ def decode_hourly(batch: DataFrame, provider: str) -> DecodedBatch:
     Times are wall times read as UTC (an offset is discarded); an absent
     variable gives NULLs; coordinates and elevation come from the payload.
     """
-    good, bad = _split(validate(batch, provider))
+    items = _items(batch, provider)
     names = PROVIDER_ARRAYS[provider]
     h = F.col("j.hourly")
     zipped = _zipped(h, names, F.size(h["time"]), ("weather_code",))
-    exploded = good.select(
-        *PROVENANCE,
+    exploded = items.select(
+        *PROVENANCE, "reason",
         F.col("j.latitude").alias("latitude"),
         F.col("j.longitude").alias("longitude"),
         F.col("j.elevation").alias("elevation"),
-        F.inline(zipped),
+        F.inline_outer(_if_good(zipped)),
     )
     rows = exploded.select(
         _spot_key(),
         parse_wall_time_as_utc(F.col("time")).alias("observation_time"),
-        "latitude", "longitude", "elevation", *names, *PROVENANCE,
+        "latitude", "longitude", "elevation", *names, *PROVENANCE, "reason",
     )
-    return DecodedBatch(rows, bad)
+    return DecodedBatch(rows)
 
 
 def decode_forecast(batch: DataFrame) -> DecodedBatch:
@@ -257,14 +257,14 @@ def decode_forecast(batch: DataFrame) -> DecodedBatch:
 
     Times carrying an offset or 'Z' are converted to UTC.
     """
-    good, bad = _split(validate(batch, "forecast"))
+    items = _items(batch, "forecast")
     h = F.col("j.hourly")
     zipped = _zipped(h, FORECAST_ARRAYS, F.size(h["time"]))
-    per_hour = good.select(
-        *PROVENANCE,
+    per_hour = items.select(
+        *PROVENANCE, "reason",
         F.col("j.latitude").alias("latitude"),
         F.col("j.longitude").alias("longitude"),
-        F.inline(zipped),
+        F.inline_outer(_if_good(zipped)),
     )
     horizon_rows = F.array(
         *[
@@ -278,18 +278,18 @@ def decode_forecast(batch: DataFrame) -> DecodedBatch:
     rows = per_hour.select(
         _spot_key(),
         parse_instant(F.col("time")).alias("observation_time"),
-        "latitude", "longitude", F.inline(horizon_rows), *PROVENANCE,
+        "latitude", "longitude", F.inline_outer(_if_good(horizon_rows)), *PROVENANCE, "reason",
     ).select(
         "spot_id", "observation_time", "forecast_horizon_days", "latitude", "longitude",
-        *FORECAST_VARIABLES, *PROVENANCE,
+        *FORECAST_VARIABLES, *PROVENANCE, "reason",
     )
-    return DecodedBatch(rows, bad)
+    return DecodedBatch(rows)
 
 
 def decode_daylight(batch: DataFrame) -> DecodedBatch:
     """Daylight payloads -> one row per spot and local date."""
-    good, bad = _split(validate(batch, "daylight"))
-    exploded = good.select(*PROVENANCE, "j", F.inline(F.col("j.days")))
+    items = _items(batch, "daylight")
+    exploded = items.select(*PROVENANCE, "reason", "j", F.inline_outer(_if_good(F.col("j.days"))))
     rows = exploded.select(
         _spot_key(),
         F.try_to_date(F.col("date")).alias("observation_date"),
@@ -299,30 +299,30 @@ def decode_daylight(batch: DataFrame) -> DecodedBatch:
         F.col("j.lng").alias("longitude"),
         *[parse_instant(F.col(c)).alias(c) for c in LIGHT_INSTANTS],
         F.col("day_length").alias("day_length_seconds"),
-        *PROVENANCE,
+        *PROVENANCE, "reason",
     )
-    return DecodedBatch(rows, bad)
+    return DecodedBatch(rows)
 
 
 def decode_tide_timeline(batch: DataFrame) -> DecodedBatch:
     """Tide timelines -> one row per station and sample time."""
-    good, bad = _split(validate(batch, "tide_timeline"))
-    exploded = good.select(*PROVENANCE, "j", F.inline(F.col("j.timeline")))
+    items = _items(batch, "tide_timeline")
+    exploded = items.select(*PROVENANCE, "reason", "j", F.inline_outer(_if_good(F.col("j.timeline"))))
     rows = exploded.select(
         F.col("item_key").alias("tide_station_id"),
         parse_instant(F.col("time")).alias("observation_time"),
         F.col("level").alias("water_level_m"),
         F.col("j.datum").alias("datum"),
         F.col("j.units").alias("units"),
-        *PROVENANCE,
+        *PROVENANCE, "reason",
     )
-    return DecodedBatch(rows, bad)
+    return DecodedBatch(rows)
 
 
 def decode_station_catalog(batch: DataFrame) -> DecodedBatch:
     """Station catalogs -> one candidate row per array element, with position."""
-    good, bad = _split(validate(batch, "station_catalog"))
-    exploded = good.select(*PROVENANCE, F.posexplode(F.col("j")).alias("position", "c"))
+    items = _items(batch, "station_catalog")
+    exploded = items.select(*PROVENANCE, "reason", F.posexplode_outer(_if_good(F.col("j"))).alias("position", "c"))
     rows = exploded.select(
         _spot_key(),
         F.col("position").cast("int").alias("position"),
@@ -338,9 +338,9 @@ def decode_station_catalog(batch: DataFrame) -> DecodedBatch:
         F.col("c.timezone").alias("timezone"),
         F.col("c.chart_datum").alias("chart_datum"),
         F.col("c.datums_source").alias("datums_source"),
-        *PROVENANCE,
+        *PROVENANCE, "reason",
     )
-    return DecodedBatch(rows, bad)
+    return DecodedBatch(rows)
 
 
 def decode_archive(batch: DataFrame, provider: str) -> DecodedBatch:
@@ -349,17 +349,17 @@ def decode_archive(batch: DataFrame, provider: str) -> DecodedBatch:
     Times are wall times read as UTC; coordinates are not taken from the
     payload (the spot table supplies them).
     """
-    good, bad = _split(validate(batch, provider))
+    items = _items(batch, provider)
     names = PROVIDER_ARRAYS[provider]
     h = F.col("j.hourly")
     shortest = F.least(F.size(h["time"]), F.array_min(F.array(*[F.size(h[v]) for v in names])))
-    exploded = good.select(*PROVENANCE, F.inline(_zipped(h, names, shortest)))
+    exploded = items.select(*PROVENANCE, "reason", F.inline_outer(_if_good(_zipped(h, names, shortest))))
     rows = exploded.select(
         _spot_key(),
         parse_wall_time_as_utc(F.col("time")).alias("observation_time"),
-        *names, *PROVENANCE,
+        *names, *PROVENANCE, "reason",
     )
-    return DecodedBatch(rows, bad)
+    return DecodedBatch(rows)
 
 
 def latest_catalogs(batch: DataFrame) -> DataFrame:

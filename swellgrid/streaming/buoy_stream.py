@@ -15,7 +15,7 @@ from ..operators import merge
 from ..session import new_output_dir, prepare_session
 from ..sources import buoys
 from ..sources.tables import RawTables, read_stream
-from .sink import run_available
+from .appended import append_available
 
 ROW_KEY = ["platform_id", "observation_time", "variable"]
 
@@ -32,6 +32,5 @@ def buoy_stream_pivot(spark: SparkSession, data_dir: str, out_dir: str | None =
     platforms = buoys.resolve_names(raw.buoy_platforms.withColumnRenamed("spot_name", "name"), raw.surf_spots).where("matched")
     source = buoys.with_file_order(read_stream(spark, data_dir, "buoy_readings", 1))
     readings = buoys.configured_readings(source, platforms)
-    run_available(readings.writeStream.format("parquet").option("path", f"{out}/readings"), f"{out}/checkpoint")
-    written = spark.read.schema(readings.schema).parquet(f"{out}/readings").where("observation_time IS NOT NULL")
+    written = append_available(readings, out).where("observation_time IS NOT NULL")
     return buoys.buoy_pivot(merge.pick_per_key(written, ROW_KEY, F.struct("_file", "_row")))

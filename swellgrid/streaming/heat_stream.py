@@ -1,46 +1,35 @@
-"""Results pages as a stream, keeping the heat results table current.
+"""Results pages as a stream, read as the heat results table.
 
-Each micro-batch of pages is extracted like the batch job; rows keep their
-ordering key (fetch time, position in page) so a page fetched again with
-revised scores replaces older rows whatever the arrival order.  Events
-whose spot is unknown are appended to a report folder.
+The stream parses each page once and appends its athlete blocks and round links
+to a table of files, from which results are extracted like in the batch job.  A
+page fetched again with revised scores so replaces the older one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import merge
-from ..plans.heats import HEAT_KEY, HEAT_RESULTS, extract_heat_results
+from ..plans.heats import HeatLoad, extract_heat_results
+from ..plans.publish import publish
 from ..session import new_output_dir, prepare_session
-from ..sources.schemas import HEAT_PAGES
+from ..sources import heat_pages
 from ..sources.tables import RawTables, read_stream
-from .sink import VersionedTable, run_available
+from .appended import append_available
 
-STATE = HEAT_RESULTS + ", _order STRUCT<fetched_at: TIMESTAMP, position: INT>"
 
-
-def merge_heat_batch(table: VersionedTable, batch: DataFrame, batch_id: int, spots: DataFrame, report: str) -> None:
-    if table.committed(batch_id):
-        return
-    load = extract_heat_results(batch, spots, keep_order=True)
-    load.unknown_events.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(report)
-    current = table.current()
-    cols = current.columns
-    merged = merge.pick_per_key(current.unionByName(load.results.select(*cols)), HEAT_KEY, F.col("_order"))
-    table.commit(merged.select(*cols), batch_id)
+def stream_heats(spark: SparkSession, data_dir: str, out_dir: str) -> HeatLoad:
+    """Take up new pages; the results of all pages so far, and the events of unknown spots."""
+    parsed = append_available(heat_pages.parsed_pages(read_stream(spark, data_dir, "heat_pages")), out_dir)
+    return extract_heat_results(parsed, RawTables(spark, data_dir).surf_spots)
 
 
 def heat_results_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the results pages into the heat results table; return the final table."""
+    """Stream the results pages; return the heat results of all pages.
+
+    Called again with the same ``out_dir``, it takes up only new files.
+    Events of unknown spots are written as a table of their own.
+    """
     prepare_session(spark)
-    out = out_dir or new_output_dir(spark, "heat_stream")
-    table = VersionedTable(spark, f"{out}/table", STATE)
-    spots = RawTables(spark, data_dir).surf_spots
-    source = read_stream(spark, data_dir, "heat_pages", 1)
-    writer = source.writeStream.foreachBatch(
-        lambda df, bid: merge_heat_batch(table, df, bid, spots, f"{out}/unknown_events")
-    )
-    run_available(writer, f"{out}/checkpoint")
-    return table.current().drop("_order")
+    load = stream_heats(spark, data_dir, out_dir or new_output_dir(spark, "heat_stream"))
+    publish(spark, load.unknown_events, "heat_stream-unknown-events")
+    return load.results

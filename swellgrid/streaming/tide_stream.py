@@ -1,61 +1,26 @@
-"""Raw tide samples as a stream, reduced to the hourly tide table.
+"""Raw tide samples as a stream, read as the hourly tide table.
 
-Each micro-batch is reduced per station and hour (earliest sample, ties to
-the smaller id) and merged with the stored hours by the same rule, so a
-sample that arrives days late still replaces a later sample of its hour and
-nothing is dropped.  No streaming state grows with history: the stored
-table is the state.
+The stream appends samples to a table of files, which is reduced to hours when
+it is read.  A sample that arrives days late still counts for its hour.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.timefns import hour_start
-from ..operators import merge
+from ..operators import tides
 from ..session import new_output_dir, prepare_session
-from ..sources.schemas import TIDE_SAMPLES
 from ..sources.tables import read_stream
-from .sink import VersionedTable, run_available
-
-KEY = ["tide_station_id", "observation_time"]
-STATE = (
-    "tide_station_id STRING, observation_time TIMESTAMP, water_level_m DOUBLE, datum STRING, "
-    "units STRING, _order STRUCT<sample_time: TIMESTAMP, id: BIGINT>"
-)
-
-
-def reduce_samples(samples: DataFrame) -> DataFrame:
-    """Hourly candidates of a batch of samples, with their ordering key."""
-    return samples.select(
-        "tide_station_id",
-        hour_start(F.col("observation_time")).alias("observation_time"),
-        "water_level_m", "datum", "units",
-        F.struct(F.col("observation_time").alias("sample_time"), "id").alias("_order"),
-    )
-
-
-def merge_tide_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    if table.committed(batch_id):
-        return
-    current = table.current()
-    cols = current.columns
-    candidates = current.unionByName(reduce_samples(batch).select(*cols))
-    merged = merge.pick_per_key(candidates, KEY, F.col("_order"), latest=False)
-    table.commit(merged.select(*cols), batch_id)
+from .appended import append_available
 
 
 def tide_samples_stream_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
-    """Stream the tide samples into the hourly tide table; return the final table."""
+    """Stream the tide samples; return the hourly tides of all samples.
+
+    Called again with the same ``out_dir``, it takes up only new files.
+    """
     prepare_session(spark)
-    out = out_dir or new_output_dir(spark, "tide_stream")
-    table = VersionedTable(spark, f"{out}/table", STATE)
-    source = (
-        read_stream(spark, data_dir, "tide_samples", files_per_batch)
-    )
-    writer = source.writeStream.foreachBatch(lambda df, bid: merge_tide_batch(table, df, bid))
-    run_available(writer, f"{out}/checkpoint")
-    return table.current().drop("_order")
+    samples = read_stream(spark, data_dir, "tide_samples", files_per_batch).drop("ingested_at")
+    return tides.hourly_tides(append_available(samples, out_dir or new_output_dir(spark, "tide_stream")))

@@ -1,74 +1,36 @@
-"""Landed weather payloads as a stream, merged into the weather table.
+"""Landed weather payloads as a stream, read as the merged weather table.
 
-Each micro-batch is decoded and validated exactly as the batch load; failed
-items are appended to a quarantine folder and good rows are merged into the
-table by spot and hour.  The table keeps each row's ordering key (fetched
-time, landing file; rows of the starting table rank below every payload),
-so the final table equals the batch merge whatever the arrival order.
+The stream decodes and validates payloads like the batch load and appends the
+rows, and the failed items with their reasons, to a table of files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import merge
+from ..plans.ingest import LoadResult, merge_latest
+from ..plans.publish import publish
 from ..session import new_output_dir, prepare_session
 from ..sources import payloads
-from ..sources.schemas import FEED_PAYLOADS, WEATHER_HOURLY
 from ..sources.tables import RawTables, read_stream
-from .sink import VersionedTable, run_available
+from .appended import append_available
 
-KEY = ["spot_id", "observation_time"]
-ORDER = "_order STRUCT<from_payload: BOOLEAN, fetched_at: TIMESTAMP, landing_file: STRING>"
-STATE = WEATHER_HOURLY.replace("id BIGINT, ", "", 1) + ", " + ORDER
 
-
-def _ordered(rows: DataFrame, from_payload: bool) -> DataFrame:
-    if from_payload:
-        order = F.struct(F.lit(True).alias("from_payload"), "fetched_at", "landing_file")
-    else:
-        order = F.struct(
-            F.lit(False).alias("from_payload"),
-            F.lit(None).cast("timestamp").alias("fetched_at"),
-            F.lit(None).cast("string").alias("landing_file"),
-        )
-    return rows.withColumn("_order", order)
-
-
-def merge_weather_batch(table: VersionedTable, batch: DataFrame, batch_id: int, quarantine: str) -> None:
-    """Decode one micro-batch of payload rows and merge it into ``table``."""
-    if table.committed(batch_id):
-        return
-    decoded = payloads.decode_hourly(batch, "weather")
-    decoded.quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-    rows = decoded.rows.where(F.col("spot_id").isNotNull() & F.col("observation_time").isNotNull())
-    rows = _ordered(rows.withColumn("ingested_at", F.col("fetched_at")), True)
-    current = table.current()
-    cols = current.columns
-    merged = merge.pick_per_key(current.unionByName(rows.select(*cols)), KEY, F.col("_order"))
-    table.commit(merged.select(*cols), batch_id)
+def stream_weather(spark: SparkSession, data_dir: str, out_dir: str) -> LoadResult:
+    """Take up new payload files; the weather table with all of them merged, and the failed items."""
+    decoded = payloads.decode_hourly(read_stream(spark, data_dir, "feed_payloads"), "weather")
+    written = payloads.DecodedBatch(append_available(decoded.table, out_dir))
+    target = RawTables(spark, data_dir).weather_hourly.drop("id")
+    return merge_latest(target, written, ["spot_id", "observation_time"])
 
 
 def weather_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the landed weather payloads into the weather table; return the final table.
+    """Stream the landed weather payloads into the weather table of ``data_dir``; return the merged table.
 
-    The table starts from the weather table of ``data_dir``.  ``out_dir``
-    holds the checkpoint, the table versions and the quarantine; re-running
-    with the same ``out_dir`` resumes from the checkpoint.
+    Called again with the same ``out_dir``, it takes up only new files.
+    Failed items are written as a table of their own.
     """
     prepare_session(spark)
-    out = out_dir or new_output_dir(spark, "weather_stream")
-    table = VersionedTable(spark, f"{out}/table", STATE)
-    if not table.committed(-1):
-        start = _ordered(RawTables(spark, data_dir).weather_hourly.drop("id"), False)
-        table.commit(start, -1)
-    source = (
-        read_stream(spark, data_dir, "feed_payloads", 1)
-        .where(F.col("provider") == "weather")
-    )
-    writer = source.writeStream.foreachBatch(
-        lambda df, batch_id: merge_weather_batch(table, df, batch_id, f"{out}/quarantine")
-    )
-    run_available(writer, f"{out}/checkpoint")
-    return table.current().drop("_order")
+    load = stream_weather(spark, data_dir, out_dir or new_output_dir(spark, "weather_stream"))
+    publish(spark, load.quarantine, "weather_stream-quarantine")
+    return load.table

@@ -49,12 +49,16 @@ def _pages(spark, spot_name="Test Point"):
     )
 
 
+def _parsed(spark, spot_name="Test Point"):
+    return hp.parsed_pages(_pages(spark, spot_name))
+
+
 def _spots(spark):
     return spark.createDataFrame([(3, "Test Point")], "spot_id BIGINT, spot_name STRING")
 
 
 def test_blocks_and_scores(spark):
-    blocks = hp.parse_scores(hp.athlete_blocks(hp.distinct_pages(_pages(spark)))).orderBy("position").collect()
+    blocks = hp.parse_scores(hp.athlete_blocks(hp.distinct_pages(_parsed(spark)))).orderBy("position").collect()
     assert [b["_name"] for b in blocks] == ["Ana Sol", "Bo Mar", "Ana Sol"]
     a, b, c = blocks
     assert (a["heat_score"], a["waves_count"], a["best_wave_1"], a["best_wave_2"]) == (13.6, 5, 7.5, 6.1)
@@ -63,19 +67,19 @@ def test_blocks_and_scores(spark):
 
 
 def test_round_lookup(spark):
-    rounds = sorted((r["round_id"], r["round_name"], r["round_number"]) for r in round_lookup_of(_pages(spark)).collect())
+    rounds = sorted((r["round_id"], r["round_name"], r["round_number"]) for r in round_lookup_of(_parsed(spark)).collect())
     assert rounds == [("r1", "Round 1", 1), ("r2", "Final", 2)]
 
 
 def test_same_heat_number_in_two_rounds_keeps_later_row(spark):
-    results = extract_heat_results(_pages(spark), _spots(spark)).results.collect()
+    results = extract_heat_results(_parsed(spark), _spots(spark)).results.collect()
     ana = [r for r in results if r["surfer_id"] == "7"]
     assert len(ana) == 1 and ana[0]["round"] == "Final" and ana[0]["heat_score"] == 15.0
     assert ana[0]["spot_id"] == 3 and ana[0]["event_date"] is None
 
 
 def test_unknown_spot_fails_the_event(spark):
-    load = extract_heat_results(_pages(spark, "Nowhere"), _spots(spark))
+    load = extract_heat_results(_parsed(spark, "Nowhere"), _spots(spark))
     assert load.results.count() == 0
     assert [r["event_id"] for r in load.unknown_events.collect()] == ["e1"]
 

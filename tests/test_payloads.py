@@ -121,6 +121,6 @@ def test_written_load_lists_items_with_unreadable_rows(spark):
     ])
     decoded = payloads.decode_hourly(batch, "weather")
     target = decoded.rows.limit(0).withColumn("ingested_at", F.col("fetched_at")).drop(*payloads.PROVENANCE)
-    written = ingest.write_load(spark, ingest._merge_latest(target, decoded, ["spot_id", "observation_time"]), "test-weather")
+    written = ingest.write_load(spark, ingest.merge_latest(target, decoded, ["spot_id", "observation_time"]), "test-weather")
     assert [(r["spot_id"], r["observation_time"]) for r in written.table.collect()] == [(1, dt.datetime(2026, 11, 8, 0, 0, 0, 123456))]
     assert {(r["item_key"], r["reason"]) for r in written.quarantine.collect()} == {("1", "unreadable_key"), ("two", "unreadable_key"), ("3", "invalid_json")}

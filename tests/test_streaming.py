@@ -5,10 +5,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from swellgrid.operators import tides
-from swellgrid.plans import registry
-from swellgrid.sources.tables import read_raw, table_path
+from swellgrid.plans import heats, ingest, registry
+from swellgrid.sources.tables import RawTables, read_raw, table_path
 from swellgrid.streaming.buoy_stream import buoy_stream_pivot
+from swellgrid.streaming.heat_stream import stream_heats
 from swellgrid.streaming.tide_stream import tide_samples_stream_hourly
+from swellgrid.streaming.weather_stream import stream_weather
 
 
 def test_tide_stream_equals_batch_and_restarts(spark, sf0001):
@@ -42,3 +44,34 @@ def test_buoy_stream_equals_batch_with_moved_and_missing_positions(spark, odd_di
     again = buoy_stream_pivot(spark, landing, out)
     assert sorted(map(str, again.collect())) == sorted(map(str, registry.buoy_pivot(spark, landing).collect()))
     assert again.where("latitude IS NULL").count() > 0
+
+
+def _land(spark, source, name, landing, files):
+    """A table as several files, its rows in mixed order."""
+    read_raw(spark, source, name).repartition(files).write.parquet(table_path(landing, name))
+
+
+def test_weather_stream_equals_batch_and_restarts(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, odd_dir, "weather_hourly", landing, 1)
+    _land(spark, odd_dir, "feed_payloads", landing, 3)
+    # A made-up payload that was cut off.
+    cut = read_raw(spark, odd_dir, "feed_payloads").where("provider = 'weather'").limit(1)
+    cut.withColumns({"item_key": F.lit("-1"), "payload": F.lit('{"hourly": {"time": [')}).write.mode("append").parquet(table_path(landing, "feed_payloads"))
+    want = ingest.load_weather(RawTables(spark, landing))
+    for _ in range(2):
+        got = stream_weather(spark, landing, f"{landing}/out")
+        assert sorted(map(str, got.table.collect())) == sorted(map(str, want.table.select(got.table.columns).collect()))
+        assert sorted(map(str, got.quarantine.collect())) == sorted(map(str, want.quarantine.collect()))
+    assert [(r["item_key"], r["reason"]) for r in got.quarantine.collect()] == [("-1", "invalid_json")]
+
+
+def test_heat_stream_equals_batch_and_restarts(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, odd_dir, "surf_spots", landing, 1)
+    _land(spark, odd_dir, "heat_pages", landing, 3)
+    want = heats.load_heats(RawTables(spark, landing))
+    for _ in range(2):
+        got = stream_heats(spark, landing, f"{landing}/out")
+        assert sorted(map(str, got.results.collect())) == sorted(map(str, want.results.collect()))
+        assert sorted(map(str, got.unknown_events.collect())) == sorted(map(str, want.unknown_events.collect()))
