@@ -20,17 +20,14 @@ def as_text(c: Column) -> Column:
 
 
 def not_null_violations(df: DataFrame, table: str, columns: Sequence[str], row_key: Column) -> DataFrame:
-    """One row per (column, offending row) with a NULL in a required column."""
-    parts = [
-        df.where(F.col(c).isNull()).select(
-            F.lit("not_null").alias("rule"),
-            F.lit(table).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            as_text(row_key).alias("row_key"),
-        )
-        for c in columns
-    ]
-    return union_all(parts)
+    """One row per (column, offending row) with a NULL in a required column; one scan."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.select(
+        F.lit("not_null").alias("rule"),
+        F.lit(table).alias("table_name"),
+        F.explode(missing).alias("column_name"),
+        as_text(row_key).alias("row_key"),
+    )
 
 
 def unique_violations(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -90,11 +87,22 @@ def accepted_value_violations(values: Column, df: DataFrame, field: str, accepte
     )
 
 
-def range_violations(df: DataFrame, rule: str, value: Column, ok: Column, row_key: Column) -> DataFrame:
-    """Rows whose non-NULL value fails ``ok``."""
-    return df.where(value.isNotNull() & ~ok).select(
-        F.lit(rule).alias("rule"), as_text(row_key).alias("row_key"), value.cast("double").alias("value")
+def range_violations(df: DataFrame, table: str, rules: dict[str, Column], row_key: Column) -> DataFrame:
+    """One row per non-NULL value that fails its column's rule; one scan.
+
+    ``rules`` maps columns to the condition that a possible value meets.
+    """
+    values = F.array(
+        *[
+            F.struct(
+                F.lit(f"{table}.{c}").alias("rule"),
+                F.col(c).cast("double").alias("value"),
+                (F.col(c).isNotNull() & ~ok).alias("fails"),
+            )
+            for c, ok in rules.items()
+        ]
     )
+    return df.select(as_text(row_key).alias("row_key"), F.inline(values)).where("fails").select("rule", "row_key", "value")
 
 
 def one_active_violations(stations: DataFrame) -> DataFrame:
@@ -165,14 +173,6 @@ def invalid_periods(stations: DataFrame) -> DataFrame:
     ).select("tide_station_id", "valid_from", "valid_to")
 
 
-def count_by_rule(violations: DataFrame, rule: Column, rules: DataFrame) -> DataFrame:
-    """Violation counts per rule, with every rule of ``rules`` present."""
-    counts = violations.groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("violations"))
-    return rules.join(counts, "rule", "left").select(
-        "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
-    )
-
-
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -134,32 +134,25 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_checks(raw: RawTables, pivot: DataFrame) -> DataFrame:
-    def angle(c):
-        return (F.col(c) >= 0) & (F.col(c) <= 360)
-
-    mh, wh, sp = raw.marine_hourly, raw.weather_hourly, raw.surf_spots
+    marine = {c: _angle_ok(F.col(c)) for c in ("wave_direction", "swell_wave_direction")}
+    marine |= {c: F.col(c) >= 0 for c in ("wave_height", "swell_wave_height")}
+    marine |= {c: F.col(c) > 0 for c in ("wave_period", "swell_wave_period")}
+    buoy = {
+        "significant_wave_height_m": F.col("significant_wave_height_m") >= 0,
+        "mean_wave_direction_deg": _angle_ok(F.col("mean_wave_direction_deg")),
+        "peak_wave_period_s": F.col("peak_wave_period_s") > 0,
+    }
+    wind, orientation = "wind_direction_10m", "break_orientation_deg"
+    spots = raw.surf_spots.select("spot_id", f"break_profile.{orientation}")
     buoy_key = F.concat_ws("|", F.col("platform_id"), F.col("observation_time").cast("string"))
-    parts = [
-        q.range_violations(mh, "marine_hourly.wave_direction", F.col("wave_direction"), angle("wave_direction"), F.col("id")),
-        q.range_violations(mh, "marine_hourly.swell_wave_direction", F.col("swell_wave_direction"), angle("swell_wave_direction"), F.col("id")),
-        q.range_violations(wh, "weather_hourly.wind_direction_10m", F.col("wind_direction_10m"), angle("wind_direction_10m"), F.col("id")),
-        q.range_violations(
-            sp.select("spot_id", F.col("break_profile.break_orientation_deg").alias("o")),
-            "surf_spots.break_orientation_deg", F.col("o"), (F.col("o") >= 0) & (F.col("o") <= 360),
-            F.col("spot_id"),
-        ),
-        q.range_violations(mh, "marine_hourly.wave_height", F.col("wave_height"), F.col("wave_height") >= 0, F.col("id")),
-        q.range_violations(mh, "marine_hourly.swell_wave_height", F.col("swell_wave_height"), F.col("swell_wave_height") >= 0, F.col("id")),
-        q.range_violations(mh, "marine_hourly.wave_period", F.col("wave_period"), F.col("wave_period") > 0, F.col("id")),
-        q.range_violations(mh, "marine_hourly.swell_wave_period", F.col("swell_wave_period"), F.col("swell_wave_period") > 0, F.col("id")),
-        q.range_violations(pivot, "buoy_pivot.significant_wave_height_m", F.col("significant_wave_height_m"),
-                           F.col("significant_wave_height_m") >= 0, buoy_key),
-        q.range_violations(pivot, "buoy_pivot.mean_wave_direction_deg", F.col("mean_wave_direction_deg"),
-                           angle("mean_wave_direction_deg"), buoy_key),
-        q.range_violations(pivot, "buoy_pivot.peak_wave_period_s", F.col("peak_wave_period_s"),
-                           F.col("peak_wave_period_s") > 0, buoy_key),
-    ]
-    return q.union_all(parts)
+    return q.union_all(
+        [
+            q.range_violations(raw.marine_hourly, "marine_hourly", marine, F.col("id")),
+            q.range_violations(raw.weather_hourly, "weather_hourly", {wind: _angle_ok(F.col(wind))}, F.col("id")),
+            q.range_violations(spots, "surf_spots", {orientation: _angle_ok(F.col(orientation))}, F.col("spot_id")),
+            q.range_violations(pivot, "buoy_pivot", buoy, buoy_key),
+        ]
+    )
 
 
 RANGE_RULES = [
@@ -181,11 +174,8 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def tide_score_checks(scored: DataFrame) -> DataFrame:
     """Tide positions outside [0, 1] and tide indexes outside [0, 100]."""
     key = F.concat_ws("|", "spot_id", F.col("observation_time").cast("string"))
-    ranges = F.array(*(
-        F.struct(F.lit(f"tide_position_index.{c}").alias("rule"), F.col(c).alias("value"), F.lit(top).alias("top"))
-        for c, top in (("tide_position", 1.0), ("tide_index", 100.0))
-    ))
-    return scored.select(key.alias("row_key"), F.inline(ranges)).where(~F.col("value").between(0, F.col("top"))).select("rule", "row_key", "value")
+    rules = {"tide_position": F.col("tide_position").between(0, 1), "tide_index": F.col("tide_index").between(0, 100)}
+    return q.range_violations(scored, "tide_position_index", rules, key)
 
 
 def check_one_active_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Every merged raw table and every mart is written below one run folder in
 the session's checkpoint root, so a published table is always a complete
 rebuild and the model reads the merged tables back from files (the written
 scored hours cut the lineage before the gate and the rollups read them).
+Whatever a load could not take is written as a table too, and fails the run.
 The returned summary lists each written table with its row count, the run
 status and the number of failed items and rules.
 """
@@ -39,23 +40,26 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
         "daylight_days": ingest.load_daylight(raw),
         "tide_samples": ingest.load_tide_timelines(raw),
     }
+    rejected: dict[str, DataFrame] = {}
     for name, result in loads.items():
         written[name] = _write(result.table, f"{run}/{name}.parquet")
-    registry_table, _failed_spots = registry.refresh_registry(raw)
+        rejected[f"{name}_quarantine"] = result.quarantine
+    registry_table, rejected["spots_without_station"] = registry.refresh_registry(raw)
     written["tide_stations"] = _write(registry_table, f"{run}/tide_stations.parquet")
 
     merged = RawTables(spark, data_dir, overrides=dict(written))
-    written["weather_archive"] = _write(
-        ingest.backfill_archive(merged, "weather_archive").table, f"{run}/weather_archive.parquet"
-    )
-    written["marine_archive"] = _write(
-        ingest.backfill_archive(merged, "marine_archive").table, f"{run}/marine_archive.parquet"
-    )
-    written["buoy_rows"] = _write(registry.load_buoys(merged).rows, f"{run}/buoy_rows.parquet")
-    written["heat_results"] = _write(
-        heats.load_heats(merged).results,
-        f"{run}/heat_results.parquet",
-    )
+    for name in ("weather_archive", "marine_archive"):
+        archive = ingest.backfill_archive(merged, name)
+        written[name] = _write(archive.table, f"{run}/{name}.parquet")
+        rejected[f"{name}_quarantine"] = archive.quarantine
+    buoy_load, heat_load = registry.load_buoys(merged), heats.load_heats(merged)
+    written["buoy_rows"] = _write(buoy_load.rows, f"{run}/buoy_rows.parquet")
+    written["heat_results"] = _write(heat_load.results, f"{run}/heat_results.parquet")
+    rejected["buoy_rows_quarantine"] = buoy_load.quarantine
+    rejected["unknown_platforms"] = buoy_load.unknown_platforms
+    rejected["unknown_events"] = heat_load.unknown_events
+    for name, df in rejected.items():
+        written[name] = _write(df, f"{run}/{name}.parquet")
 
     model = SurfModel(spark, data_dir, as_of, raw=merged)
     written["scored_hours"] = _write(model.week_scored_hours, f"{run}/scored_hours.parquet")
@@ -76,7 +80,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     ]
     failed_items = spark.read.parquet(written["load_report"]).where("status = 'failed'").count()
     failed_rules = spark.read.parquet(written["quality_report"]).where("NOT passed").count()
-    status = "failed" if failed_items or failed_rules else "ok"
+    rejects = any(rows for name, _path, rows in counts if name in rejected)
+    status = "failed" if rejects or failed_items or failed_rules else "ok"
     summary = spark.createDataFrame(counts, "table_name STRING, path STRING, rows BIGINT")
     return summary.withColumns(
         {

@@ -105,9 +105,14 @@ def refresh_station_registry(spark: SparkSession, data_dir: str, write: bool = T
     return publish(spark, registry, "tide_stations")
 
 
-def replace_retired_station(registry: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply station hand-overs; returns the registry and the rejected changes."""
-    return merge.replace_station(registry, changes)
+def replace_retired_station(spark: SparkSession, registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole registry after handing spots over to new stations, written in one step.
+
+    Changes for spots without an active station are written beside it.
+    """
+    updated, rejected = merge.replace_station(registry, changes)
+    publish(spark, rejected, "tide_stations-rejected")
+    return publish(spark, updated, "tide_stations")
 
 
 # -- names and buoys --------------------------------------------------------
