@@ -133,37 +133,63 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_value_checks(m.raw, m.station_tides)
 
 
-def range_checks(raw: RawTables, pivot: DataFrame) -> DataFrame:
-    marine = {c: _angle_ok(F.col(c)) for c in ("wave_direction", "swell_wave_direction")}
-    marine |= {c: F.col(c) >= 0 for c in ("wave_height", "swell_wave_height")}
-    marine |= {c: F.col(c) > 0 for c in ("wave_period", "swell_wave_period")}
-    buoy = {
-        "significant_wave_height_m": F.col("significant_wave_height_m") >= 0,
-        "mean_wave_direction_deg": _angle_ok(F.col("mean_wave_direction_deg")),
-        "peak_wave_period_s": F.col("peak_wave_period_s") > 0,
+# Kinds of possible values, and the columns of each table that must hold them.
+POSSIBLE = {
+    "angle": lambda c: c.between(0, 360),
+    "height": lambda c: c >= 0,
+    "period": lambda c: c > 0,
+    "position": lambda c: c.between(0, 1),
+    "index": lambda c: c.between(0, 100),
+}
+
+RANGE_RULES = {
+    "marine_hourly": {
+        "wave_direction": "angle", "swell_wave_direction": "angle", "wave_height": "height",
+        "swell_wave_height": "height", "wave_period": "period", "swell_wave_period": "period",
+    },
+    "weather_hourly": {"wind_direction_10m": "angle"},
+    "surf_spots": {"break_orientation_deg": "angle"},
+    "buoy_pivot": {
+        "mean_wave_direction_deg": "angle",
+        "significant_wave_height_m": "height", "average_upper_third_wave_height_m": "height",
+        "maximum_wave_height_zero_crossing_m": "height", "estimated_maximum_wave_height_m": "height",
+        "generic_significant_wave_height_m": "height",
+        "peak_wave_period_s": "period", "mean_wave_period_s": "period",
+        "average_upper_third_wave_period_s": "period", "generic_average_wave_period_s": "period",
+    },
+    "tide_position_index": {"tide_position": "position", "tide_index": "index"},
+}
+
+
+def _out_of_range(df: DataFrame, table: str, row_key: F.Column) -> DataFrame:
+    rules = {c: POSSIBLE[kind](F.col(c)) for c, kind in RANGE_RULES[table].items()}
+    return q.range_violations(df, table, rules, row_key)
+
+
+def _range_counts(table: str) -> dict[str, F.Column]:
+    """Conditions that impossible values of a table meet, by rule."""
+    return {
+        f"range:{table}.{c}": F.col(c).isNotNull() & ~POSSIBLE[kind](F.col(c))
+        for c, kind in RANGE_RULES[table].items()
     }
-    wind, orientation = "wind_direction_10m", "break_orientation_deg"
-    spots = raw.surf_spots.select("spot_id", f"break_profile.{orientation}")
+
+
+def _orientations(raw: RawTables) -> DataFrame:
+    return raw.surf_spots.select("spot_id", "break_profile.break_orientation_deg")
+
+
+def range_checks(raw: RawTables, pivot: DataFrame) -> DataFrame:
     buoy_key = F.concat_ws("|", F.col("platform_id"), F.col("observation_time").cast("string"))
     return q.union_all(
         [
-            q.range_violations(raw.marine_hourly, "marine_hourly", marine, F.col("id")),
-            q.range_violations(raw.weather_hourly, "weather_hourly", {wind: _angle_ok(F.col(wind))}, F.col("id")),
-            q.range_violations(spots, "surf_spots", {orientation: _angle_ok(F.col(orientation))}, F.col("spot_id")),
-            q.range_violations(pivot, "buoy_pivot", buoy, buoy_key),
+            _out_of_range(raw.marine_hourly, "marine_hourly", F.col("id")),
+            _out_of_range(raw.weather_hourly, "weather_hourly", F.col("id")),
+            _out_of_range(_orientations(raw), "surf_spots", F.col("spot_id")),
+            _out_of_range(pivot, "buoy_pivot", buoy_key),
         ]
     )
 
 
-RANGE_RULES = [
-    "marine_hourly.wave_direction", "marine_hourly.swell_wave_direction",
-    "weather_hourly.wind_direction_10m", "surf_spots.break_orientation_deg",
-    "marine_hourly.wave_height", "marine_hourly.swell_wave_height", "marine_hourly.wave_period",
-    "marine_hourly.swell_wave_period", "buoy_pivot.significant_wave_height_m",
-    "buoy_pivot.mean_wave_direction_deg", "buoy_pivot.peak_wave_period_s",
-]
-
-
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marine, weather, spot, buoy and tide score values outside their possible ranges."""
     m = SurfModel(spark, data_dir)
@@ -174,8 +200,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def tide_score_checks(scored: DataFrame) -> DataFrame:
     """Tide positions outside [0, 1] and tide indexes outside [0, 100]."""
     key = F.concat_ws("|", "spot_id", F.col("observation_time").cast("string"))
-    rules = {"tide_position": F.col("tide_position").between(0, 1), "tide_index": F.col("tide_index").between(0, 100)}
-    return q.range_violations(scored, "tide_position_index", rules, key)
+    return _out_of_range(scored, "tide_position_index", key)
 
 
 def check_one_active_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,14 +243,6 @@ def row_rule_counts(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
     )
 
 
-def _outside(value: F.Column, ok: F.Column) -> F.Column:
-    return value.isNotNull() & ~ok
-
-
-def _angle_ok(c: F.Column) -> F.Column:
-    return (c >= 0) & (c <= 360)
-
-
 def quality_report_of(m: SurfModel) -> DataFrame:
     """The rule set evaluated over the tables of ``m``; every rule is reported.
 
@@ -240,33 +257,13 @@ def quality_report_of(m: SurfModel) -> DataFrame:
     row_rules: dict[str, dict[str, F.Column]] = {}
     for t, (cols, _key) in NOT_NULL_RULES.items():
         row_rules.setdefault(t, {}).update({f"not_null:{t}.{c}": F.col(c).isNull() for c in cols})
-    mh = {
-        "range:marine_hourly.wave_direction": _outside(F.col("wave_direction"), _angle_ok(F.col("wave_direction"))),
-        "range:marine_hourly.swell_wave_direction": _outside(F.col("swell_wave_direction"), _angle_ok(F.col("swell_wave_direction"))),
-        "range:marine_hourly.wave_height": _outside(F.col("wave_height"), F.col("wave_height") >= 0),
-        "range:marine_hourly.swell_wave_height": _outside(F.col("swell_wave_height"), F.col("swell_wave_height") >= 0),
-        "range:marine_hourly.wave_period": _outside(F.col("wave_period"), F.col("wave_period") > 0),
-        "range:marine_hourly.swell_wave_period": _outside(F.col("swell_wave_period"), F.col("swell_wave_period") > 0),
-    }
-    row_rules["marine_hourly"].update(mh)
-    row_rules["weather_hourly"]["range:weather_hourly.wind_direction_10m"] = _outside(
-        F.col("wind_direction_10m"), _angle_ok(F.col("wind_direction_10m"))
-    )
+    for t in ("marine_hourly", "weather_hourly"):
+        row_rules[t].update(_range_counts(t))
     for t, rules in row_rules.items():
         parts.append(row_rule_counts(getattr(raw, t), rules))
-    orientation = F.col("break_profile.break_orientation_deg")
-    parts.append(row_rule_counts(raw.surf_spots, {
-        "range:surf_spots.break_orientation_deg": _outside(orientation, _angle_ok(orientation))
-    }))
-    pivot = buoys.buoy_pivot(load_buoys(raw).rows)
-    parts.append(row_rule_counts(pivot, {
-        "range:buoy_pivot.significant_wave_height_m": _outside(
-            F.col("significant_wave_height_m"), F.col("significant_wave_height_m") >= 0),
-        "range:buoy_pivot.mean_wave_direction_deg": _outside(
-            F.col("mean_wave_direction_deg"), _angle_ok(F.col("mean_wave_direction_deg"))),
-        "range:buoy_pivot.peak_wave_period_s": _outside(
-            F.col("peak_wave_period_s"), F.col("peak_wave_period_s") > 0),
-    }))
+    computed = {"surf_spots": _orientations(raw), "buoy_pivot": buoys.buoy_pivot(load_buoys(raw).rows), "tide_position_index": m.scored_hours}
+    for t, df in computed.items():
+        parts.append(row_rule_counts(df, _range_counts(t)))
 
     def counted(violations: DataFrame, rule: F.Column) -> DataFrame:
         return violations.groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("violations"))
@@ -274,7 +271,7 @@ def quality_report_of(m: SurfModel) -> DataFrame:
     parts.append(counted(unique_checks(raw), F.concat(F.lit("unique:"), "table_name", F.lit("."), "column_name")))
     parts.append(counted(grain_checks(raw), F.concat(F.lit("grain:"), "table_name")))
     parts.append(counted(relationship_checks(raw), F.concat(F.lit("relationships:"), "table_name", F.lit("."), "column_name")))
-    parts.append(counted(accepted_value_checks(raw, m.station_tides), F.concat(F.lit("accepted:"), "field")))
+    parts.append(counted(accepted_value_checks(raw, m.station_tides_written), F.concat(F.lit("accepted:"), "field")))
     parts.append(counted(q.one_active_violations(raw.tide_stations), F.lit("one_active_station")))
     parts.append(counted(q.overlapping_windows(raw.tide_stations), F.lit("station_overlap")))
     parts.append(counted(q.invalid_periods(raw.tide_stations), F.lit("valid_period")))
@@ -285,7 +282,7 @@ def quality_report_of(m: SurfModel) -> DataFrame:
         + [f"grain:{t}" for t in GRAIN_RULES]
         + [f"relationships:{c}.{col}" for c, col, _p, _pc in RELATIONSHIP_RULES]
         + [f"accepted:{f}" for f in ACCEPTED_VALUES]
-        + [f"range:{r}" for r in RANGE_RULES]
+        + [f"range:{t}.{c}" for t, columns in RANGE_RULES.items() for c in columns]
         + ["one_active_station", "station_overlap", "valid_period"]
     )
     rule_table = spark.createDataFrame([(r,) for r in rules], "rule STRING")

@@ -84,4 +84,4 @@ def test_report_counts_equal_listed_violations(spark, sf001):
     listed.update({r[0]: r[1] for r in rng.groupBy(F.concat(F.lit("range:"), "rule")).count().collect()})
     assert all(report[k] == v for k, v in listed.items())
     assert all(v == 0 for k, v in report.items() if k.startswith(("not_null:", "range:")) and k not in listed)
-    assert len(report) == 48 and all(r is not None for r in report.values())
+    assert len(report) == 57 and all(r is not None for r in report.values())
