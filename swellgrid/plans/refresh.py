@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir, prepare_session
 from ..sources.tables import RawTables
-from . import checks, heats, ingest, registry
+from . import checks, heats, ingest, registry, reviews
 from .surf import DEFAULT_AS_OF, SurfModel, complete_days, daily_mart, hourly_mart
 
 
@@ -58,6 +58,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     rejected["buoy_rows_quarantine"] = buoy_load.quarantine
     rejected["unknown_platforms"] = buoy_load.unknown_platforms
     rejected["unknown_events"] = heat_load.unknown_events
+    rejected["refused_items"] = reviews.refused_items_of(raw)
     for name, df in rejected.items():
         written[name] = _write(df, f"{run}/{name}.parquet")
 

@@ -118,6 +118,19 @@ def _rule(provider: str, j: Column) -> tuple[Column, Column, Column]:
     raise ValueError(f"unknown provider {provider!r}")
 
 
+def has_unreadable_time(provider: str, j: Column, n: Column) -> Column:
+    """Whether one of the first ``n`` observation times (daylight: dates) of an item can't be read."""
+    if provider == "station_catalog":
+        return F.lit(False)
+    if provider == "daylight":
+        times, read = j["days"]["date"], F.try_to_date
+    elif provider == "tide_timeline":
+        times, read = j["timeline"]["time"], parse_instant
+    else:
+        times, read = j["hourly"]["time"], parse_instant if provider == "forecast" else parse_wall_time_as_utc
+    return F.exists(F.slice(times, F.lit(1), n.cast("int")), lambda t: read(t).isNull())
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value, of any size.
 
