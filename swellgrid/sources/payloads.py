@@ -128,7 +128,7 @@ def has_unreadable_time(provider: str, j: Column, n: Column) -> Column:
         times, read = j["timeline"]["time"], parse_instant
     else:
         times, read = j["hourly"]["time"], parse_instant if provider == "forecast" else parse_wall_time_as_utc
-    return F.exists(F.slice(times, F.lit(1), n.cast("int")), lambda t: read(t).isNull())
+    return F.exists(F.slice(times, F.lit(1), F.greatest(n.cast("int"), F.lit(0))), lambda t: read(t).isNull())
 
 
 def is_json(text: Column) -> Column:
