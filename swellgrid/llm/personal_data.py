@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,8 +30,11 @@ LEAST_SEEDS = 5
 LEAST_SHARE = 0.8
 LEAST_BELIEF = 0.9
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: An email is found from its at sign, and an address from the start of a run of
+#: digits, so that long runs without either are passed over once.
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
@@ -53,6 +57,15 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    after = 0
+    for sign in _DOMAIN.finditer(text):
+        before = text[max(after, text.rfind("@", after, sign.start()) + 1): sign.start()]
+        if length := len(before) - len(before.rstrip(_LOCAL)):
+            yield sign.start() - length, sign.end()
+            after = sign.end()
+
+
 def standard_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of identifiers in their standard formats, by kind and position."""
     if not _MARKED.search(text):
@@ -60,7 +73,7 @@ def standard_spans(text: str) -> list[tuple[int, int, int]]:
     digits = lambda m: re.sub(r"[^0-9]", "", m.group())
     found = []
     if "@" in text:
-        found += [(0, *m.span()) for m in _EMAIL.finditer(text)]
+        found += [(0, *span) for span in _emails(text)]
     found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.group().split("."))]
     found += [(2, *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 16 and 16 <= len(d := digits(m)) <= 19 and passes_luhn(d)]
     if "+" in text:
