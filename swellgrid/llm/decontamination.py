@@ -26,7 +26,7 @@ def with_shingles(rows: DataFrame, text: str = "text", name: str = "shingles") -
     """Add the distinct shingle hashes of a text; rows of fewer words have none and are left out."""
     words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     runs = F.transform(
-        F.slice("_words", F.lit(1), F.size("_words") - (SHINGLE_WORDS - 1)),
+        F.slice("_words", F.lit(1), F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda w, i: F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, SHINGLE_WORDS))),
     )
     return rows.withColumn("_words", words).where(F.size("_words") >= SHINGLE_WORDS).withColumn(name, F.array_distinct(runs)).drop("_words")
@@ -59,14 +59,30 @@ def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containm
     fewer than five words, and empty tables match nothing.
     """
     sketches = publish(docs.sparkSession, item_sketches(items, containment), "item-sketches")
+    rows = docs.select(*dict.fromkeys([*keep, "text"]))
     if sketches.count() <= BROADCAST_ROWS:
-        sketches = F.broadcast(sketches)
-    rows = with_shingles(docs.select(*dict.fromkeys([*keep, "text"]))).select(*keep, "shingles")
-    hits = rows.select("*", F.explode_outer("shingles").alias("probe")).join(sketches, "probe")
+        shingled = with_shingles(rows).select(*keep, "shingles")
+        hits = shingled.select("*", F.explode_outer("shingles").alias("probe")).join(F.broadcast(sketches), "probe")
+    else:
+        hits = _shuffled_hits(rows, sketches)
     share = F.size(F.array_intersect("item", "shingles")) / F.size("item")
     return hits.select(*keep, "item_id", share.alias("containment")).where(F.col("containment") >= containment).distinct()
 
 
+def _shuffled_hits(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Documents with the items whose sketches they meet, found by a shuffle of single shingles.
+
+    Only a text's key goes with each shingle.  Full sets are joined to the
+    pairs that met, so none is repeated for every shingle of its text.
+    """
+    key = unused([*rows.columns, *sketches.columns], "text_key")
+    keyed = rows.withColumn(key, F.xxhash64("text"))
+    probes = with_shingles(keyed.select(key, "text")).select(key, F.explode_outer("shingles").alias("probe"))
+    met = publish(rows.sparkSession, probes.join(sketches.select("probe", "item_id"), "probe").select(key, "item_id").distinct(), "item-meetings")
+    sets = sketches.select("item_id", "item").distinct()
+    return with_shingles(keyed.join(met, key)).join(sets, "item_id")
+
+
 def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents that contain no item, with all their columns."""
     key = unused(docs.columns, "text_key")

@@ -65,7 +65,9 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 128
 
 
-def test_contained_items_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 0])
+def test_contained_items_equal_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(5)
     items = [_text(rng, n) for n in (5, 12, 30, 60, 3)] + [None]
     docs = [_text(rng, 400) + " " + item + ". " + _text(rng, 50) for item in items[:4]]
