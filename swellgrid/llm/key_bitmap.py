@@ -1,4 +1,8 @@
-"""Bitmaps over keys: of a fixed size, whatever the number of keys, so that they can be broadcast."""
+"""Bitmaps over keys: of a fixed size, whatever the number of keys, so that they can be broadcast.
+
+They only spare work.  As the number of keys nears the number of bits, most
+keys seem to be held, and callers look ever more rows up by a join.
+"""
 
 from __future__ import annotations
 
