@@ -22,6 +22,8 @@ from .batches import read_table, slices, with_columns
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noframes".split())
 _UNSEEN = frozenset("head script style template noscript iframe noframes datalist object audio video canvas svg math select".split())
+#: All that a head can hold; anything else ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 _PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 _BLOCK = _PARAGRAPH | frozenset(
     "html body address article aside caption center dd details dialog div dt fieldset figcaption footer form header legend li main menu nav "
@@ -75,7 +77,10 @@ def parse(html: str) -> Element:
     while at < len(html):
         found = _TAG.search(html, at)
         if text := html[at: found.start() if found else len(html)]:
-            stack[-1].children.append(unescape(text))
+            text = unescape(text)
+            if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+                stack.pop()
+            stack[-1].children.append(text)
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
@@ -84,6 +89,8 @@ def parse(html: str) -> Element:
         if found[1]:
             close({tag}, _SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             continue
+        if stack[-1].tag == "head" and tag not in _IN_HEAD:
+            stack.pop()
         if tag in _ENDS_PARAGRAPH:
             close({"p"}, _SCOPES)
         if tag in _ENDS:
