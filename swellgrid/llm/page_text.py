@@ -21,7 +21,17 @@ from .batches import read_table, slices, with_columns
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noframes".split())
-_UNSEEN = frozenset("head script style template noscript iframe noframes datalist object audio video canvas svg math select".split())
+_UNSEEN = frozenset("head script style template noscript iframe noframes datalist object audio video canvas".split())
+#: Parts of drawings and formulas that are definitions or notes, not shown where they stand.
+_UNSEEN_INSIDE = frozenset("defs title desc metadata symbol clippath mask marker pattern annotation annotation-xml mphantom".split())
+#: Elements of formulas whose text keeps its blanks, and parts that stand apart from their neighbours.
+_FORMULA_TEXT = frozenset("mi mn mo ms mtext".split())
+_HOLDS_HTML = _FORMULA_TEXT | {"foreignobject"}
+_APART = frozenset("text mtd mfrac".split())
+#: HTML tags that end a drawing or formula left open.
+_ENDS_INSIDE = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small "
+    "span strong strike sub sup table tt u ul var".split())
 #: All that a head can hold; anything else ends it.
 _IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 _PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
@@ -33,10 +43,10 @@ _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr", "caption"}, {"table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"})),
-    "option": ({"option"}, {"select", "datalist"}), "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"optgroup"}, {"select"}), "body": ({"head"}, set()),
 }
 _ENDS_PARAGRAPH = _BLOCK - frozenset("html body td th tr tbody thead tfoot caption option optgroup".split())
-_SCOPES = frozenset("table td th caption button object".split())
+_SCOPES = frozenset("table td th caption button object foreignobject".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
@@ -49,10 +59,14 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    #: ``svg``, ``text`` (of a drawing) or ``math`` for what a drawing or formula holds.
+    inside: str = ""
 
     @property
     def hidden(self) -> bool:
         a = self.attributes
+        if self.inside and (self.tag in _UNSEEN_INSIDE or a.get("display") == "none" or a.get("visibility") in ("hidden", "collapse")):
+            return True
         return self.tag in _UNSEEN or bool(a) and ("hidden" in a or self.tag == "dialog" and "open" not in a or bool(_HIDDEN_STYLE.search(a.get("style", ""))))
 
 
@@ -69,9 +83,11 @@ def parse(html: str) -> Element:
             if stack[i].tag in stop:
                 return
 
-    def start(tag: str, attributes: dict[str, str]) -> None:
-        stack[-1].children.append(element := Element(tag, attributes))
-        if tag not in _VOID:
+    def start(tag: str, attributes: dict[str, str], closed: bool = False) -> None:
+        inside = "" if stack[-1].tag in _HOLDS_HTML else stack[-1].inside
+        inside = tag if tag in ("svg", "math") else "text" if inside == "svg" and tag == "text" else inside
+        stack[-1].children.append(element := Element(tag, attributes, inside=inside))
+        if tag not in _VOID and not (closed and inside):
             stack.append(element)
 
     while at < len(html):
@@ -80,7 +96,10 @@ def parse(html: str) -> Element:
             text = unescape(text)
             if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
                 stack.pop()
-            stack[-1].children.append(text)
+            within = stack[-1]
+            # A drawing shows only its text elements, and a formula no blanks between its parts.
+            if not (within.inside == "svg" and within.tag != "foreignobject" or within.inside == "math" and within.tag not in _FORMULA_TEXT and text.isspace()):
+                within.children.append(text)
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
@@ -89,16 +108,21 @@ def parse(html: str) -> Element:
         if found[1]:
             close({tag}, _SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             continue
+        while tag in _ENDS_INSIDE and stack[-1].inside and stack[-1].tag not in _HOLDS_HTML:
+            stack.pop()
         if stack[-1].tag == "head" and tag not in _IN_HEAD:
             stack.pop()
         if tag in _ENDS_PARAGRAPH:
             close({"p"}, _SCOPES)
         if tag in _ENDS:
             close(*_ENDS[tag])
+        if tag == "optgroup":
+            close({"option"}, {"select"})
         if tag in ("td", "th") and stack[-1].tag in ("table", "thead", "tbody", "tfoot"):
             start("tr", {})
-        start(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(found[3])} if found[3].strip(" /") else {})
-        if tag in _RAW:
+        start(tag, {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(found[3])} if found[3].strip(" /") else {},
+              closed := found[3].endswith("/"))
+        if tag in _RAW and not (closed and stack[-1].inside):
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.I).search(html, at)
             if tag == "textarea":
                 stack[-1].children.append(unescape(html[at: end.start()]))
@@ -106,6 +130,32 @@ def parse(html: str) -> Element:
     return root
 
 
+def _shown(select: Element) -> list[Element | str]:
+    """What a select box shows: all options of a list, else the chosen one or the first that can be."""
+    size = select.attributes.get("size", "")
+    if "multiple" in select.attributes or size.isdecimal() and int(size) > 1:
+        return select.children
+    chosen = first = None
+    todo = [(child, False) for child in reversed(select.children)]
+    while todo:
+        node, disabled = todo.pop()
+        if isinstance(node, str):
+            continue
+        disabled = disabled or node.tag in ("option", "optgroup") and "disabled" in node.attributes
+        if node.tag != "option":
+            todo.extend((child, disabled) for child in reversed(node.children))
+        elif "selected" in node.attributes:
+            chosen = node
+        elif not (first or disabled):
+            first = node
+    option = chosen or first
+    return [" ", Element("span", {}, _labelled(option)), " "] if option else []
+
+
+def _labelled(option: Element) -> list[Element | str]:
+    return [label] if (label := option.attributes.get("label")) else option.children
+
+
 class _Flow:
     """Lines of text in the making, with the breaks that are due before the next word."""
 
@@ -199,6 +249,16 @@ def render(root: Element) -> str:
             flow.inline(node.attributes["alt"])
         if breaks and tag not in ("td", "th", "tr"):
             flow.want(breaks)
+        if tag == "select":
+            node = Element(tag, {}, _shown(node))
+        elif tag == "option":
+            node = Element(tag, {}, _labelled(node))
+        elif tag == "optgroup" and node.attributes.get("label"):
+            flow.inline(node.attributes["label"])
+        elif node.inside and (tag in _APART or tag == "tspan" and "x" in node.attributes):
+            # Its place is lost, so a blank keeps it from the words around it.
+            between = [" "] if tag == "mfrac" else []
+            node = Element("span", {}, [" ", *(x for child in node.children for x in (child, *between)), " "])
         if tag == "table":
             tables.append([])
         elif tag == "tr" and tables:
