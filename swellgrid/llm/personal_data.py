@@ -38,8 +38,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]")
-#: A word with a digit or an at sign, and the part of it between punctuation.
-_TOKEN = re.compile(r"(?<!\S)\S*[0-9@]\S*")
+#: The rest of an email from its at sign on, where that or a dot is spelled out: ``(at)mail.example``, `` at mail dot example``.
+_LABEL, _DOT = r"(?:[^\W_]|-){1,63}", r"(?: ?[(\[{<] ?dot ?[)\]}>] ?| dot |_dot_)"
+_SPELLED = re.compile(rf"(?:[(\[{{<] ?at ?[)\]}}>] ?{_LABEL}(?:\.|{_DOT})|_at_{_LABEL}(?:\.|{_DOT})|(?: at |@){_LABEL}{_DOT}){_LABEL}(?:(?:\.|{_DOT}){_LABEL})*", re.I)
+#: A piece with a digit or an at sign between blanks and separators, the part of it between punctuation, and a field name before a value.
+_PIECE = r"[^\s,;|=&<>\"'`\u2018-\u201f\xab\xbb]"
+_TOKEN = re.compile(rf"(?<!{_PIECE}){_PIECE}*[0-9@]{_PIECE}*")
+_FIELD = re.compile(r"(?![0-9A-Fa-f]{1,4}:)[^\W\d_]+:(?!//)")
 _CORE = re.compile(r"[^\W_](?:\S*[^\W_])?")
 _WORD = re.compile(r"[^\W\d_]+")
 _LEAST_CHARS, _LEAST_DIGITS = 7, 5
@@ -92,24 +97,41 @@ def _instance(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.lower().encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with blanks in place of the spans."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join(parts) + text[at:]
+
+
+def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
+    after = 0
+    for rest in _SPELLED.finditer(text):
+        before = text[max(after, rest.start() - 65): rest.start()].removesuffix(" ")
+        if name := before[len(before.rstrip(_LOCAL)):].lstrip("._%+-"):
+            yield max(after, rest.start() - 65) + len(before) - len(name), rest.end()
+            after = rest.end()
+
+
 def unknown_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Identifier-like strings outside the known spans."""
-    if not _MARKED.search(text):
-        return []
-    taken, out, k = sorted((s, e) for _, s, e in known), [], 0
-    for token in _TOKEN.finditer(text):
-        core = _CORE.search(text, *token.span())
-        if not core:
-            continue
-        start, end = core.span()
-        while k < len(taken) and taken[k][1] <= start:
-            k += 1
-        value = core.group()
-        if any(s < end and start < e for s, e in taken[k: k + 4]) or len(value) < _LEAST_CHARS:
+    """Identifier-like strings outside the known spans, each piece between separators by itself."""
+    rest = _without(text, [(s, e) for _, s, e in known])
+    out = list(_spelled_emails(rest))
+    if not _MARKED.search(rest):
+        return out
+    rest = _without(rest, out)
+    for token in _TOKEN.finditer(rest):
+        core = _CORE.search(rest, *token.span())
+        if core and (name := _FIELD.match(rest, *core.span())):
+            core = _CORE.search(rest, name.end(), core.end())
+        if not core or len(value := core.group()) < _LEAST_CHARS:
             continue
         if "@" in value or sum(map(str.isdigit, value)) >= _LEAST_DIGITS:
-            out.append((start, end))
-    return out
+            out.append(core.span())
+    return sorted(out)
 
 
 def mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
