@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from .batches import read_table, slices, with_columns
 
 UNKNOWN = "und"
-#: Labelled rows that the model is fitted on, and n-grams drawn from each.
+#: Labelled rows that the model is fitted on, rows of each language at least, and n-grams drawn from each row.
 SAMPLE_ROWS = 4000
+LEAST_ROWS = 100
 GRAMS_PER_ROW = 256
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -70,14 +71,21 @@ class LanguageModel:
 
 
 def train(grams: np.ndarray, labels: list[str], seed: int = 7) -> LanguageModel:
-    """Fit a model to rows of n-gram buckets (rows x GRAMS_PER_ROW) and their languages."""
+    """Fit a model to rows of n-gram buckets (rows x GRAMS_PER_ROW) and their languages.
+
+    A fifth of each language sets the temperature.  Rows of scarce languages
+    are repeated, so that a few texts are enough to learn one.
+    """
     languages = tuple(sorted(set(labels)))
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((BUCKETS, len(languages)), np.float32))
     rng = np.random.default_rng(seed)
     y = np.array([languages.index(x) for x in labels])
     order = rng.permutation(len(y))
-    held, fit = order[: len(y) // 5], order[len(y) // 5:]
+    own = [order[y[order] == k] for k in range(len(languages))]
+    held, fits = np.concatenate([x[: len(x) // 5] for x in own]), [x[len(x) // 5:] for x in own]
+    least = min(LEAST_ROWS * 4 // 5, max(map(len, fits)))
+    fit = np.concatenate([np.resize(x, max(least, len(x))) for x in fits])
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -115,11 +123,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def fit_sample(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Train on about ``sample_rows`` of the usable rows with text and language.
 
-    Rows are taken by a hash of their id, so each language and source has its
-    share; of each row, n-grams are drawn from all over its text.
+    Rows are taken by a hash of id and text.  Each language has its share, but
+    ``LEAST_ROWS`` at least, or all of its rows if it has fewer: the sample
+    grows with the number of languages, not with the corpus.  Of each row,
+    n-grams are drawn from all over its text.
     """
-    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = sample_rows / max(1, labelled.count())
+    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return train(np.empty((0, GRAMS_PER_ROW), np.int32), [])
+    share = sample_rows / sum(counts.values())
+    below = [(lang, int(min(1.0, max(share, LEAST_ROWS / n)) * (1 << 40))) for lang, n in counts.items()]
+    limits = docs.sparkSession.createDataFrame(below, "lang string, below long")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -130,7 +145,7 @@ def fit_sample(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS)
                 "grams": pa.array([g.astype(np.int32).tobytes() for _, g in found], pa.binary()),
             })
 
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    chosen = labelled.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.col("below"))
     rows = sorted(chosen.select("lang", "text").mapInArrow(draw, "lang string, grams binary").collect())
     grams = np.frombuffer(b"".join(bytes(r.grams) for r in rows), np.int32).reshape(-1, GRAMS_PER_ROW)
     return train(grams, [r.lang for r in rows])
@@ -142,7 +157,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], min_confide
 
     Null texts and texts without a letter are ``und`` with score 0.  A row is
     rejected if its calibrated probability is below ``min_confidence``: the
-    model is then likelier to be wrong than right.
+    model is then likelier to be wrong than right.  A model without languages
+    can't judge, so it rejects nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -150,7 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], min_confide
         for batch in slices(batches, "text"):
             found = [shared.value.predict(text) for text in batch.column("text").to_pylist()]
             new = (pa.array([x for x, _ in found], pa.string()), pa.array([p for _, p in found], pa.float64()),
-                   pa.array([p < min_confidence for _, p in found], pa.bool_()))
+                   pa.array([bool(shared.value.languages) and p < min_confidence for _, p in found], pa.bool_()))
             yield with_columns(batch, keep, **dict(zip(names, new)))
 
     schema = docs.select(*keep, *(F.lit(x).alias(name) for x, name in zip(("", 0.0, False), names))).schema
