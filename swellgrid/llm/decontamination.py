@@ -73,14 +73,17 @@ def _shuffled_hits(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     """Documents with the items whose sketches they meet, found by a shuffle of single shingles.
 
     Only a text's key goes with each shingle.  Full sets are joined to the
-    pairs that met, so none is repeated for every shingle of its text.
+    pairs that met, so none is repeated for every shingle of its text.  Items
+    go by a hash of their set, since their ids may be null.
     """
     key = unused([*rows.columns, *sketches.columns], "text_key")
     keyed = rows.withColumn(key, F.xxhash64("text"))
     probes = with_shingles(keyed.select(key, "text")).select(key, F.explode_outer("shingles").alias("probe"))
-    met = publish(rows.sparkSession, probes.join(sketches.select("probe", "item_id"), "probe").select(key, "item_id").distinct(), "item-meetings")
-    sets = sketches.select("item_id", "item").distinct()
-    return with_shingles(keyed.join(met, key)).join(sets, "item_id")
+    item_key = unused([*keyed.columns, *sketches.columns], "item_key")
+    sketches = sketches.withColumn(item_key, F.xxhash64("item"))
+    met = publish(rows.sparkSession, probes.join(sketches.select("probe", item_key), "probe").select(key, item_key).distinct(), "item-meetings")
+    sets = sketches.select(item_key, "item_id", "item").distinct()
+    return with_shingles(keyed.join(met, key)).join(sets, item_key)
 
 
 def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:

@@ -76,8 +76,9 @@ def test_contained_items_equal_brute_force(spark, monkeypatch, broadcast_rows):
     worn[0] = worn[-1] = "changed"
     docs += [half, " ".join(worn).upper(), None, "", "short", docs[0]]
     d = spark.createDataFrame(list(enumerate(docs)), "doc_id LONG, text STRING")
-    i = spark.createDataFrame(list(enumerate(items)), "item_id LONG, text STRING")
-    want = {(a, b) for a, x in enumerate(docs) for b, y in enumerate(items)
+    ids = [0, None, 2, None, 4, 5]
+    i = spark.createDataFrame(list(zip(ids, items)), "item_id LONG, text STRING")
+    want = {(a, b) for a, x in enumerate(docs) for b, y in zip(ids, items)
             if len((y or "").split()) >= 5 and len(_grams(y) & _grams(x)) >= 0.8 * len(_grams(y))}
     got = decontamination.contained_items(d, i, ["doc_id"]).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want) and want
