@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Tokens after which a sequence takes no further conversation.
+#: Tokens after which a sequence takes no further conversation, besides the opening that it shares.
 SEQUENCE_TOKENS = 8192
 
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
@@ -66,10 +66,23 @@ class _Sequence:
     #: Turns from the root to the latest leaf, with their numbers.
     path: list[tuple[tuple[str, str], int]] = field(default_factory=list)
 
-    def add(self, conv_id: int | None, turns: list[tuple[str, str]], encode) -> None:
+    def shared(self, turns: list[tuple[str, str]]) -> int:
+        """Opening turns that a conversation shares with the latest one."""
         shared = 0
         while shared < min(len(turns), len(self.path)) and self.path[shared][0] == turns[shared]:
             shared += 1
+        return shared
+
+    def full(self, turns: list[tuple[str, str]], limit: int) -> bool:
+        """Whether the sequence has reached its limit without the opening that it shares with a conversation."""
+        if len(self.conversations) >= limit or len(self.tokens) < limit:
+            return len(self.conversations) >= limit
+        shared = self.shared(turns)
+        opening = self.turns[self.path[shared - 1][1]]["attends"] if shared else []
+        return len(self.tokens) - sum(x["end"] - x["start"] for x in opening) >= limit
+
+    def add(self, conv_id: int | None, turns: list[tuple[str, str]], encode) -> None:
+        shared = self.shared(turns)
         del self.path[shared:]
         for role, text in turns[shared:]:
             above = self.turns[self.path[-1][1]]["attends"] if self.path else []
@@ -92,6 +105,18 @@ class _Sequence:
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _SCHEMA)], schema=_SCHEMA)
 
 
+def _packed(conversations: Iterable[tuple[int | None, list[tuple[str, str]]]], encode, limit: int) -> Iterator[_Sequence]:
+    """Sequences of neighbouring conversations; a long opening is there once for a bounded group of them."""
+    sequence = _Sequence()
+    for conv_id, turns in conversations:
+        if sequence.full(turns, limit):
+            yield sequence
+            sequence = _Sequence()
+        sequence.add(conv_id, turns, encode)
+    if sequence.conversations:
+        yield sequence
+
+
 class _Encoder:
     """Token ids of template parts and texts; template parts are remembered."""
 
@@ -123,7 +148,8 @@ def format_conversations(rows: DataFrame, tokenizer_path: str, sequence_tokens:
     to, and its conversations with their last turn.  Turns go by number, those
     with equal numbers by role and text; repeated rows stay.  Null roles and
     texts count as empty, and rows without a ``conv_id`` are one conversation.
-    A conversation longer than a sequence has one to itself.
+    A conversation longer than a sequence stays whole, and those that share its
+    opening may follow it there.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
@@ -133,14 +159,10 @@ def format_conversations(rows: DataFrame, tokenizer_path: str, sequence_tokens:
     ordered = ordered.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").select("conv_id", "turns")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = _Encoder(spec), _Sequence()
-        for batch in batches:
-            for conv_id, turns in zip(batch.column("conv_id").to_pylist(), batch.column("turns").to_pylist()):
-                if len(sequence.tokens) >= sequence_tokens or len(sequence.conversations) >= sequence_tokens:
-                    yield sequence.batch()
-                    sequence = _Sequence()
-                sequence.add(conv_id, [(t["role"], t["text"]) for t in turns], encode)
-        if sequence.conversations:
+        conversations = (
+            (conv_id, [(t["role"], t["text"]) for t in turns])
+            for batch in batches for conv_id, turns in zip(batch.column("conv_id").to_pylist(), batch.column("turns").to_pylist()))
+        for sequence in _packed(conversations, _Encoder(spec), sequence_tokens):
             yield sequence.batch()
 
     return ordered.mapInArrow(pack, _DDL)
