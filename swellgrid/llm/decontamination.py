@@ -18,18 +18,19 @@ from .batches import read_table, unused
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Sketch rows that may be broadcast; larger sketches are joined by a shuffle.
-BROADCAST_ROWS = 500_000
+#: Shingles of all items together that may be broadcast, about 50 bytes each; larger benchmarks are joined by a shuffle.
+BROADCAST_SHINGLES = 1_000_000
 
 
-def with_shingles(rows: DataFrame, text: str = "text", name: str = "shingles") -> DataFrame:
-    """Add the distinct shingle hashes of a text; rows of fewer words have none and are left out."""
-    words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    runs = F.transform(
-        F.slice("_words", F.lit(1), F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(0))),
-        lambda w, i: F.xxhash64(w, *(F.get("_words", i + k) for k in range(1, SHINGLE_WORDS))),
-    )
-    return rows.withColumn("_words", words).where(F.size("_words") >= SHINGLE_WORDS).withColumn(name, F.array_distinct(runs)).drop("_words")
+def shingles(words: Column, n: int) -> Column:
+    """Hashes of all runs of ``n`` words, repeats included."""
+    firsts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (n - 1), F.lit(0)))
+    return F.transform(firsts, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, n))))
+
+
+def split_words(text: str) -> Column:
+    """The words of a text in lower case."""
+    return F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
 def sketch_size(n: Column, containment: float = CONTAINMENT) -> Column:
@@ -41,56 +42,76 @@ def sketch_size(n: Column, containment: float = CONTAINMENT) -> Column:
     return (F.floor(n * (1 - containment) + 1e-9) + 1).cast("int")
 
 
-def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """One row per hash of each item's sketch, with the item's full shingle set.
+def item_sets(items: DataFrame, least_words: int = 1) -> DataFrame:
+    """Items with their distinct shingles: ``item_key``, ``item_id``, ``item`` and the ``run`` of words that a shingle has.
+
+    An item of fewer than five words is one run of them all.
+    """
+    sized = items.select("item_id", split_words("text").alias("words")).where(F.size("words") >= max(1, least_words))
+    long = F.when(F.size("words") >= SHINGLE_WORDS, shingles(F.col("words"), SHINGLE_WORDS)).otherwise(F.array(F.xxhash64("words")))
+    sized = sized.select("item_id", F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("run"), F.array_distinct(long).alias("item"))
+    return sized.select(F.xxhash64("item", "item_id").alias("item_key"), "*").distinct()
+
+
+def item_sketches(sets: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """One row (``probe``, ``item_key``) for every hash of each item's sketch.
 
     Sizes are partitioned by powers of two; an item's sketch is that of the
     largest size of its partition.
     """
-    sized = with_shingles(items.select("item_id", "text"), name="item").drop("text")
-    upper = F.least(F.size("item"), sketch_size(F.pow(2, F.ceil(F.log2(F.size("item").cast("double"))))))
-    return sized.withColumn("probe", F.explode(F.slice(F.array_sort("item"), F.lit(1), upper)))
+    upper = F.least(F.size("item"), sketch_size(F.pow(2, F.ceil(F.log2(F.size("item").cast("double")))), containment))
+    return sets.select("item_key", F.explode(F.slice(F.array_sort("item"), F.lit(1), upper)).alias("probe"))
 
 
-def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containment: float = CONTAINMENT) -> DataFrame:
+def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containment: float = CONTAINMENT, least_words: int = 1) -> DataFrame:
     """Pairs of documents and the items they contain, once each, with the share of the item's shingles.
 
-    ``docs`` has ``text`` and the kept columns.  Null texts, texts and items of
-    fewer than five words, and empty tables match nothing.
+    ``docs`` has ``text`` and the kept columns; the result adds ``item_id``
+    and ``containment``.  An item of fewer than five words must occur as it
+    stands; items below ``least_words`` are left out.  Null texts, texts
+    without words and empty tables match nothing.
     """
-    sketches = publish(docs.sparkSession, item_sketches(items, containment), "item-sketches")
-    rows = docs.select(*dict.fromkeys([*keep, "text"]))
-    if sketches.count() <= BROADCAST_ROWS:
-        shingled = with_shingles(rows).select(*keep, "shingles")
-        hits = shingled.select("*", F.explode_outer("shingles").alias("probe")).join(F.broadcast(sketches), "probe")
+    spark = docs.sparkSession
+    sets = publish(spark, item_sets(items, least_words), "item-sets")
+    total = sets.agg(F.sum(F.size("item")), F.collect_set("run")).first()
+    sketches = publish(spark, item_sketches(sets, containment), "item-sketches")
+    rows = docs.select(F.struct(*keep).alias("kept"), "text")
+    runs = sorted({SHINGLE_WORDS, *total[1]})
+    if (total[0] or 0) <= BROADCAST_SHINGLES:
+        met = _with_shingles(rows, runs).select("*", F.explode("shingles").alias("probe")).join(F.broadcast(sketches), "probe")
+        hits = met.join(F.broadcast(sets), "item_key")
     else:
-        hits = _shuffled_hits(rows, sketches)
+        hits = _shuffled_hits(rows, sketches, runs).join(sets, "item_key")
     share = F.size(F.array_intersect("item", "shingles")) / F.size("item")
-    return hits.select(*keep, "item_id", share.alias("containment")).where(F.col("containment") >= containment).distinct()
+    names = [unused(keep, n) for n in ("item_id", "containment")]
+    found = hits.select("kept", F.col("item_id").alias(names[0]), share.alias(names[1])).where(F.col(names[1]) >= containment).distinct()
+    return found.select(*(F.col("kept")[c].alias(c) for c in keep), *names)
+
+
+def _with_shingles(rows: DataFrame, runs: list[int]) -> DataFrame:
+    """Replace ``text`` by the distinct ``shingles`` of its words, for each length of run."""
+    worded = rows.withColumn("words", split_words("text")).where(F.size("words") >= runs[0]).drop("text")
+    every = [shingles(F.col("words"), n) for n in runs]
+    return worded.withColumn("shingles", F.array_distinct(F.concat(*every) if len(every) > 1 else every[0])).drop("words")
 
 
-def _shuffled_hits(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+def _shuffled_hits(rows: DataFrame, sketches: DataFrame, runs: list[int]) -> DataFrame:
     """Documents with the items whose sketches they meet, found by a shuffle of single shingles.
 
     Only a text's key goes with each shingle.  Full sets are joined to the
-    pairs that met, so none is repeated for every shingle of its text.  Items
-    go by a hash of their set, since their ids may be null.
+    pairs that met, so none is repeated for every shingle of its text.
     """
-    key = unused([*rows.columns, *sketches.columns], "text_key")
-    keyed = rows.withColumn(key, F.xxhash64("text"))
-    probes = with_shingles(keyed.select(key, "text")).select(key, F.explode_outer("shingles").alias("probe"))
-    item_key = unused([*keyed.columns, *sketches.columns], "item_key")
-    sketches = sketches.withColumn(item_key, F.xxhash64("item"))
-    met = publish(rows.sparkSession, probes.join(sketches.select("probe", item_key), "probe").select(key, item_key).distinct(), "item-meetings")
-    sets = sketches.select(item_key, "item_id", "item").distinct()
-    return with_shingles(keyed.join(met, key)).join(sets, item_key)
-
-
-def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
+    probes = _with_shingles(keyed.select("text_key", "text"), runs).select("text_key", F.explode("shingles").alias("probe"))
+    met = publish(rows.sparkSession, probes.join(sketches, "probe").select("text_key", "item_key").distinct(), "item-meetings")
+    return _with_shingles(keyed.join(met, "text_key"), runs)
+
+
+def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, least_words: int = 1) -> DataFrame:
+    """The documents that contain no item of ``least_words`` words or more, with all their columns."""
     key = unused(docs.columns, "text_key")
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    found = contained_items(keyed.select(key, "text"), items, [key], containment).select(key).distinct()
+    found = contained_items(keyed.select(key, "text"), items, [key], containment, least_words).select(key).distinct()
     return keyed.join(publish(docs.sparkSession, found, "contaminated"), key, "left_anti").select(*docs.columns)
 
 

@@ -65,25 +65,32 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 128
 
 
-@pytest.mark.parametrize("broadcast_rows", [decontamination.BROADCAST_ROWS, 0])
-def test_contained_items_equal_brute_force(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+def _has_run(words, run):
+    return any(words[i: i + len(run)] == run for i in range(len(words) - len(run) + 1))
+
+
+@pytest.mark.parametrize("broadcast_shingles", [decontamination.BROADCAST_SHINGLES, 0])
+def test_contained_items_equal_brute_force(spark, monkeypatch, broadcast_shingles):
+    monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", broadcast_shingles)
     rng = random.Random(5)
-    items = [_text(rng, n) for n in (5, 12, 30, 60, 3)] + [None]
-    docs = [_text(rng, 400) + " " + item + ". " + _text(rng, 50) for item in items[:4]]
+    items = [_text(rng, n) for n in (5, 12, 30, 60, 4, 3, 2)] + ["What is surface tension?", "buoyancy", None, "?!"]
+    docs = [_text(rng, 400) + " " + item + ". " + _text(rng, 50) for item in items[:9]]
     half = " ".join(items[3].split()[:30])
     worn = items[3].split()
     worn[0] = worn[-1] = "changed"
-    docs += [half, " ".join(worn).upper(), None, "", "short", docs[0]]
-    d = spark.createDataFrame(list(enumerate(docs)), "doc_id LONG, text STRING")
-    ids = [0, None, 2, None, 4, 5]
-    i = spark.createDataFrame(list(zip(ids, items)), "item_id LONG, text STRING")
-    want = {(a, b) for a, x in enumerate(docs) for b, y in zip(ids, items)
-            if len((y or "").split()) >= 5 and len(_grams(y) & _grams(x)) >= 0.8 * len(_grams(y))}
-    got = decontamination.contained_items(d, i, ["doc_id"]).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want) and want
-    clean = {r.doc_id for r in decontamination.without_items(d, i).collect()}
-    assert clean == set(range(len(docs))) - {a for a, _ in want}
+    docs += [half, " ".join(worn).upper(), None, "", "short", "BUOYANCY!", "surface tension is what", docs[0], items[5], " ".join(items[5].split()[:2])]
+    d = spark.createDataFrame([(i, t, "x") for i, t in enumerate(docs)], "doc_id LONG, text STRING, item_id STRING")
+    ids = [0, None, 2, None, *range(4, len(items))]
+    i = spark.createDataFrame([*zip(ids, items), (0, items[0])], "item_id LONG, text STRING")
+    split = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
+    found = lambda x, y: split(y) and (_has_run(split(x), split(y)) if len(split(y)) < 5 else len(_grams(y) & _grams(x)) >= 0.8 * len(_grams(y)))
+    for least in (1, 3):
+        want = {(a, b) for a, x in enumerate(docs) for b, y in zip(ids, items) if found(x, y) and len(split(y)) >= least}
+        got = decontamination.contained_items(d, i, ["doc_id", "item_id"], least_words=least).collect()
+        assert {(r.doc_id, r._item_id) for r in got} == want and len(got) == len(want) and {r.item_id for r in got} == {"x"}
+        clean = {r.doc_id for r in decontamination.without_items(d, i, least_words=least).collect()}
+        assert clean == set(range(len(docs))) - {a for a, _ in want}
+    assert decontamination.contained_items(d, i.limit(0), ["doc_id"]).count() == decontamination.contained_items(d.limit(0), i, ["doc_id"]).count() == 0
 
 
 def test_search_equals_brute_force(spark):
