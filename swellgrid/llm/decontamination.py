@@ -60,7 +60,7 @@ def item_sketches(sets: DataFrame, containment: float = CONTAINMENT) -> DataFram
     largest size of its partition.
     """
     upper = F.least(F.size("item"), sketch_size(F.pow(2, F.ceil(F.log2(F.size("item").cast("double")))), containment))
-    return sets.select("item_key", F.explode(F.slice(F.array_sort("item"), F.lit(1), upper)).alias("probe"))
+    return sets.select("item_key", F.explode_outer(F.slice(F.array_sort("item"), F.lit(1), upper)).alias("probe"))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containment: float = CONTAINMENT, least_words: int = 1) -> DataFrame:
@@ -78,7 +78,7 @@ def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containm
     rows = docs.select(F.struct(*keep).alias("kept"), "text")
     runs = sorted({SHINGLE_WORDS, *total[1]})
     if (total[0] or 0) <= BROADCAST_SHINGLES:
-        met = _with_shingles(rows, runs).select("*", F.explode("shingles").alias("probe")).join(F.broadcast(sketches), "probe")
+        met = _with_shingles(rows, runs).select("*", F.explode_outer("shingles").alias("probe")).join(F.broadcast(sketches), "probe")
         hits = met.join(F.broadcast(sets), "item_key")
     else:
         hits = _shuffled_hits(rows, sketches, runs).join(sets, "item_key")
@@ -89,7 +89,11 @@ def contained_items(docs: DataFrame, items: DataFrame, keep: list[str], containm
 
 
 def _with_shingles(rows: DataFrame, runs: list[int]) -> DataFrame:
-    """Replace ``text`` by the distinct ``shingles`` of its words, for each length of run."""
+    """Replace ``text`` by the distinct ``shingles`` of its words, for each length of run.
+
+    Unnest them with ``explode_outer``: before a plain ``explode``, Spark adds
+    a filter that would split the text again for every word.
+    """
     worded = rows.withColumn("words", split_words("text")).where(F.size("words") >= runs[0]).drop("text")
     every = [shingles(F.col("words"), n) for n in runs]
     return worded.withColumn("shingles", F.array_distinct(F.concat(*every) if len(every) > 1 else every[0])).drop("words")
@@ -102,7 +106,7 @@ def _shuffled_hits(rows: DataFrame, sketches: DataFrame, runs: list[int]) -> Dat
     pairs that met, so none is repeated for every shingle of its text.
     """
     keyed = rows.withColumn("text_key", F.xxhash64("text"))
-    probes = _with_shingles(keyed.select("text_key", "text"), runs).select("text_key", F.explode("shingles").alias("probe"))
+    probes = _with_shingles(keyed.select("text_key", "text"), runs).select("text_key", F.explode_outer("shingles").alias("probe"))
     met = publish(rows.sparkSession, probes.join(sketches, "probe").select("text_key", "item_key").distinct(), "item-meetings")
     return _with_shingles(keyed.join(met, "text_key"), runs)
 
