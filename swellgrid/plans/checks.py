@@ -14,7 +14,9 @@ from ..operators import quality as q
 from ..session import prepare_session
 from ..sources import buoys
 from ..sources.tables import RawTables
+from .publish import publish
 from .registry import load_buoys
+from .runs import finish_run
 from .surf import DEFAULT_AS_OF, SurfModel
 
 NOT_NULL_RULES = {
@@ -218,9 +220,36 @@ def check_valid_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.invalid_periods(_raw(spark, data_dir).tide_stations)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule over the raw tables with its violation count and pass flag."""
-    return quality_report_of(SurfModel(spark, data_dir))
+def quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every rule over the raw tables with its violation count and pass flag.
+
+    The report is written, and beside it the status of the run: failed if any rule failed.
+    """
+    report = publish(spark, quality_report_of(SurfModel(spark, data_dir)), "quality-report")
+    finish_run(spark, "quality-report", report.where(~F.col("passed")).count(), strict, rules=report.count())
+    return report
+
+
+def key_rule_counts(df: DataFrame, table: str, unique: list[str], grains: list[list[str]], parents: dict[str, DataFrame]) -> DataFrame:
+    """Violation counts of all key rules of one table, from one scan and one grouping.
+
+    Every rule's key is a grouping set.  A key that repeats breaks a rule of
+    uniqueness or grain; a key of ``parents`` (column -> its known values)
+    that is not among them breaks a relationship.
+    """
+    sets = [[c] for c in dict.fromkeys([*unique, *parents])] + grains
+    columns = list(dict.fromkeys(c for keys in sets for c in keys))
+    level = lambda keys: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+    groups = df.select(*columns).groupingSets([[F.col(c) for c in keys] for keys in sets], *columns).agg(F.grouping_id().alias("_level"), F.count("*").alias("_rows"))
+    known = groups
+    for c, values in parents.items():
+        found = values.select(F.col(values.columns[0]).alias(c)).where(F.col(c).isNotNull()).distinct().withColumn(f"_{c}_known", F.lit(True))
+        known = known.join(found, c, "left")
+    at = lambda keys: F.col("_level") == level(keys)
+    rules = {f"unique:{table}.{c}": at([c]) & F.col(c).isNotNull() & (F.col("_rows") > 1) for c in unique}
+    rules |= {f"grain:{table}": at(keys) & (F.col("_rows") > 1) for keys in grains}
+    rules |= {f"relationships:{table}.{c}": at([c]) & F.col(c).isNotNull() & F.col(f"_{c}_known").isNull() for c in parents}
+    return row_rule_counts(known, rules)
 
 
 def row_rule_counts(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
@@ -246,8 +275,8 @@ def row_rule_counts(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
 def quality_report_of(m: SurfModel) -> DataFrame:
     """The rule set evaluated over the tables of ``m``; every rule is reported.
 
-    Row rules (not-null and ranges) of a table share one scan of it; key
-    rules (unique, grain, relationships) group by their keys.  A failing rule
+    Row rules (not-null and ranges) of a table share one scan of it, and so
+    do its key rules (unique, grain, relationships).  A failing rule
     never stops the others: each is a count in one result.
     """
     spark = m.spark
@@ -268,9 +297,10 @@ def quality_report_of(m: SurfModel) -> DataFrame:
     def counted(violations: DataFrame, rule: F.Column) -> DataFrame:
         return violations.groupBy(rule.alias("rule")).agg(F.count(F.lit(1)).alias("violations"))
 
-    parts.append(counted(unique_checks(raw), F.concat(F.lit("unique:"), "table_name", F.lit("."), "column_name")))
-    parts.append(counted(grain_checks(raw), F.concat(F.lit("grain:"), "table_name")))
-    parts.append(counted(relationship_checks(raw), F.concat(F.lit("relationships:"), "table_name", F.lit("."), "column_name")))
+    keyed = dict.fromkeys([t for t, _c in UNIQUE_RULES] + list(GRAIN_RULES) + [t for t, *_parent in RELATIONSHIP_RULES])
+    for t in keyed:
+        parents = {c: getattr(raw, p).select(pc) for child, c, p, pc in RELATIONSHIP_RULES if child == t}
+        parts.append(key_rule_counts(getattr(raw, t), t, [c for u, c in UNIQUE_RULES if u == t], [GRAIN_RULES[t]] if t in GRAIN_RULES else [], parents))
     parts.append(counted(accepted_value_checks(raw, m.station_tides_written), F.concat(F.lit("accepted:"), "field")))
     parts.append(counted(q.one_active_violations(raw.tide_stations), F.lit("one_active_station")))
     parts.append(counted(q.overlapping_windows(raw.tide_stations), F.lit("station_overlap")))

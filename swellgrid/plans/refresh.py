@@ -1,10 +1,11 @@
 """The daily job: load every landed feed, assign stations, rebuild the marts,
 run the checks and publish.
 
-Every merged raw table and every mart is written below one run folder in
-the session's checkpoint root, so a published table is always a complete
-rebuild and the model reads the merged tables back from files (the written
-scored hours cut the lineage before the gate and the rollups read them).
+Landed feeds are merged into tables stored by date, of which only the
+touched dates are rewritten.  Every mart is written below one run folder in
+the session's checkpoint root, so a published mart is always a complete
+rebuild (the written scored hours cut the lineage before the gate and the
+rollups read them).
 Whatever a load could not take is written as a table too, and fails the run.
 The returned summary lists each written table with its row count, the run
 status and the number of failed items and rules.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from ..session import new_output_dir, prepare_session
 from ..sources.tables import RawTables
 from . import checks, heats, ingest, registry, reviews
+from .runs import finish_run
 from .surf import DEFAULT_AS_OF, SurfModel, complete_days, daily_mart, hourly_mart
 
 
@@ -26,23 +28,23 @@ def _write(df: DataFrame, path: str) -> str:
     return path
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run the whole daily job over one data folder; returns the run summary."""
+def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store: str | None = None, strict: bool = False) -> DataFrame:
+    """Run the whole daily job over one data folder; returns the run summary.
+
+    ``store`` keeps the merged feeds from day to day; each run rewrites only
+    the dates that its payloads touch.  Without one, the job starts from the
+    raw tables of the data folder.
+    """
     prepare_session(spark)
     run = new_output_dir(spark, "daily_refresh")
     raw = RawTables(spark, data_dir)
     written: dict[str, str] = {}
 
-    loads = {
-        "weather_hourly": ingest.load_weather(raw),
-        "marine_hourly": ingest.load_marine(raw),
-        "forecast_vintages": ingest.load_forecast(raw),
-        "daylight_days": ingest.load_daylight(raw),
-        "tide_samples": ingest.load_tide_timelines(raw),
-    }
+    store = store or f"{run}/by_date"
     rejected: dict[str, DataFrame] = {}
-    for name, result in loads.items():
-        written[name] = _write(result.table, f"{run}/{name}.parquet")
+    for name, result in ingest.merge_by_date(raw, store).items():
+        written[name] = f"{store.rstrip('/')}/{name}"
+        written[f"{name}_changes"] = _write(result.table, f"{run}/{name}_changes.parquet")
         rejected[f"{name}_quarantine"] = result.quarantine
     registry_table, rejected["spots_without_station"] = registry.refresh_registry(raw)
     written["tide_stations"] = _write(registry_table, f"{run}/tide_stations.parquet")
@@ -81,8 +83,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     ]
     failed_items = spark.read.parquet(written["load_report"]).where("status = 'failed'").count()
     failed_rules = spark.read.parquet(written["quality_report"]).where("NOT passed").count()
-    rejects = any(rows for name, _path, rows in counts if name in rejected)
-    status = "failed" if rejects or failed_items or failed_rules else "ok"
+    rejects = sum(rows for name, _path, rows in counts if name in rejected)
+    status = finish_run(spark, "daily_refresh", failed_items + failed_rules + rejects, strict)
     summary = spark.createDataFrame(counts, "table_name STRING, path STRING, rows BIGINT")
     return summary.withColumns(
         {

@@ -195,9 +195,11 @@ class DecodedBatch:
     """Decoded rows and failed items in one table, so that one pass can write both.
 
     A failed item has one row with its ``reason`` and no values.
+    ``rows_submitted`` is known once the batch is written.
     """
 
     table: DataFrame
+    rows_submitted: int = 0
 
     @property
     def rows(self) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import RAW_SCHEMAS
 
+#: Folder column of tables that are stored by date.
+STORED_DATE = "stored_date"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -42,7 +45,7 @@ class RawTables:
         if name in ("spark", "data_dir", "overrides"):
             raise AttributeError(name)
         if name in self.overrides:
-            return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.overrides[name])
+            return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.overrides[name]).drop(STORED_DATE)
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.data_dir, name)
         raise AttributeError(name)

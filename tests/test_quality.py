@@ -3,7 +3,13 @@
 import datetime as dt
 import random
 
+import pytest
+
 from swellgrid.operators import quality as q
+from swellgrid.plans import checks
+from swellgrid.plans.checks import key_rule_counts
+from swellgrid.plans.runs import RunFailed
+from swellgrid.sources.tables import RawTables
 
 T = dt.datetime(2026, 11, 1)
 REG = "spot_id BIGINT, tide_station_id STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, is_active BOOLEAN"
@@ -85,3 +91,24 @@ def test_report_counts_equal_listed_violations(spark, sf001):
     assert all(report[k] == v for k, v in listed.items())
     assert all(v == 0 for k, v in report.items() if k.startswith(("not_null:", "range:")) and k not in listed)
     assert len(report) == 57 and all(r is not None for r in report.values())
+
+
+def test_key_rules_share_one_grouping(spark):
+    rows = [(1, 1, "a"), (1, 1, "b"), (2, 1, "b"), (None, 9, "c"), (None, 9, "c"), (3, 9, None), (4, None, None)]
+    df = spark.createDataFrame(rows, "id LONG, spot_id LONG, hour STRING")
+    spots = spark.createDataFrame([(1,), (2,), (None,)], "spot_id LONG")
+    counts = key_rule_counts(df, "t", ["id"], [["spot_id", "hour"]], {"spot_id": spots})
+    assert dict(map(tuple, counts.collect())) == {"unique:t.id": 1, "grain:t": 2, "relationships:t.spot_id": 1}
+
+
+def test_report_counts_what_the_checks_list(spark, odd_dir):
+    report = {r["rule"]: r["violations"] for r in checks.quality_report(spark, odd_dir).collect()}
+    raw = RawTables(spark, odd_dir)
+    for kind, listed in (("unique", checks.unique_checks(raw)), ("relationships", checks.relationship_checks(raw)), ("grain", checks.grain_checks(raw))):
+        want = {}
+        for r in listed.collect():
+            rule = f"{kind}:{r.table_name}" + ("" if kind == "grain" else f".{r.column_name}")
+            want[rule] = want.get(rule, 0) + 1
+        assert {k: v for k, v in report.items() if k.startswith(f"{kind}:") and v} == want
+    with pytest.raises(RunFailed):
+        checks.quality_report(spark, odd_dir, strict=True)

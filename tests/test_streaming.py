@@ -58,7 +58,7 @@ def test_weather_stream_equals_batch_and_restarts(spark, odd_dir):
     # A made-up payload that was cut off.
     cut = read_raw(spark, odd_dir, "feed_payloads").where("provider = 'weather'").limit(1)
     cut.withColumns({"item_key": F.lit("-1"), "payload": F.lit('{"hourly": {"time": [')}).write.mode("append").parquet(table_path(landing, "feed_payloads"))
-    want = ingest.load_weather(RawTables(spark, landing))
+    want = ingest.load(RawTables(spark, landing), "weather_hourly")
     for _ in range(2):
         got = stream_weather(spark, landing, f"{landing}/out")
         assert sorted(map(str, got.table.collect())) == sorted(map(str, want.table.select(got.table.columns).collect()))
