@@ -125,11 +125,10 @@ def publish_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- buoys and stations -------------------------------------------------------
 
-def marine_errors(pivot: DataFrame, marine: DataFrame) -> DataFrame:
-    """Errors of the marine feed against buoys, by spot, platform and measure.
+def buoy_pairs(pivot: DataFrame, marine: DataFrame) -> DataFrame:
+    """Values of buoys and of the marine feed side by side, by spot, platform, hour and measure.
 
-    A buoy row is compared with its spot's feed at its hour.  Directions
-    differ by the shorter way round, from above -180 to 180.  Missing, NaN and
+    A buoy row is compared with its spot's feed at its hour.  Missing, NaN and
     fill values make no pair.
     """
     values = F.array(*(
@@ -138,10 +137,18 @@ def marine_errors(pivot: DataFrame, marine: DataFrame) -> DataFrame:
     at = hour_start(F.col("b.observation_time"))
     pairs = pivot.alias("b").join(marine.alias("m"), (F.col("b.spot_id") == F.col("m.spot_id")) & (at == F.col("m.observation_time")))
     usable = ~F.isnan("buoy") & ~F.isnan("feed") & (F.col("buoy") != BUOY_FILL) & F.col("buoy").isNotNull() & F.col("feed").isNotNull()
+    return pairs.select("b.spot_id", "b.platform_id", "m.observation_time", F.inline(values)).where(usable)
+
+
+def marine_errors(pivot: DataFrame, marine: DataFrame) -> DataFrame:
+    """Errors of the marine feed against buoys, by spot, platform and measure.
+
+    Directions differ by the shorter way round, from above -180 to 180.
+    """
     apart = F.col("feed") - F.col("buoy")
     turned = F.pmod(apart, F.lit(360.0))
     error = F.when(F.col("measure") != "direction", apart).when(turned > 180, turned - 360).otherwise(turned)
-    return pairs.select("b.spot_id", "b.platform_id", F.inline(values)).where(usable).withColumn("error", error).groupBy(
+    return buoy_pairs(pivot, marine).withColumn("error", error).groupBy(
         "spot_id", "platform_id", "measure").agg(
         F.count("*").alias("n_pairs"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error"),
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rms_error"))

@@ -152,8 +152,12 @@ class SurfModel:
     @cached_property
     def scored_hours(self) -> DataFrame:
         """Every conditions hour of a spot with parameters, with all scores."""
-        df = tides.with_tide_bounds(self.parametrised, self.turning_points)
-        return scoring.with_last_reliable_tide(scoring.with_scores(df)).select(*SCORED_HOUR_COLUMNS)
+        return scoring.with_last_reliable_tide(self.scored_with_inputs).select(*SCORED_HOUR_COLUMNS)
+
+    @cached_property
+    def scored_with_inputs(self) -> DataFrame:
+        """Scored hours that still carry what the scores were computed from."""
+        return scoring.with_scores(tides.with_tide_bounds(self.parametrised, self.turning_points))
 
     @cached_property
     def week_tide_history(self) -> DataFrame:
