@@ -324,35 +324,29 @@ def quality_report_of(m: SurfModel) -> DataFrame:
     return report.withColumn("passed", F.col("violations") == 0)
 
 
-def check_tide_nulls(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Hourly mart rows whose tide level, position and index disagree on NULL."""
-    h = SurfModel(spark, data_dir, as_of).hourly_mart
+def tide_null_faults(hourly: DataFrame) -> DataFrame:
+    """Rows whose tide level, position and index disagree on NULL."""
     lvl, pos, idx = F.col("water_level_m"), F.col("tide_position"), F.col("tide_index")
     bad = (lvl.isNull() & (pos.isNotNull() | idx.isNotNull())) | (pos.isNull() != idx.isNull())
-    return h.where(bad).select(
-        "spot_id", "observation_time", "water_level_m", "tide_position", "tide_index"
-    )
+    return hourly.where(bad).select("spot_id", "observation_time", "water_level_m", "tide_position", "tide_index")
 
 
-def check_daily_counts(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, tolerance: float = 1e-9
-) -> DataFrame:
-    """Daily rows whose band counts miss ``scored_hours`` or whose min, mean and
-    max are out of order (beyond a float tolerance)."""
-    d = SurfModel(spark, data_dir, as_of).daily_mart
-    total = (
-        F.col("excellent_hours") + F.col("very_good_hours") + F.col("good_hours")
-        + F.col("fair_hours") + F.col("poor_hours")
-    )
-    tol = F.lit(tolerance)
-    order_bad = (F.col("surf_index_min") > F.col("surf_index_avg") + tol) | (
-        F.col("surf_index_avg") > F.col("surf_index_max") + tol
-    )
-    return d.where((total != F.col("scored_hours")) | order_bad).select(
-        "spot_id", "local_date", "scored_hours", "excellent_hours", "very_good_hours",
-        "good_hours", "fair_hours", "poor_hours", "surf_index_min", "surf_index_avg",
-        "surf_index_max",
-    )
+def check_tide_nulls(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hourly mart rows whose tide level, position and index disagree on NULL."""
+    return tide_null_faults(SurfModel(spark, data_dir, as_of).hourly_mart)
+
+
+def daily_count_faults(daily: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Days whose band counts miss ``scored_hours`` or whose least, mean and greatest index are out of order."""
+    bands = [f"{band}_hours" for band in ("excellent", "very_good", "good", "fair", "poor")]
+    rises = [F.col("surf_index_min") <= F.col("surf_index_avg") + tolerance, F.col("surf_index_avg") <= F.col("surf_index_max") + tolerance]
+    bad = (sum(map(F.col, bands)) != F.col("scored_hours")) | ~rises[0] | ~rises[1]
+    return daily.where(bad).select("spot_id", "local_date", "scored_hours", *bands, "surf_index_min", "surf_index_avg", "surf_index_max")
+
+
+def check_daily_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily mart rows whose counts or index range contradict themselves."""
+    return daily_count_faults(SurfModel(spark, data_dir, as_of).daily_mart)
 
 
 def published_day_faults(published: DataFrame, expected: DataFrame) -> DataFrame:

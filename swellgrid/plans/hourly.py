@@ -165,15 +165,13 @@ def spot_day_slice(
     )
 
 
-def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display text of each aligned hour of a spot with parameters.
+def with_labels(hours: DataFrame) -> DataFrame:
+    """Display text of scored hours.
 
     Title-case wind class, long English local date, and the wind index
     rounded half to even ('No data' when unknown).
     """
-    m = SurfModel(spark, data_dir)
-    df = _scored_aligned(m)
-    return df.select(
+    return hours.select(
         *KEY,
         F.initcap(F.replace(F.col("wind_condition"), F.lit("_"), F.lit(" "))).alias("wind_label"),
         F.date_format(F.col("local_date"), "EEEE d MMMM yyyy").alias("date_label"),
@@ -181,3 +179,8 @@ def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bround(F.col("wind_index"), 0).cast("long").cast("string"), F.lit("No data")
         ).alias("wind_index_label"),
     )
+
+
+def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of each aligned hour of a spot with parameters."""
+    return with_labels(_scored_aligned(SurfModel(spark, data_dir)))

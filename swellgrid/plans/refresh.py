@@ -23,6 +23,20 @@ from .runs import finish_run
 from .surf import DEFAULT_AS_OF, SurfModel, complete_days, daily_mart, hourly_mart
 
 
+def publish_views(spark: SparkSession, summary: DataFrame, database: str) -> list[str]:
+    """Point one view a table at what a complete run wrote, so that readers keep one stable name.
+
+    ``summary`` is that of :func:`daily_refresh`.  Each view is replaced in
+    one step; readers of the old one finish on the files they opened.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for row in summary.select("table_name", "path").collect():  # one row a table
+        names.append(f"`{database}`.`{row.table_name}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {names[-1]} AS SELECT * FROM parquet.`{row.path}`")
+    return names
+
+
 def _write(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(path)
     return path
@@ -51,8 +65,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 
     merged = RawTables(spark, data_dir, overrides=dict(written))
     for name in ("weather_archive", "marine_archive"):
-        archive = ingest.backfill_archive(merged, name)
-        written[name] = _write(archive.table, f"{run}/{name}.parquet")
+        archive = ingest.backfill_by_date(merged, name, store)
+        written[name] = f"{store.rstrip('/')}/{name}"
         rejected[f"{name}_quarantine"] = archive.quarantine
     buoy_load, heat_load = registry.load_buoys(merged), heats.load_heats(merged)
     written["buoy_rows"] = _write(buoy_load.rows, f"{run}/buoy_rows.parquet")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZType, TimestampType
 
-from swellgrid.plans import surf
+from swellgrid.plans import checks, marts, reports, surf
 from swellgrid.plans.surf import SurfModel
 
 DAY = dt.date(2026, 11, 8)
@@ -82,3 +82,34 @@ def test_last_reliable_tide_looks_at_all_hours(spark):
     df = spark.createDataFrame(rows, "spot_id LONG, observation_time TIMESTAMP, tide_index DOUBLE")
     got = with_last_reliable_tide(df).select("spot_id", F.col("last_reliable_tide_observation_time").alias("last")).distinct().collect()
     assert {(r.spot_id, r.last) for r in got} == {(1, START + dt.timedelta(hours=1)), (2, None)}
+
+
+def test_the_feed_carries_its_day(hours):
+    hourly = hours((1, 1, 40.0, {"spot_name": "b"}), (1, 0, 60.0, {"spot_name": "b"}), (2, 0, 90.0, {"spot_name": "a"}), (3, 0, 30.0, {"spot_name": "c"}))
+    feed = reports.serving_feed_of(hourly, surf.daily_mart(hourly.where("spot_id < 3"))).collect()
+    assert [(r.spot_id, r.observation_time.hour, r.daily_surf_index, r.daily_quality) for r in feed] == [(2, 7, 90.0, "EXCELLENT"), (1, 7, 50.0, "GOOD"), (1, 8, 50.0, "GOOD")]
+    assert list(feed[0].asDict()) == reports.SERVING_COLUMNS
+
+
+def test_tide_scores_that_contradict_each_other(hours):
+    rows = {0: {}, 1: {"water_level_m": None, "tide_position": None, "tide_index": None}, 2: {"tide_position": None, "tide_index": None},
+            3: {"water_level_m": None}, 4: {"tide_position": None}, 5: {"tide_index": None}}
+    found = checks.tide_null_faults(hours(*((1, h, 50.0, change) for h, change in rows.items()))).collect()
+    assert sorted(r.observation_time.hour - 7 for r in found) == [3, 4, 5]
+
+
+def test_days_that_contradict_themselves(hours):
+    day = surf.daily_mart(hours((1, 0, 20.0), (1, 1, 40.0)))
+    faults = {"fair_hours": 2, "scored_hours": 3, "surf_index_min": 31.0, "surf_index_max": 29.0}
+    assert checks.daily_count_faults(day).count() == 0
+    for column, value in faults.items():
+        assert checks.daily_count_faults(day.withColumn(column, F.lit(value))).count() == 1, column
+
+
+def test_best_hours_of_the_week(spark, sf0001):
+    mart = SurfModel(spark, sf0001).hourly_mart.select("spot_id", "local_date", "local_observation_time", "surf_index").collect()
+    want = {}
+    for r in sorted(mart, key=lambda r: (-r.surf_index, r.local_observation_time)):
+        want.setdefault((r.spot_id, r.local_date), (r.local_observation_time, r.surf_index))
+    got = marts.best_hour_week(spark, sf0001).collect()
+    assert {(r.spot_id, r.local_date): (r.best_hour, r.best_surf_index) for r in got} == want and len(got) == len(want) > 0
