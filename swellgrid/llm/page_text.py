@@ -9,6 +9,7 @@ line up.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -48,9 +49,18 @@ _ENDS = {
 _ENDS_PARAGRAPH = _BLOCK - frozenset("html body td th tr tbody thead tfoot caption option optgroup".split())
 _SCOPES = frozenset("table td th caption button object foreignobject".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+#: A comment, a tag, a tag that the page's end cuts off, or a declaration.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<(?=/?[A-Za-z]).*\Z|<[!?/][^>]*(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
+#: Kinds of input fields whose value isn't shown as text.
+_NO_VALUE = frozenset("hidden password checkbox radio file color range image".split())
+#: Characters up to which a table column is as wide as its widest cell; longer cells run over.
+WIDEST_COLUMN = 100
+#: Columns within which cells may span others, as in browsers.
+_MOST_SPANNED = 1000
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -61,11 +71,13 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
     #: ``svg``, ``text`` (of a drawing) or ``math`` for what a drawing or formula holds.
     inside: str = ""
+    #: Whether its own text can be seen; an element inside may say otherwise.
+    visible: bool = True
 
     @property
     def hidden(self) -> bool:
         a = self.attributes
-        if self.inside and (self.tag in _UNSEEN_INSIDE or a.get("display") == "none" or a.get("visibility") in ("hidden", "collapse")):
+        if self.inside and (self.tag in _UNSEEN_INSIDE or a.get("display") == "none"):
             return True
         return self.tag in _UNSEEN or bool(a) and ("hidden" in a or self.tag == "dialog" and "open" not in a or bool(_HIDDEN_STYLE.search(a.get("style", ""))))
 
@@ -74,20 +86,29 @@ def parse(html: str) -> Element:
     """Build the element tree of a page, with its implied start and end tags."""
     root = Element("html")
     stack, at = [root], 0
+    #: Places of the open elements in the stack, by tag.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def leave(place: int) -> None:
+        for element in stack[place:]:
+            places[element.tag].pop()
+        del stack[place:]
 
     def close(tags: set[str] | frozenset[str], stop: set[str] | frozenset[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in tags:
-                del stack[i:]
-                return
-            if stack[i].tag in stop:
-                return
+        innermost = lambda names: max((places[t][-1] for t in names if places.get(t)), default=0)
+        if (place := innermost(tags)) > innermost(stop):
+            leave(place)
 
     def start(tag: str, attributes: dict[str, str], closed: bool = False) -> None:
-        inside = "" if stack[-1].tag in _HOLDS_HTML else stack[-1].inside
+        within = stack[-1]
+        inside = "" if within.tag in _HOLDS_HTML else within.inside
         inside = tag if tag in ("svg", "math") else "text" if inside == "svg" and tag == "text" else inside
-        stack[-1].children.append(element := Element(tag, attributes, inside=inside))
+        said = _VISIBILITY.search(attributes.get("style", "")) if attributes else None
+        said = said[1].lower() if said else attributes.get("visibility") if inside else None
+        visible = said == "visible" if said in ("visible", "hidden", "collapse") else within.visible
+        within.children.append(element := Element(tag, attributes, inside=inside, visible=visible))
         if tag not in _VOID and not (closed and inside):
+            places[tag].append(len(stack))
             stack.append(element)
 
     while at < len(html):
@@ -95,10 +116,10 @@ def parse(html: str) -> Element:
         if text := html[at: found.start() if found else len(html)]:
             text = unescape(text)
             if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
-                stack.pop()
+                leave(len(stack) - 1)
             within = stack[-1]
             # A drawing shows only its text elements, and a formula no blanks between its parts.
-            if not (within.inside == "svg" and within.tag != "foreignobject" or within.inside == "math" and within.tag not in _FORMULA_TEXT and text.isspace()):
+            if within.visible and not (within.inside == "svg" and within.tag != "foreignobject" or within.inside == "math" and within.tag not in _FORMULA_TEXT and text.isspace()):
                 within.children.append(text)
         if not found:
             break
@@ -109,9 +130,9 @@ def parse(html: str) -> Element:
             close({tag}, _SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             continue
         while tag in _ENDS_INSIDE and stack[-1].inside and stack[-1].tag not in _HOLDS_HTML:
-            stack.pop()
+            leave(len(stack) - 1)
         if stack[-1].tag == "head" and tag not in _IN_HEAD:
-            stack.pop()
+            leave(len(stack) - 1)
         if tag in _ENDS_PARAGRAPH:
             close({"p"}, _SCOPES)
         if tag in _ENDS:
@@ -124,7 +145,7 @@ def parse(html: str) -> Element:
               closed := found[3].endswith("/"))
         if tag in _RAW and not (closed and stack[-1].inside):
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.I).search(html, at)
-            if tag == "textarea":
+            if tag == "textarea" and stack[-1].visible:
                 stack[-1].children.append(unescape(html[at: end.start()]))
             at = end.start()
     return root
@@ -195,22 +216,63 @@ class _Flow:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cell texts as lines, each column as wide as its widest cell."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        for i, cell in enumerate(row):
-            widths[i: i + 1] = [max([*widths[i: i + 1], *map(len, cell)])]
-    return "\n".join(
-        "  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip()
-        for row in cells for k in range(max(map(len, row), default=0)))
+class _Table:
+    """Cells of a table, each with its first column and the number of columns it spans."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, int, list[str]]]] = []
+        self.next = 0
+        #: Rows that cells from above still reach down, by column.
+        self.taken: dict[int, int] = {}
+
+    def row(self) -> None:
+        self.taken = {c: n - 1 for c, n in self.taken.items() if n > 1}
+        self.rows.append([])
+        self.next = 0
+
+    def cell(self, text: str, across: int, down: int) -> None:
+        while self.next in self.taken:
+            self.next += 1
+        across = min(across, max(1, _MOST_SPANNED - self.next))
+        self.rows[-1].append((self.next, across, text.split("\n")))
+        if down > 1 and self.next < _MOST_SPANNED:
+            # The row that follows counts this one off.
+            self.taken.update(dict.fromkeys(range(self.next, self.next + across), down))
+        self.next += across
+
+    def text(self) -> str:
+        """Rows as lines, each column as wide as its widest cell of its own."""
+        widths: defaultdict[int, int] = defaultdict(int)
+        for row in self.rows:
+            for column, across, lines in row:
+                longest = max(map(len, lines))
+                if across == 1 and longest <= WIDEST_COLUMN:
+                    widths[column] = max(widths[column], longest)
+        starts = [0]
+        for column in range(max((c + n for row in self.rows for c, n, _lines in row), default=0)):
+            starts.append(starts[-1] + widths[column] + 2)
+        out = []
+        for row in self.rows:
+            for k in range(max((len(lines) for _c, _n, lines in row), default=0)):
+                line, size = [], 0
+                for column, _across, lines in row:
+                    if k < len(lines) and lines[k]:
+                        gap = max(starts[column] - size, 2 if size else 0)
+                        line += [" " * gap, lines[k]]
+                        size += gap + len(lines[k])
+                out.append("".join(line).rstrip())
+        return "\n".join(out)
+
+
+def _span(element: Element, name: str, most: int = _MOST_SPANNED) -> int:
+    value = element.attributes.get(name, "")
+    return min(int(value), most) or 1 if value.isdecimal() and len(value) < 9 else 1
 
 
 def render(root: Element) -> str:
     """Write the visible text of a tree, depth first and without recursion."""
     flow, flows = _Flow(), []
-    tables: list[list[list[str]]] = []
+    tables: list[_Table] = []
     lists: list[int | None] = []
     pre = 0
     todo: list[tuple[Element | str, bool]] = [(root, False)]
@@ -226,9 +288,9 @@ def render(root: Element) -> str:
         if leaving:
             if tag in ("td", "th") and flows:
                 cell, flow = flow.text(), flows.pop()
-                tables[-1][-1].append(cell)
+                tables[-1].cell(cell, _span(node, "colspan"), _span(node, "rowspan"))
             elif tag == "table" and tables:
-                if text := _aligned(tables.pop()):
+                if text := tables.pop().text():
                     flow.want(2)
                     flow.lines(text)
                 flow.want(2)
@@ -245,12 +307,17 @@ def render(root: Element) -> str:
         if tag == "br":
             flow.breaks = flow.breaks + 1 if flow.breaks else 1
             continue
-        if tag == "img" and node.attributes.get("alt"):
-            flow.inline(node.attributes["alt"])
+        kind = node.attributes.get("type", "").lower() if tag == "input" else ""
+        if node.visible and (tag == "img" or kind == "image"):
+            flow.inline(node.attributes.get("alt", ""))
+        elif node.visible and tag == "input" and kind not in _NO_VALUE and (value := node.attributes.get("value")):
+            flow.inline(f" {value} ")
         if breaks and tag not in ("td", "th", "tr"):
             flow.want(breaks)
         if tag == "select":
-            node = Element(tag, {}, _shown(node))
+            node = Element(tag, {}, _shown(node) if node.visible else [])
+        elif tag == "details" and "open" not in node.attributes:
+            node = Element(tag, {}, [child for child in node.children if isinstance(child, Element) and child.tag == "summary"][:1])
         elif tag == "option":
             node = Element(tag, {}, _labelled(node))
         elif tag == "optgroup" and node.attributes.get("label"):
@@ -260,10 +327,10 @@ def render(root: Element) -> str:
             between = [" "] if tag == "mfrac" else []
             node = Element("span", {}, [" ", *(x for child in node.children for x in (child, *between)), " "])
         if tag == "table":
-            tables.append([])
+            tables.append(_Table())
         elif tag == "tr" and tables:
-            tables[-1].append([])
-        elif tag in ("td", "th") and tables and tables[-1]:
+            tables[-1].row()
+        elif tag in ("td", "th") and tables and tables[-1].rows:
             flows.append(flow)
             flow = _Flow()
         elif tag in ("td", "th"):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir
@@ -41,29 +41,29 @@ _FINDINGS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 _LEDGER = f"blob string, rule_version string, findings {_FINDINGS}"
 
 
-def find(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of a rule's matches in a text, in code points, end exclusive.
-
-    Matches and the gaps between them have the same lengths as the text, so
-    adding them up gives the positions.
-    """
+def _matches(text: Column, rule: Rule, rank: int) -> Column:
+    """Every match of a rule in a text: its length, that of the gap before it, and whether it counts."""
     pattern = F.lit(rule.pattern)
     whole = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else whole
-    start = lambda acc, x: acc["at"] + F.length(x["gap"])
-    end = lambda acc, x: start(acc, x) + F.length(x["whole"])
-    found = lambda acc, x: F.struct(
-        start(acc, x).alias("start"), F.lit(rank).alias("rank"), end(acc, x).alias("end"), F.lit(rule.kind).alias("kind"))
-    spans = F.aggregate(
-        F.arrays_zip(F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(whole)).alias("gap"), whole.alias("whole"), judged.alias("judged")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_FINDINGS).alias("spans")),
-        lambda acc, x: F.struct(
-            end(acc, x).alias("at"),
-            F.when(F.length(x["judged"]) >= rule.at_least, F.concat(acc["spans"], F.array(found(acc, x)))).otherwise(acc["spans"]).alias("spans"),
-        ),
-        lambda acc: acc["spans"],
-    )
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(_FINDINGS))
+    parts = F.arrays_zip(F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(whole)).alias("gap"), whole.alias("whole"), judged.alias("judged"))
+    found = F.transform(parts, lambda x, i: F.struct(
+        F.lit(rank).alias("rank"), i.alias("nth"), F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("size"), (F.length(x["judged"]) >= rule.at_least).alias("counts")))
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast("array<struct<rank:int,nth:int,gap:int,size:int,counts:boolean>>"))
+
+
+def with_findings(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Every ``blob`` with its ``findings``: spans in code points, end exclusive, by start and then by rule.
+
+    Matches and the gaps between them are as long as the text, so a running
+    sum over their lengths gives the positions.  Only lengths are sorted, each
+    text's for itself, so any number of matches takes time in proportion.
+    """
+    pieces = blobs.select("blob", F.explode_outer(F.concat(*(_matches(F.col("text"), rule, rank) for rank, rule in enumerate(rules)))).alias("m")).select("blob", "m.*")
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("blob", "rank").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    kinds = F.array(*(F.lit(rule.kind) for rule in rules))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "end", F.get(kinds, F.col("rank")).alias("kind"))
+    return pieces.withColumn("end", end).groupBy("blob").agg(F.array_sort(F.collect_list(F.when(F.col("counts"), span))).cast(_FINDINGS).alias("findings"))
 
 
 def create_ledger(spark: SparkSession, path: str) -> None:
@@ -85,10 +85,8 @@ def scan_unseen(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULE
     spark = versions.sparkSession
     seen = spark.read.schema(_LEDGER).parquet(ledger).where(F.col("rule_version") == rule_version).select("blob")
     blobs = versions.select(blob_of().alias("blob"), F.coalesce("text", F.lit("")).alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
-    findings = F.array_sort(F.concat(*(find(F.col("text"), rule, rank) for rank, rule in enumerate(rules))))
-    blobs.join(seen, "blob", "left_anti").select(
-        "blob", F.lit(rule_version).alias("rule_version"), findings.alias("findings"),
-    ).write.mode("append").parquet(ledger)
+    found = with_findings(blobs.join(seen, "blob", "left_anti"), rules)
+    found.select("blob", F.lit(rule_version).alias("rule_version"), "findings").write.mode("append").parquet(ledger)
 
 
 def findings_of(versions: DataFrame, ledger: str, keep: list[str], rule_version: str = RULE_VERSION) -> DataFrame:
