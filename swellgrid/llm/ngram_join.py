@@ -2,9 +2,10 @@
 
 MinHash signatures are cut into bands, and only band hashes are shuffled.
 Equal sets are one text from the start.  Texts of about the same size that
-share bands, directly or through others, are candidates of each other and are
-compared on their full n-gram sets.  That is done tile by tile, so no group is
-ever written out as pairs or held by one task.
+share a band are candidates of each other and are compared once, on their full
+n-gram sets.  Bands led by the same text mostly hold the same texts, so they
+meet in one place.  Large meetings are cut into tiles, so none is ever written
+out as pairs or held by one task.
 """
 
 from __future__ import annotations
@@ -28,7 +29,12 @@ SIMILARITY = 0.8
 #: Share of pairs right at the threshold that the bands must bring together.
 RECALL = 0.9999
 MOST_HASHES = 128
+#: Texts and bytes of n-gram sets that a block aims at; two blocks make a tile.
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 12 << 20
 
+#: Characters hashed at a time.
+_CHUNK = 1 << 18
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _BASE = 0x9E3779B97F4A7C15
 _tables: dict[str, np.ndarray] = {}
@@ -49,17 +55,35 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2^64."""
-    if len(_tables.get("up", ())) < n:
-        size = max(1 << 16, 2 * n)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64, for one chunk of characters."""
+    if "up" not in _tables:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            factors = np.full(size, np.uint64(base))
+            factors = np.full(_CHUNK, np.uint64(base))
             factors[0] = 1
             _tables[name] = np.multiply.accumulate(factors)
     return _tables["up"], _tables["down"]
 
 
+def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's characters.  Chunks are hashed by themselves, and a word's parts are added up."""
+    up, down = _powers()
+    words = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(codes), _CHUNK):
+        chunk = codes[at: at + _CHUNK]
+        first, last = np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(chunk))
+        if first == last:
+            continue
+        sums = np.zeros(len(chunk) + 1, np.uint64)
+        np.cumsum(chunk * up[: len(chunk)], out=sums[1:])
+        begin, end = np.maximum(starts[first:last] - at, 0), np.minimum(ends[first:last] - at, len(chunk))
+        parts = (sums[end] - sums[begin]) * down[begin]
+        if starts[first] < at:
+            parts[:1] *= np.uint64(pow(_BASE, int(at - starts[first]), 1 << 64))
+        words[first:last] += parts
+    return _mix(words)
+
+
 def ngrams(text: str | None, n: int = NGRAM) -> np.ndarray:
     """Sorted distinct hashes of a text's runs of ``n`` words, in lower case and without punctuation.
 
@@ -74,10 +98,7 @@ def ngrams(text: str | None, n: int = NGRAM) -> np.ndarray:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         return np.empty(0, np.uint64)
-    up, down = _powers(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes.astype(np.uint64) * up[: len(codes)], out=sums[1:])
-    words = _mix((sums[ends] - sums[starts]) * down[starts])
+    words = _word_hashes(codes, starts, ends)
     n = min(n, len(words))
     runs = words[: len(words) - n + 1].copy()
     for k in range(1, n):
@@ -120,6 +141,23 @@ def _sketches(docs: DataFrame, keep: list[str], bands: int, rows: int) -> DataFr
     return source.mapInArrow(sketch, schema)
 
 
+def tile_pairs(bands: np.ndarray, here: np.ndarray, upper: np.ndarray, block: np.ndarray, sizes: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text of a tile, with the later ones to compare it with.
+
+    Those share a band with it, and the first such band meets ``here``, so no
+    other tile compares the pair.  Sizes too far apart can't be similar.
+    """
+    across = block.min() != block.max()
+    for i in range(len(bands) - 1):
+        same = bands[i + 1:] == bands[i]
+        wanted = same.any(axis=1) & here[i, same.argmax(axis=1)] & ~(upper[i + 1:] & upper[i])
+        wanted &= np.minimum(sizes[i + 1:], sizes[i]) >= similarity * np.maximum(sizes[i + 1:], sizes[i]) - 1e-9
+        if across:
+            wanted &= block[i + 1:] != block[i]
+        if wanted.any():
+            yield i, np.flatnonzero(wanted) + i + 1
+
+
 def _compare_tile(similarity: float):
     """Compare the texts of one tile.
 
@@ -128,22 +166,26 @@ def _compare_tile(similarity: float):
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(x, np.uint64) for x in rows["grams"]]
+        if rows["low"].iloc[0] != rows["high"].iloc[0] and rows["block"].nunique() == 1:
+            return pd.DataFrame({"key": [], "links": [], "other": []})
         keys, copies, block, upper = (rows[c].to_numpy() for c in ("key", "copies", "block", "upper"))
-        sizes = np.array([len(x) for x in sets])
-        one_block = rows["low"].iloc[0] == rows["high"].iloc[0]
-        _, number = np.unique(np.concatenate(sets), return_inverse=True)
-        ends = np.cumsum(sizes)
-        starts, flags = ends - sizes, np.zeros(number.max() + 1, np.int32)
+        bands = np.stack(rows["bands"].to_list())
+        here = np.zeros(bands.shape, bool)
+        for i, places in enumerate(rows["places"]):
+            here[i, places] = True
+        sizes = rows["grams"].str.len().to_numpy() // 8
+        _, number = np.unique(np.frombuffer(b"".join(rows["grams"]), np.uint64), return_inverse=True)
+        sets = np.split(number.astype(np.int32), np.cumsum(sizes)[:-1])
+        flags = np.zeros(number.max() + 1, np.int32)
         links, group, joined = np.zeros(len(rows), np.int64), np.arange(len(rows)), []
-        for i in range(len(rows)):
-            own = number[starts[i]: ends[i]]
-            flags[own] = 1
-            shared = np.add.reduceat(flags[number], starts)
-            flags[own] = 0
-            linked = shared >= similarity * (sizes + sizes[i] - shared) - 1e-9
-            linked &= ~(upper & upper[i]) & (np.arange(len(rows)) != i if one_block else block != block[i])
-            links[i] = copies[linked].sum()
+        for i, others in tile_pairs(bands, here, upper, block, sizes, similarity):
+            flags[sets[i]] = 1
+            lengths = sizes[others]
+            shared = np.add.reduceat(flags[np.concatenate([sets[j] for j in others])], np.cumsum(lengths) - lengths)
+            flags[sets[i]] = 0
+            linked = others[shared >= similarity * (lengths + sizes[i] - shared) - 1e-9]
+            links[i] += copies[linked].sum()
+            links[linked] += copies[i]
             for other in np.unique(group[linked]):
                 if other != group[i]:
                     joined.append((keys[i], keys[other]))
@@ -171,19 +213,8 @@ def similar_documents(docs: DataFrame, keep: list[str], similarity: float = SIMI
     texts = publish(spark, sketches.where("key is not null").groupBy("key").agg(
         F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first("bands").alias("bands")), "ngram-texts")
 
-    banded = texts.select("key", "n", F.explode("bands").alias("band"))
-    shared = publish(spark, banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"), "ngram-shared-bands")
-    # Similar texts are in the same class of sizes or in adjacent ones: each text
-    # is compared in its own class and, as an upper one, in the class below.
-    size_class = F.floor(F.log("n") / math.log(1.0001 / similarity))
-    met = publish(spark, banded.join(shared, "band").select(
-        "band", "key", F.posexplode(F.array(size_class, size_class - 1)).alias("upper", "size_class")
-    ).withColumn("node", F.xxhash64("key", "size_class")), "ngram-meetings")
-    leaders = publish(spark, met.groupBy("band", "size_class").agg(F.min("node").alias("b"), F.count("*").alias("members")).where("members > 1").drop("members"), "ngram-leaders")
-    groups = connected_components(met.join(leaders, ["band", "size_class"]).select(F.col("node").alias("a"), "b"))
-    members = publish(spark, met.select("node", "key", (F.col("upper") == 1).alias("upper")).distinct().join(groups, "node"), "ngram-members")
-
-    sets = publish(spark, _gram_sets(docs, members.select("key").distinct().join(texts, "key").select("key", "copies", "text_key")), "ngram-sets")
+    members = _meetings(texts, similarity)
+    sets = publish(spark, _gram_sets(docs, members.select("key").distinct().join(texts, "key").select("key", "copies", "bands", "text_key")), "ngram-sets")
     compared = publish(spark, _tiles(members).join(sets, "key").groupBy("root", "low", "high")
                        .applyInPandas(_compare_tile(similarity), "key long, links long, other long"), "ngram-compared")
     classes = connected_components(compared.where("other is not null").select(F.col("key").alias("a"), F.col("other").alias("b")))
@@ -193,17 +224,40 @@ def similar_documents(docs: DataFrame, keep: list[str], similarity: float = SIMI
     return sketches.select(*keep, "text_key", "key").join(facts, "key", "left").select(*keep, "text_key", "class_key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def _meetings(texts: DataFrame, similarity: float) -> DataFrame:
+    """Where each text meets others that share a band: one row a text and meeting (``root``).
+
+    ``places`` are the numbers of the text's bands that meet there.
+    """
+    spark = texts.sparkSession
+    banded = texts.select("key", "n", F.posexplode("bands").alias("place", "band"))
+    shared = publish(spark, banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"), "ngram-shared-bands")
+    # Similar texts are in the same class of sizes or in adjacent ones: each text
+    # is compared in its own class and, as an upper one, in the class below.
+    size_class = F.floor(F.log("n") / math.log(1.0001 / similarity))
+    met = publish(spark, banded.join(shared, "band").select(
+        "band", "place", "key", "n", F.posexplode(F.array(size_class, size_class - 1)).alias("upper", "size_class")
+    ).withColumn("upper", F.col("upper") == 1), "ngram-bands-met")
+    # The leader is the text with the least hash, so bands of mostly the same texts tend to have the same one.
+    leaders = met.groupBy("band", "size_class").agg(
+        F.min(F.xxhash64("key", "size_class")).alias("root"), F.count("*").alias("members"), F.min("upper").alias("all_upper")
+    ).where("members > 1 and not all_upper").select("band", "size_class", "root")
+    return publish(spark, met.join(leaders, ["band", "size_class"]).groupBy("root", "key", "upper").agg(
+        F.first("n").alias("n"), F.collect_list("place").alias("places")), "ngram-meetings")
+
+
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal the members of each group into blocks, and every two blocks into a tile.
+    """Deal the texts of each meeting into blocks, and every two blocks into a tile.
 
-    Blocks grow with the square root of a group, so neither tiles nor their
-    number get out of hand.  Groups without two texts are left out.
+    Blocks have about as many texts and bytes as they aim at.  In very large
+    meetings they grow with the square root, so that their number doesn't get
+    out of hand, but never beyond the bytes.
     """
-    sizes = publish(members.sparkSession, members.groupBy("root").agg(F.count("*").alias("members")).where("members > 1"), "ngram-group-sizes")
-    blocks = F.ceil(F.col("members") / F.greatest(F.lit(128.0), 3 * F.sqrt("members")))
-    placed = members.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    sizes = publish(members.sparkSession, members.groupBy("root").agg(F.count("*").alias("members"), (8 * F.sum("n")).alias("bytes")), "ngram-meeting-sizes")
+    blocks = F.ceil(F.greatest(F.col("members") / F.greatest(F.lit(float(BLOCK_TEXTS)), 3 * F.sqrt("members")), F.col("bytes") / BLOCK_BYTES))
+    placed = members.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
     return placed.withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "key", "root", "upper", "block", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
+        "key", "root", "upper", "places", "block", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
 
 
 def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -221,11 +275,11 @@ def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield with_columns(batch, ["key", "copies"], grams=pa.array([ngrams(x).tobytes() for x in batch.column("text").to_pylist()], pa.binary()))
+            yield with_columns(batch, ["key", "copies", "bands"], grams=pa.array([ngrams(x).tobytes() for x in batch.column("text").to_pylist()], pa.binary()))
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(likely, "text_key long, text string")
     single = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    return single.join(wanted, "text_key").select("key", "copies", "text").mapInArrow(build, "key long, copies long, grams binary")
+    return single.join(wanted, "text_key").select("key", "copies", "bands", "text").mapInArrow(build, "key long, copies long, bands array<long>, grams binary")
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def corpus():
     return [*base, *near, *base[:5], None, "", "?!", "?!", "one", "One.", "two words"]
 
 
-def test_classes_and_links_equal_brute_force(spark, corpus):
+@pytest.mark.parametrize("block_texts", [ngram_join.BLOCK_TEXTS, 3])
+def test_classes_and_links_equal_brute_force(spark, monkeypatch, corpus, block_texts):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block_texts)
     docs = spark.createDataFrame(list(enumerate(corpus)), "doc_id LONG, text STRING")
     sets = [_grams(t) for t in corpus]
     links = [{j for j, b in enumerate(sets) if i != j and a and b and len(a & b) >= 0.8 * len(a | b)} for i, a in enumerate(sets)]
@@ -48,6 +50,30 @@ def test_classes_and_links_equal_brute_force(spark, corpus):
     assert {r.doc_id: names.get(r.class_key, r.doc_id) for r in got} == dict(enumerate(root))
 
 
+def test_texts_are_compared_once_and_only_if_they_share_a_band(spark):
+    rng = random.Random(8)
+    shared = _text(rng, 60)
+    sets = [ngram_join.ngrams(f"{_text(rng, rng.choice([20, 30]))} {shared}") for _ in range(400)]
+    bands = [ngram_join.band_hashes(x, 24, 5) for x in sets]
+    texts = spark.createDataFrame([(i, len(x), b.tolist()) for i, (x, b) in enumerate(zip(sets, bands))], "key LONG, n INT, bands ARRAY<LONG>")
+    compared = []
+    for _, rows in ngram_join._meetings(texts, 0.8).toPandas().groupby("root"):
+        here = np.array([[place in own for place in range(24)] for own in rows["places"]])
+        keys = rows["key"].to_numpy()
+        args = np.array([bands[k] for k in keys]), here, rows["upper"].to_numpy(), np.zeros(len(rows)), rows["n"].to_numpy(), 0.8
+        compared += [tuple(sorted((keys[i], keys[j]))) for i, others in ngram_join.tile_pairs(*args) for j in others]
+    near = lambda a, b: min(len(sets[a]), len(sets[b])) >= 0.8 * max(len(sets[a]), len(sets[b]))
+    want = {(a, b) for a in range(400) for b in range(a + 1, 400) if (bands[a] == bands[b]).any() and near(a, b)}
+    assert want and sorted(compared) == sorted(want)
+
+
+def test_long_words_hash_alike_wherever_they_stand():
+    word = "w" * (ngram_join._CHUNK + 5)
+    text = " ".join(["a", word, "b c d", word, "e"])
+    assert len(ngram_join.ngrams(word)) == 1 and (ngram_join.ngrams(f"? {word}") == ngram_join.ngrams(word)).all()
+    assert (ngram_join.ngrams(f"{word} a b c d") == ngram_join.ngrams(f" {'!' * 99} {word} a b c d")).all() and len(ngram_join.ngrams(text)) == 3
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [(5, "a b c d e f", "x"), (2, "a b c d e f", "y"), (None, "a b c d e f", "z"), (7, "other words here", "x"), (8, None, "x"), (7, "other words here", "x")]
     kept = ngram_join.one_of_each_class(spark.createDataFrame(rows, "doc_id LONG, text STRING, text_key STRING"))
