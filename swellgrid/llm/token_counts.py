@@ -2,8 +2,9 @@
 
 A byte-level BPE tokenizer splits a text into pieces and encodes each one by
 itself, so a text has as many tokens as its pieces together.  Piece lengths
-are looked up in two tiers: a broadcast table of frequent pieces, and a cache
-in each Python worker that encodes what the table lacks.
+are looked up in two tiers: a broadcast table of the pieces that are frequent
+in all texts, and a cache in each Python worker that encodes what the table
+lacks.
 """
 
 from __future__ import annotations
@@ -11,45 +12,66 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import read_table, slices, with_columns
 
-#: Rows whose pieces fill the first tier, and the number of pieces it holds.
-#: They change the speed only: a piece that is missing there is encoded.
-WARM_ROWS = 256
+#: Pieces in the first tier, and how many a task reports for it.  Both change
+#: the speed only: a piece that is missing there is encoded.
 FREQUENT_PIECES = 32_768
-#: Pieces that a worker remembers before it starts again from the first tier.
+TASK_PIECES = 8_192
+#: Pieces that a worker remembers before it starts again from the first tier,
+#: and the most characters of a piece that is remembered at all.
 CACHE_PIECES = 400_000
+PIECE_CHARS = 64
 
-_LETTER = rb"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
-_NUMBER = rb"0-9\xb2\xb3\xb9\xbc-\xbe"
-_SPACE = rb"\t-\r \x85\xa0"
-#: The byte-level split rule over Latin-1 text, one byte a character.
-_PIECES = re.compile(
-    rb"'(?:s|t|re|ve|m|ll|d)| ?[%b]+| ?[%b]+| ?[^%b]+|[%b]+(?![^%b])|[%b]+"
-    % (_LETTER, _NUMBER, _SPACE + _LETTER + _NUMBER, _SPACE, _SPACE, _SPACE)
-)
+_RULE = r"'(?:s|t|re|ve|m|ll|d)| ?[%s]+| ?[%s]+| ?[^%s]+|[%s]+(?![^%s])|[%s]+"
+_LETTER, _NUMBER, _SPACE = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+#: The byte-level split rule for Latin-1 texts, which the faster matcher handles, and for all others.
+_LATIN_PIECES = re.compile(_RULE % (_LETTER, _NUMBER, _SPACE + _LETTER + _NUMBER, _SPACE, _SPACE, _SPACE))
+_PIECES = regex.compile(_RULE % (r"\p{L}", r"\p{N}", r"\s\p{L}\p{N}", r"\s", r"\s", r"\s"))
+
+
+@lru_cache(maxsize=1)
+def _disputed() -> regex.Pattern:
+    """Letters and numbers that only some Unicode versions know, so that splitters may differ on them."""
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    new = [c for c in known if unicodedata.category(c) == "Cn"]
+    return regex.compile(f"[{''.join(new)}]" if new else "(?!)")
+
+
+def pieces(text: str) -> list[str] | None:
+    """The pieces that a byte-level tokenizer splits a text into; None where that depends on the Unicode version."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return None if _disputed().search(text) else _PIECES.findall(text)
+    return _LATIN_PIECES.findall(text)
 
 
 class PieceLengths(dict):
-    """Token count by Latin-1 piece; a missing piece is encoded and remembered."""
+    """Token count by piece; a missing piece is encoded and remembered."""
 
-    def __init__(self, tokenizer: Tokenizer, frequent: dict[bytes, int], limit: int = CACHE_PIECES):
+    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], limit: int = CACHE_PIECES):
         super().__init__(frequent)
         self._tokenizer, self._frequent, self._limit = tokenizer, frequent, limit + len(frequent)
 
-    def __missing__(self, piece: bytes) -> int:
-        if len(self) >= self._limit:
-            self.clear()
-            self.update(self._frequent)
-        n = self[piece] = len(self._tokenizer.encode(piece.decode("latin-1"), add_special_tokens=False).ids)
+    def __missing__(self, piece: str) -> int:
+        n = len(self._tokenizer.encode(piece, add_special_tokens=False).ids)
+        if len(piece) <= PIECE_CHARS:
+            if len(self) >= self._limit:
+                self.clear()
+                self.update(self._frequent)
+            self[piece] = n
         return n
 
 
@@ -79,8 +101,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 512, te
     Counts equal those of the ``tokenizers`` library without begin, end,
     padding or truncation; strings of added tokens inside a text count as the
     library takes them.  Null and empty texts have no bytes and no tokens.
-    Texts beyond Latin-1 or with added tokens go to the library whole, as do
-    all texts of a tokenizer that splits by another rule.
+    Texts that hold added tokens, or letters newer than some Unicode tables,
+    go to the library whole, as do all texts of a tokenizer that splits by
+    another rule.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
@@ -96,14 +119,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 512, te
             for value in batch.column(text).to_pylist():
                 value = value or ""
                 n_bytes.append(len(value.encode()))
-                try:
-                    plain = value.encode("latin-1") if by_piece and not (added and added.search(value)) else None
-                except UnicodeEncodeError:
-                    plain = None
-                if plain is None:
+                parts = pieces(value) if by_piece and not (added and added.search(value)) else None
+                if parts is None:
                     n_tokens.append(len(tokenizer.encode(value, add_special_tokens=False).ids))
                 else:
-                    n_tokens.append(sum(map(lengths.__getitem__, _PIECES.findall(plain))))
+                    n_tokens.append(sum(map(lengths.__getitem__, parts)))
             yield with_columns(
                 batch, keep, n_bytes=pa.array(n_bytes, pa.int64()), n_tokens=pa.array(n_tokens, pa.int64()),
                 over_limit=pa.array([n > max_tokens for n in n_tokens], pa.bool_()),
@@ -114,13 +134,34 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_tokens: int = 512, te
     return docs.select(*keep, text).mapInArrow(count, schema)
 
 
-def _frequent(texts: DataFrame, spec: str) -> dict[bytes, int]:
-    """Token counts of the commonest pieces in the first few rows that Spark finds."""
-    tokenizer, seen = _load(spec)[0], Counter()
-    for (text,) in texts.take(WARM_ROWS):
-        seen.update(_PIECES.findall((text or "").encode("latin-1", "ignore")))
-    lengths = PieceLengths(tokenizer, {})
-    return {piece: lengths[piece] for piece, _ in seen.most_common(FREQUENT_PIECES)}
+def _most_frequent(texts: DataFrame) -> DataFrame:
+    """The commonest pieces of all texts, with their counts (``piece``, ``n``).
+
+    Each task counts its own pieces and reports the most frequent, so no text
+    or single piece is shuffled.  A full count drops its rarer half, which
+    makes counts near the end of the list approximate.
+    """
+
+    (name,) = texts.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in slices(batches, name):
+            for text in batch.column(0).to_pylist():
+                seen.update(pieces(text or "") or ())
+                if len(seen) > CACHE_PIECES:
+                    seen = Counter(dict(seen.most_common(CACHE_PIECES // 2)))
+        top = [(piece, n) for piece, n in seen.most_common(TASK_PIECES) if len(piece) <= PIECE_CHARS]
+        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["piece", "n"])
+
+    counts = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES)
+
+
+def _frequent(texts: DataFrame, spec: str) -> dict[str, int]:
+    """Token counts of the commonest pieces."""
+    lengths = PieceLengths(_load(spec)[0], {})
+    return {row.piece: lengths[row.piece] for row in _most_frequent(texts).collect()}
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
