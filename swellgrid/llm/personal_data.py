@@ -5,7 +5,8 @@ seeds.  The words around them make lexical patterns.  A graph links patterns
 to the identifier-like strings seen in them, and is scored in rounds: a
 pattern is as good as the share of its instances that belong to one kind, and
 an unknown string is as likely of that kind as the patterns it appears in
-allow.  Reliable patterns then mark identifiers that no format has caught.
+allow.  Strings that reliable patterns mark are seeds of the next round, where
+they can make further patterns reliable, until a round finds no more.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from ..plans.publish import publish
 from .batches import read_table, slices, unused, with_columns
 
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of scoring; seeds a pattern needs; least share of one kind among its
-#: instances; and least belief in an unknown string.
-ROUNDS = 3
+#: Seeds a pattern needs; least share of one kind among its instances; and least
+#: belief in an unknown string.
 LEAST_SEEDS = 5
 LEAST_SHARE = 0.8
 LEAST_BELIEF = 0.9
@@ -155,27 +155,37 @@ def mentions(docs: DataFrame, keep: list[str]) -> DataFrame:
     return source.mapInArrow(find, schema)
 
 
-def reliable_patterns(found: DataFrame, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
+def reliable_patterns(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score the graph of patterns and instances; returns good patterns and the unknown instances believed in.
 
     An instance counts once in a pattern, however many copies of a text hold it.
+    Only strings found reliable count as seeds later, never half-believed ones,
+    so a mixed pattern can't talk itself into being good.  Every round but the
+    last adds strings, and none is taken back.
     """
     spark = found.sparkSession
     seeds = found.select(F.inline("seeds")).select(F.explode("patterns").alias("pattern"), "instance", "kind")
     unknown = found.select(F.inline("unknown")).select(F.explode("patterns").alias("pattern"), "instance", F.lit(-1).alias("kind"))
     edges = publish(spark, seeds.unionByName(unknown).groupBy("pattern", "instance").agg(F.max("kind").alias("kind")), "pii-edges")
-    known = edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
-    totals = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
-    # What a pattern can reach at best: a kind with too few seeds never counts.
-    base = publish(spark, known.where(F.col("seeds") >= LEAST_SEEDS).join(totals, "pattern"), "pii-patterns")
-    open_ = publish(spark, edges.where("kind < 0").select("pattern", "instance").join(base.select("pattern").distinct(), "pattern"), "pii-open")
-    belief = spark.createDataFrame([], "instance long, kind int, belief double")
-    for _ in range(rounds):
-        gained = open_.join(belief, "instance").groupBy("pattern", "kind").agg(F.sum("belief").alias("gained"))
-        scored = base.join(gained, ["pattern", "kind"], "left").withColumn("share", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("instances"))
+    # A pattern matters if it can have enough seeds one day, and has an unknown string to judge.
+    totals = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.count_if(F.col("kind") < 0).alias("open"))
+    totals = publish(spark, totals.where((F.col("instances") >= LEAST_SEEDS) & (F.col("open") > 0)).drop("open"), "pii-patterns")
+    matter = edges.join(totals, "pattern", "left_semi")
+    known = publish(spark, matter.where("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")), "pii-seeds")
+    open_ = publish(spark, matter.where("kind < 0").select("pattern", "instance"), "pii-open")
+    believed = spark.createDataFrame([], "instance long, kind int")
+    while True:
+        learnt = open_.join(believed, "instance").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
+        support = known.unionByName(learnt).groupBy("pattern", "kind").agg(F.sum("seeds").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+        scored = publish(spark, support.join(totals, "pattern").select("pattern", "kind", (F.col("seeds") / F.col("instances")).alias("share")), "pii-scores")
         doubt = F.sum(F.log(F.greatest(1 - F.col("share"), F.lit(1e-6))))
-        belief = publish(spark, open_.join(scored.select("pattern", "kind", "share"), "pattern").groupBy("instance", "kind").agg((1 - F.exp(doubt)).alias("belief")), "pii-belief")
-    return publish(spark, scored.where(F.col("share") >= LEAST_SHARE).select("pattern", "kind"), "pii-good"), belief.where(F.col("belief") >= LEAST_BELIEF)
+        votes = open_.join(scored, "pattern").groupBy("instance", "kind").agg((1 - F.exp(doubt)).alias("belief"), F.max("share").alias("best"))
+        sure = votes.where((F.col("belief") >= LEAST_BELIEF) & (F.col("best") >= LEAST_SHARE))
+        likeliest = sure.groupBy("instance").agg(F.max_by("kind", F.struct("belief", -F.col("kind"))).alias("kind"))
+        new = publish(spark, likeliest.join(believed, "instance", "left_anti"), "pii-believed")
+        if new.isEmpty():
+            return scored.where(F.col("share") >= LEAST_SHARE).select("pattern", "kind"), believed
+        believed = believed.unionByName(new)
 
 
 def discovered_spans(found: DataFrame) -> DataFrame:
