@@ -28,19 +28,33 @@ GRAMS_PER_ROW = 256
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 EPOCHS = 6
+#: Characters of a text that are cut into n-grams at a time.
+PART_CHARS = 1 << 16
 
 _is_letter: np.ndarray | None = None
 
 
 def subwords(text: str) -> np.ndarray:
     """Buckets of the letter pairs and triples of a text; empty if it has no letter."""
+    parts = list(subword_parts(text))
+    return np.concatenate(parts) if parts else np.empty(0, np.uint16)
+
+
+def subword_parts(text: str) -> Iterator[np.ndarray]:
+    """The same in parts, so that a long text takes little memory; a word between two parts counts as two."""
+    for at in range(0, len(text), PART_CHARS):
+        if len(part := _subwords(text[at: at + PART_CHARS])):
+            yield part
+
+
+def _subwords(text: str) -> np.ndarray:
     global _is_letter
     if _is_letter is None:
         _is_letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
     codes = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), np.uint32)
     letters = _is_letter[codes]
     if not letters.any():
-        return np.empty(0, np.int64)
+        return np.empty(0, np.uint16)
     keep = letters.copy()
     keep[1:] |= letters[:-1]  # one space after each word
     keep[0] = True
@@ -48,7 +62,7 @@ def subwords(text: str) -> np.ndarray:
     mixed = codes * np.uint32(0x9E3779B1)
     pairs = (mixed[:-1] ^ (codes[1:] * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35)
     triples = (pairs[:-1] ^ (codes[2:] * np.uint32(0x27D4EB2F))) * np.uint32(0x165667B1)
-    return np.concatenate([pairs >> np.uint32(17), triples >> np.uint32(17)]).astype(np.int64)
+    return np.concatenate([pairs >> np.uint32(17), triples >> np.uint32(17)]).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -61,10 +75,13 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its calibrated probability."""
-        grams = subwords(text) if text and self.languages else ()
-        if not len(grams):
+        total, grams = np.zeros(len(self.languages)), 0
+        for part in subword_parts(text or "") if self.languages else ():
+            total += self.scores[part].sum(axis=0, dtype=np.float64)
+            grams += len(part)
+        if not grams:
             return UNKNOWN, 0.0
-        logits = self.scores[grams].mean(axis=0, dtype=np.float64) * self.temperature
+        logits = total / grams * self.temperature
         odds = np.exp(logits - logits.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
