@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .batches import SLICE_BYTES
+
 #: Tokens after which a sequence takes no further conversation, besides the opening that it shares.
 SEQUENCE_TOKENS = 8192
 
@@ -147,14 +150,15 @@ def format_conversations(rows: DataFrame, tokenizer_path: str, sequence_tokens:
     that count for the loss, each turn's own interval with those it attends
     to, and its conversations with their last turn.  Turns go by number, those
     with equal numbers by role and text; repeated rows stay.  Null roles and
-    texts count as empty, and rows without a ``conv_id`` are one conversation.
+    texts count as empty, and a row without a ``conv_id`` is a conversation by itself.
     A conversation longer than a sequence stays whole, and those that share its
     opening may follow it there.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = whole.unionByName(rows.where("conv_id IS NULL").select("conv_id", F.array(turn).alias("turns")))
     ordered = whole.withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])))
     ordered = ordered.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").select("conv_id", "turns")
 
@@ -168,34 +172,49 @@ def format_conversations(rows: DataFrame, tokenizer_path: str, sequence_tokens:
     return ordered.mapInArrow(pack, _DDL)
 
 
+def _read_sequence(row: dict, decode) -> Iterator[tuple[int | None, str, list[dict], list[str]]]:
+    """Conversations of a sequence, joined from its turns; each token is decoded once."""
+    tokens, said = row["token_ids"], {x["start"]: x["end"] for x in row["loss"]}
+    loss_starts, read = sorted(said), []
+    for turn in row["turns"]:
+        start, end = turn["start"], turn["end"]
+        at = bisect_left(loss_starts, start)
+        spoken = loss_starts[at: at + 1] if at < len(loss_starts) and loss_starts[at] < end else []
+        cuts = [start, *(x for s in spoken for x in (s, said[s])), end]
+        parts = [decode(tokens[a:b]) for a, b in zip(cuts, cuts[1:])]
+        formatted = "".join(parts)
+        read.append((formatted, [{"role": r, "text": t} for r, t in read_turns(formatted)], [unescape(parts[1])] if spoken else []))
+    starts = [turn["start"] for turn in row["turns"]]
+    for conversation in row["conversations"]:
+        spans = row["turns"][conversation["turn"]]["attends"] if conversation["turn"] >= 0 else []
+        path = [x for s in spans for x in read[bisect_left(starts, s["start"]): bisect_left(starts, s["end"])]]
+        yield conversation["conv_id"], "".join(x[0] for x in path), [t for x in path for t in x[1]], [t for x in path for t in x[2]]
+
+
 def read_conversations(sequences: DataFrame, tokenizer_path: str) -> DataFrame:
     """Decode every conversation from its sequence: ``formatted`` text, ``turns`` and ``loss_texts``."""
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
     schema = "conv_id long, formatted string, turns array<struct<role:string,text:string>>, loss_texts array<string>"
-    turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+    turn = pa.struct([("role", pa.string()), ("text", pa.string())])
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.string(), pa.list_(turn), pa.list_(pa.string()))
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=["conv_id", "formatted", "turns", "loss_texts"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _Encoder(spec).decode
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                tokens, out = row["token_ids"], []
-                spoken = {}
-                for conversation in row["conversations"]:
-                    spans = row["turns"][conversation["turn"]]["attends"]
-                    formatted = decode(t for s in spans for t in tokens[s["start"]: s["end"]])
-                    texts = []
-                    for x in row["loss"]:
-                        if any(s["start"] <= x["start"] < s["end"] for s in spans):
-                            if x["start"] not in spoken:
-                                spoken[x["start"]] = unescape(decode(tokens[x["start"]: x["end"]]))
-                            texts.append(spoken[x["start"]])
-                    out.append((conversation["conv_id"], formatted, [{"role": r, "text": t} for r, t in read_turns(formatted)], texts))
-                columns = list(zip(*out))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], turn), pa.array(columns[3], pa.list_(pa.string()))],
-                    names=["conv_id", "formatted", "turns", "loss_texts"])
+        for sequences in batches:
+            for i in range(sequences.num_rows):
+                rows, chars = [], 0
+                for row in _read_sequence(sequences.slice(i, 1).to_pylist()[0], decode):
+                    rows.append(row)
+                    chars += len(row[1])
+                    if chars >= SLICE_BYTES:
+                        yield batch(rows)
+                        rows, chars = [], 0
+                if rows:
+                    yield batch(rows)
 
     return sequences.mapInArrow(read, schema)
 
