@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import conditions as cond
 from ..sources import staging
+from .archives import archive
 from .ingest import backfill_archive
 from .surf import SurfModel
 
@@ -92,12 +93,18 @@ def historical_conditions_of(weather: DataFrame, marine: DataFrame, profiles: Da
     )
 
 
-def historical_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfilled weather and marine archives joined hour by hour with spot attributes."""
+def _archive(m: SurfModel, name: str, database: str | None) -> DataFrame:
+    return archive(m.spark, database, name) if database else backfill_archive(m.raw, name).table
+
+
+def historical_conditions(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Backfilled weather and marine archives joined hour by hour with spot attributes.
+
+    ``database`` names stored archives (see ``archives.py``), which are read as
+    they are; without one, the landed payloads are decoded.
+    """
     m = SurfModel(spark, data_dir)
-    weather = backfill_archive(m.raw, "weather_archive").table
-    marine = backfill_archive(m.raw, "marine_archive").table
-    return historical_conditions_of(weather, marine, m.profiles)
+    return historical_conditions_of(_archive(m, "weather_archive", database), _archive(m, "marine_archive", database), m.profiles)
 
 
 PERCENTILES = [0.25, 0.5, 0.75, 0.9]
@@ -126,7 +133,6 @@ def period_percentiles(marine_archive: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def archive_period_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-spot swell-period percentiles from the backfilled marine archive."""
-    m = SurfModel(spark, data_dir)
-    return period_percentiles(backfill_archive(m.raw, "marine_archive").table)
+def archive_period_percentiles(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Per-spot swell-period percentiles from the backfilled marine archive, stored or decoded as above."""
+    return period_percentiles(_archive(SurfModel(spark, data_dir), "marine_archive", database))
