@@ -19,11 +19,12 @@ from itertools import cycle, product
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.publish import publish
-from .batches import read_table, unused
+from .batches import read_table, slices, unused, with_columns
 from .key_bitmap import key_bitmap, may_hold
 
 WEIGHTS = (5, 2, 1)
@@ -91,6 +92,27 @@ def settle(sizes: Sequence[float], chances: Sequence[float], rng: random.Random,
     return p
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """Number of words of each text; a null text has none.
+
+    White space is ASCII, which no other character's UTF-8 bytes contain, so
+    words are counted on the bytes of all texts at once.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if ends[0] == ends[-1]:
+        return np.zeros(len(texts), np.int64)
+    octets = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    word = (octets != 32) & ((octets < 9) | (octets > 13))
+    begins = word.copy()
+    begins[1:] &= ~word[:-1]
+    first = ends[:-1][ends[:-1] < ends[1:]]
+    begins[first] = word[first]
+    return np.diff(np.searchsorted(np.flatnonzero(begins), ends))
+
+
 def mix(docs: DataFrame, keep: Sequence[str] = ("doc_id",), weights: Sequence[int] = WEIGHTS) -> DataFrame:
     """How many copies the mix takes of every document.
 
@@ -102,11 +124,14 @@ def mix(docs: DataFrame, keep: Sequence[str] = ("doc_id",), weights: Sequence[in
     documents are not taken.  A null source is a source of its own.
     """
     spark = docs.sparkSession
-    sized = publish(spark, docs.select(
-        *keep, "source",
-        F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(*keep, "text").alias("salt"),
-    ), "mix-sizes")
+    salted = docs.select(*keep, "source", F.xxhash64(*keep, "text").alias("salt"), "text")
+    known = [c for c in salted.columns if c != "text"]
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield with_columns(batch, known, size=pa.array(count_words(batch.column("text")), pa.int64()))
+
+    sized = publish(spark, salted.mapInArrow(sizes, salted.drop("text").withColumn("size", F.lit(0).cast("long")).schema), "mix-sizes")
     sources = {r.source: r for r in sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()}
     target = source_targets({s: r.words for s, r in sources.items()}, weights)
     plan = spark.createDataFrame(
