@@ -46,7 +46,7 @@ def extend_archives(spark: SparkSession, data_dir: str, database: str, strict: b
     for name in ARCHIVES:
         stored = spark.table(f"`{database}`.`{name}`")
         rows, failed, submitted = ingest._archive_rows(RawTables(spark, data_dir), name)
-        first = merge.pick_per_key(rows, KEYS, ingest.latest_first(), latest=False).select(*stored.columns)
+        first = merge.pick_per_key(rows, KEYS, ingest.latest_first(), latest=False, columns=stored.columns).select(*stored.columns)
         new = publish(spark, first.join(stored.select(*KEYS), KEYS, "left_anti"), f"{name}-new")
         if count := new.count():
             buckets = int(spark.sql(f"DESCRIBE EXTENDED `{database}`.`{name}`").where("col_name = 'Num Buckets'").first().data_type)
