@@ -15,7 +15,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("provider", ["marine_archive"])
+@pytest.mark.parametrize("provider", ["marine_archive", "weather_archive"])
 def test_an_archive_is_decoded_in_several_tasks(spark, sf001, monkeypatch, provider):
     monkeypatch.setattr(ingest, "PAYLOAD_BYTES", 100_000, raising=False)
     rows, _failed, submitted = ingest._archive_rows(RawTables(spark, sf001), provider)
