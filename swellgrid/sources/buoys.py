@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefns import parse_instant
 from ..operators import merge
+from ..plans.publish import publish
 
 # Buoy variable code -> published column, for the codes that are pivoted.
 PIVOT_CODES = {
@@ -75,11 +76,14 @@ def configured_readings(readings: DataFrame, platforms: DataFrame) -> DataFrame:
     """Readings of the codes that a platform is configured for, typed, with the spot and the file order.
 
     ``platforms`` has the resolved ``spot_id``.  A time that can't be parsed
-    is NULL beside its text; NaN values become NULL.
+    is NULL beside its text; NaN values become NULL.  The platforms are written
+    first: by their measured size, the join sends them to the readings and
+    never gathers the readings instead.
     """
+    known = publish(platforms.sparkSession, platforms.select("platform_id", "spot_id", "variables"), "buoy-platforms")
     ordered = readings if "_row" in readings.columns else with_file_order(readings)
     value = F.when(~F.isnan("value"), F.col("value"))
-    return ordered.join(platforms.select("platform_id", "spot_id", "variables"), "platform_id").where(
+    return ordered.join(known, "platform_id").where(
         F.array_contains("variables", F.col("variable"))
     ).withColumns({"observation_time": parse_instant(F.col("time")), "value": value}).select(*BUOY_ROW_COLUMNS, "time", "_file", "_row")
 

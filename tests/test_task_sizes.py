@@ -21,3 +21,11 @@ def test_an_archive_is_decoded_in_several_tasks(spark, sf001, monkeypatch, provi
     rows, _failed, submitted = ingest._archive_rows(RawTables(spark, sf001), provider)
     assert submitted > 0
     assert len([f for f in rows.inputFiles() if f"{provider}-decoded" in f]) > 1
+
+
+def test_platforms_are_sent_to_the_readings(spark, sf001):
+    raw = RawTables(spark, sf001)
+    platforms = buoys.resolve_names(raw.buoy_platforms.withColumnRenamed("spot_name", "name"), raw.surf_spots).where("matched")
+    unmeasured = spark.createDataFrame(platforms.collect(), platforms.schema)
+    plan = _plan(buoys.configured_readings(raw.buoy_readings, unmeasured))
+    assert re.search(r"BroadcastHashJoin \[platform_id#\d+\], \[platform_id#\d+\], Inner, BuildRight", plan)
