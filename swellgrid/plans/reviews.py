@@ -166,12 +166,16 @@ def compare_stations(stations: DataFrame, hourly: DataFrame, samples: DataFrame)
 
     ``hourly`` is the hourly reduction of ``samples`` and is read twice, so it
     should be a written table.  Levels are compared as stored.
+
+    A small file can hold very many hours, so its size must not have the levels
+    copied into every task: the pairs are written, and so are known to be the
+    smaller side, and the second join sorts both.
     """
     def side(name: str, active: bool) -> DataFrame:
         return stations.where(F.col("is_active") == active).select("spot_id", *(
             F.col(c).alias(f"{name}_{c}") for c in ("tide_station_id", "commercial_use", "chart_datum", "distance_to_spot_km")))
 
-    pairs = side("old", False).join(side("new", True), "spot_id")
+    pairs = publish(stations.sparkSession, side("old", False).join(side("new", True), "spot_id"), "station-pairs")
     units = samples.select("tide_station_id", "units").distinct().groupBy("tide_station_id").agg(F.min("units").alias("least"), F.max("units").alias("greatest"))
     levels = hourly.where(F.col("water_level_m").isNotNull() & ~F.isnan("water_level_m"))
     ids = ["old_tide_station_id", "new_tide_station_id"]
@@ -181,7 +185,7 @@ def compare_stations(stations: DataFrame, hourly: DataFrame, samples: DataFrame)
 
     old = pairs.select(*ids).join(of(levels, "old", "observation_time", "water_level_m"), ids[0])
     both = old.withColumnRenamed("old_observation_time", "new_observation_time").join(
-        of(levels, "new", "observation_time", "water_level_m"), [ids[1], "new_observation_time"])
+        of(levels, "new", "observation_time", "water_level_m").hint("merge"), [ids[1], "new_observation_time"])
     offset = F.col("new_water_level_m") - F.col("old_water_level_m")
     offsets = both.groupBy(*ids).agg(
         F.count("*").alias("shared_hours"), F.avg(offset).alias("mean_offset_m"), F.min(offset).alias("min_offset_m"), F.max(offset).alias("max_offset_m"))
