@@ -23,6 +23,11 @@ def test_an_archive_is_decoded_in_several_tasks(spark, sf001, monkeypatch, provi
     assert len([f for f in rows.inputFiles() if f"{provider}-decoded" in f]) > 1
 
 
+def test_a_feed_is_decoded_in_several_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ingest, "PAYLOAD_BYTES", 100_000, raising=False)
+    assert len(ingest.decode_feed(RawTables(spark, sf001), "weather_hourly").table.inputFiles()) > 1
+
+
 def test_item_statuses_are_found_in_several_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(ingest, "PAYLOAD_BYTES", 100_000, raising=False)
     assert ingest.item_statuses(RawTables(spark, sf001).feed_payloads).rdd.getNumPartitions() > 1
